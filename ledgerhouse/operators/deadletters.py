@@ -13,13 +13,17 @@ DEAD_LETTER_COLUMNS = ["source_system", "source_table", "source_id", "payload",
 
 
 def to_dead_letters(rejects: DataFrame, source_system: str | Column, source_table: str,
-                    error_message: str | Column, now, source_id: Column | None = None) -> DataFrame:
-    """One dead letter per rejected row (copies included), retry count 0, unresolved."""
+                    error_message: str | Column, now, source_id: Column | None = None,
+                    payload_json: Column | None = None) -> DataFrame:
+    """One dead letter per rejected row (copies included), retry count 0, unresolved.
+
+    The payload is the row as JSON, or ``payload_json`` when the row already
+    carries its landed payload (bronze ``raw_payload``)."""
     return rejects.select(
         (source_system if isinstance(source_system, Column) else F.lit(source_system)).alias("source_system"),
         F.lit(source_table).alias("source_table"),
         (source_id if source_id is not None else F.lit(None)).cast("string").alias("source_id"),
-        payload(rejects).alias("payload"),
+        (payload_json if payload_json is not None else payload(rejects)).alias("payload"),
         (error_message if isinstance(error_message, Column) else F.lit(error_message)).alias("error_message"),
         as_col(now).cast("timestamp_ntz").alias("created_at"),
         F.lit(0).alias("retry_count"),

@@ -11,6 +11,9 @@ from ledgerhouse.plans import views
 from ledgerhouse.plans.silver import (INVENTORY_COLUMNS, INVOICE_COLUMNS, LINE_COLUMNS,
                                       ORDER_COLUMNS, PO_COLUMNS, SHIPMENT_COLUMNS)
 from ledgerhouse.plans.star import Star
+from ledgerhouse.plans import pipeline
+from ledgerhouse.session import new_run_dir
+from ledgerhouse.sources.sinks import Warehouse, export_screen
 from ledgerhouse.functions.dates import ts_ntz
 from ledgerhouse.functions.text import normalized_email, normalized_name
 from ledgerhouse.operators import cdc, deadletters, diagnostics, entities, runs, validate
@@ -596,3 +599,59 @@ def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return reports.approx_distinct_customers(s.feeds("sage_orders"), s.feeds("sap_orders"))
+
+
+# ---------------------------------------------------------------- pipeline runs
+# These queries run the pipeline into a fresh warehouse under the shared
+# checkpoint folder and return its summary tables.
+
+
+# Fields and labels of the sales-orders screen.
+SALES_SCREEN = [("OrderNumber", "Order #"), ("CustomerName", "Customer"),
+                ("OrderDate", "Order Date"), ("TotalAmount", "Total")]
+
+
+def run_clock(feeds, names=None):
+    """The run's clock: the latest landing time over the feeds (a single value)."""
+    names = names or [f.name for f in registry.BRONZE_FEEDS]
+    return feeds(names[0]).sparkSession.range(1).select(feed_clock(feeds, names)).first()[0]
+
+
+def _fresh(spark: SparkSession, root: str, purpose: str):
+    s = _star(spark, root)
+    return Warehouse(spark, new_run_dir(spark, purpose)), s.feeds, run_clock(s.feeds)
+
+
+def bronze_load_run(spark: SparkSession, root: str) -> DataFrame:
+    wh, feeds, now = _fresh(spark, root, "bronze-load")
+    return pipeline.run_bronze_load(wh, feeds, DEFAULT_LOAD_ID, DEFAULT_LOAD_SEQ, now)
+
+
+def silver_transform_run(spark: SparkSession, root: str) -> DataFrame:
+    wh, feeds, now = _fresh(spark, root, "silver-transform")
+    pipeline.run_bronze_load(wh, feeds, DEFAULT_LOAD_ID, DEFAULT_LOAD_SEQ, now)
+    return pipeline.run_silver_transform(wh, feeds, now)
+
+
+def gold_load_run(spark: SparkSession, root: str) -> DataFrame:
+    wh, feeds, now = _fresh(spark, root, "gold-load")
+    pipeline.run_bronze_load(wh, feeds, DEFAULT_LOAD_ID, DEFAULT_LOAD_SEQ, now)
+    pipeline.run_silver_transform(wh, feeds, now)
+    return pipeline.run_gold_load(wh, feeds, now)
+
+
+def etl_full_run(spark: SparkSession, root: str) -> DataFrame:
+    wh, feeds, now = _fresh(spark, root, "full-run")
+    return pipeline.run_full(wh, feeds, DEFAULT_LOAD_ID, DEFAULT_LOAD_SEQ, now)
+
+
+def etl_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return pipeline.restart_check(spark, s.feeds, new_run_dir(spark, "clean-run"),
+                                  new_run_dir(spark, "stopped-run"), DEFAULT_LOAD_ID,
+                                  DEFAULT_LOAD_SEQ, run_clock(s.feeds))
+
+
+def screen_export_run(spark: SparkSession, root: str) -> DataFrame:
+    view = sales_orders_list(spark, root)
+    return export_screen(view, SALES_SCREEN, new_run_dir(spark, "sales-orders-screen"), "csv")
