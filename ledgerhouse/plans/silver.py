@@ -39,24 +39,24 @@ ORDER_COLUMNS = ["natural_key", "source_system", "source_id", "order_number",
                  "data_quality_score"]
 
 
-def conform_sage_orders(rows: DataFrame) -> DataFrame:
+def conform_sage_orders(rows: DataFrame, keep=()) -> DataFrame:
     return rows.select(
         F.lit("sage").alias("source_system"), F.col("OrderID").alias("order_number"),
         F.col("CustomerID").alias("customer_natural_key"),
         F.to_date("OrderDate").alias("order_date"), F.to_date("ShipDate").alias("ship_date"),
         F.col("TotalAmount").alias("total_amount"), F.col("Status").alias("order_status"),
         F.col("Status").alias("source_status"), F.col("WarehouseCode").alias("warehouse_code"),
-        F.lit(None).cast("string").alias("currency_code"))
+        F.lit(None).cast("string").alias("currency_code"), *keep)
 
 
-def conform_sap_orders(rows: DataFrame) -> DataFrame:
+def conform_sap_orders(rows: DataFrame, keep=()) -> DataFrame:
     return rows.select(
         F.lit("sap").alias("source_system"), F.col("VBELN").alias("order_number"),
         F.col("KUNNR").alias("customer_natural_key"),
         F.to_date("AUDAT").alias("order_date"), F.lit(None).cast("date").alias("ship_date"),
         F.col("NETWR").alias("total_amount"), F.col("STATU").alias("order_status"),
         F.col("STATU").alias("source_status"), F.lit(None).cast("string").alias("warehouse_code"),
-        F.col("WAERS").alias("currency_code"))
+        F.col("WAERS").alias("currency_code"), *keep)
 
 
 def silver_orders(sage: DataFrame, sap: DataFrame, stage_order: str | None = None) -> DataFrame:
