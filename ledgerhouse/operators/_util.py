@@ -22,3 +22,17 @@ def as_col(value: Any) -> Column:
 
 def cols(names) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
+
+
+def literal_rows(spark, rows, ddl: str):
+    """A small constant table built inside the JVM (no Python RDD): ``inline`` of
+    an array of struct literals over a one-row range."""
+    from pyspark.sql import types as T
+
+    schema = T._parse_datatype_string(ddl)
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[(as_col(v) if v is not None else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for v, f in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

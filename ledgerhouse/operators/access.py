@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators._util import literal_rows
+
 # Workflows each role may see; admin sees all, readonly and unknown roles none.
 ROLE_GRANTS = {
     "admin": "*",
@@ -25,5 +27,5 @@ def visible_to(df: DataFrame, role: str, workflow_col: str = "workflow",
     if g == "*":
         return df
     spark = df.sparkSession
-    allowed = spark.createDataFrame([(w,) for w in (g or [])], "_wf string")
+    allowed = literal_rows(spark, [(w,) for w in (g or [])], "_wf string")
     return df.join(F.broadcast(allowed), df[workflow_col] == allowed["_wf"], "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import ts_ntz
-from ledgerhouse.operators._util import as_col
+from ledgerhouse.operators._util import as_col, literal_rows
 
 WATERMARK_COLUMNS = ["source_system", "source_table", "watermark_column",
                      "last_watermark_value", "updated_at"]
@@ -57,9 +57,9 @@ def advance_watermarks(marks: DataFrame | None, batches: DataFrame, now) -> Data
     """
     spark = batches.sparkSession
     if marks is None:
-        marks = spark.createDataFrame([], "source_system string, source_table string, "
-                                          "watermark_column string, last_watermark_value timestamp_ntz, "
-                                          "updated_at timestamp_ntz")
+        marks = literal_rows(spark, [], "source_system string, source_table string, "
+                                        "watermark_column string, last_watermark_value timestamp_ntz, "
+                                        "updated_at timestamp_ntz")
     k = ["source_system", "source_table"]
     m = marks.alias("m")
     b = batches.alias("b")

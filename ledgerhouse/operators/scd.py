@@ -43,7 +43,7 @@ def version_history(df: DataFrame, keys, order_by, tracked, time_col: str,
     """
     w = Window.partitionBy(*cols(keys)).orderBy(*cols(order_by))
     deleted = F.coalesce(F.col(deleted_col), F.lit(False)) if deleted_col else F.lit(False)
-    marked = df.withColumn("_del", deleted)
+    marked = df.select("*", deleted.alias("_del"))
     prev_del = F.lag(F.col("_del")).over(w)
     first = prev_del.isNull()
     marked = marked.select(
@@ -59,13 +59,14 @@ def version_history(df: DataFrame, keys, order_by, tracked, time_col: str,
         F.sum(F.col("_opens").cast("int")).over(running).alias("_vn"),
     )
     opened = bounds.filter("_opens")
-    return (opened
-            .withColumn("version_number", F.col("_vn").cast("int"))
-            .withColumn("valid_from", F.when(F.col("_vn") == 1, ts_ntz(first_valid_from))
-                        .otherwise(F.col(time_col).cast("timestamp_ntz")))
-            .withColumn("valid_to", F.coalesce(F.col("_next").cast("timestamp_ntz"), ts_ntz(OPEN_END)))
-            .withColumn("is_current", F.col("_next").isNull())
-            .drop("_del", "_opens", "_closes", "_next", "_vn"))
+    keep = [c for c in df.columns]
+    return opened.select(
+        *keep,
+        F.col("_vn").cast("int").alias("version_number"),
+        F.when(F.col("_vn") == 1, ts_ntz(first_valid_from))
+         .otherwise(F.col(time_col).cast("timestamp_ntz")).alias("valid_from"),
+        F.coalesce(F.col("_next").cast("timestamp_ntz"), ts_ntz(OPEN_END)).alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"))
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, key: str, tracked, as_of,

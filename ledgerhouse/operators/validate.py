@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators._util import literal_rows
+
 
 def validate(df: DataFrame, rules: dict[str, Column], out: str = "failed_rules") -> DataFrame:
     """Add ``out``: sorted names of the rules a row breaks. A rule whose test is
@@ -52,8 +54,8 @@ def check_transitions(df: DataFrame, doc_cols, ts: str, status: str, states, edg
     stepped = hist.withColumn("from_status", F.lag("to_status").over(w)).withColumn(
         "_first", F.lag(F.lit(1)).over(w).isNull())
     steps = stepped.filter(~F.col("_first") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-    allowed = spark.createDataFrame([(a, b) for a, bs in edges.items() for b in bs],
-                                    "_from string, _to string")
+    allowed = literal_rows(spark, [(a, b) for a, bs in edges.items() for b in bs],
+                           "_from string, _to string")
     known = F.col("to_status").isin(*states) & F.col("from_status").isin(*states)
     j = steps.join(F.broadcast(allowed), (steps["from_status"] == allowed["_from"])
                    & (steps["to_status"] == allowed["_to"]), "left")

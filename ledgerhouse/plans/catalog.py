@@ -655,3 +655,10 @@ def etl_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
 def screen_export_run(spark: SparkSession, root: str) -> DataFrame:
     view = sales_orders_list(spark, root)
     return export_screen(view, SALES_SCREEN, new_run_dir(spark, "sales-orders-screen"), "csv")
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed order lines whose order is not a silver order of the same source."""
+    from ledgerhouse.plans.silver import orphan_order_lines as _orphans
+    s = _star(spark, root)
+    return _orphans(s.feeds("order_lines"), s.silver_orders).select(*LINE_COLUMNS)

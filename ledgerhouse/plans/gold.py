@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.dates import (FIRST_VALID_FROM, OPEN_END, date_key, fiscal_quarter,
                                          fiscal_year, ts_ntz, us_week_of_year)
 from ledgerhouse.functions.text import parse_rate
+from ledgerhouse.operators._util import literal_rows
 from ledgerhouse.operators.dedup import first_by_priority, latest_per_key
 from ledgerhouse.operators.keys import assign_keys
 from ledgerhouse.operators.lookup import UNKNOWN_KEY, lookup_key
@@ -81,11 +82,9 @@ def currency_rates(sap_orders: DataFrame) -> DataFrame:
 
 
 def seed_currency(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [(1, "USD", "US Dollar", 1, None, True)],
-        "CurrencyKey long, CurrencyCode string, CurrencyName string, ExchangeRate int, "
-        "RateDate date, IsCurrent boolean").withColumn(
-        "ExchangeRate", F.col("ExchangeRate").cast("decimal(18,8)"))
+    return literal_rows(spark, [(1, "USD", "US Dollar", 1, None, True)],
+                        "CurrencyKey long, CurrencyCode string, CurrencyName string, "
+                        "ExchangeRate decimal(18,8), RateDate date, IsCurrent boolean")
 
 
 def dim_currency(rates: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -122,13 +121,13 @@ def _unknown_member(spark: SparkSession, columns: dict[str, str], key: str,
             row.append(1)
         elif c == "IsCurrent":
             row.append(True)
-        elif c in ("ValidFrom", "ValidTo"):
-            row.append(None)
+        elif c == "ValidFrom":
+            row.append(FIRST_VALID_FROM)
+        elif c == "ValidTo":
+            row.append(OPEN_END)
         else:
             row.append(labels.get(c))
-    df = spark.createDataFrame([tuple(row)], ddl)
-    return (df.withColumn("ValidFrom", ts_ntz(FIRST_VALID_FROM))
-            .withColumn("ValidTo", ts_ntz(OPEN_END)))
+    return literal_rows(spark, [tuple(row)], ddl)
 
 
 def type2_dimension(history: DataFrame, surrogate: str, mapping: dict[str, str],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import FIRST_VALID_FROM, OPEN_END, ts_ntz
 from ledgerhouse.functions.quality import quality_score
-from ledgerhouse.operators.dedup import first_by_priority, latest_per_key, merge_sources
+from ledgerhouse.operators.dedup import first_by_priority, latest_per_key
 from ledgerhouse.operators.scd import version_history
 
 SOURCE_PRIORITY = {"sage": 0, "sap": 1}
@@ -26,11 +26,6 @@ def _tiebreak(df: DataFrame, stage_order: str | None, exclude=()) -> list:
     return first + rest
 
 
-def _newest(df: DataFrame, key: str, cursor: str, stage_order: str | None) -> DataFrame:
-    rows = df.filter(F.col(key).isNotNull())
-    return latest_per_key(rows, [key], [cursor] + _tiebreak(rows, stage_order, (key, cursor)))
-
-
 # ---------------------------------------------------------------- orders
 
 ORDER_COLUMNS = ["natural_key", "source_system", "source_id", "order_number",
@@ -59,12 +54,31 @@ def conform_sap_orders(rows: DataFrame, keep=()) -> DataFrame:
         F.col("WAERS").alias("currency_code"), *keep)
 
 
+def _by_priority(frames: list[DataFrame], key: str, stage_order: str | None) -> DataFrame:
+    """Newest change per key within a source, earlier sources first on equal keys.
+
+    Both rules are one lexicographic maximum over (-priority, cursor, stage
+    order, row), so a single aggregation (one shuffle, combined map-side)
+    replaces a per-source pass followed by a priority pass."""
+    tie = [stage_order] if stage_order else ["landed_at"]
+    tagged = [f.withColumn("_prio", F.lit(-i)) for i, f in enumerate(frames)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    union = union.filter(F.col(key).isNotNull())
+    rest = [c for c in union.columns if c not in {"_prio", "_cursor", key, *tie}]
+    best = latest_per_key(union, [key], ["_prio", "_cursor", *tie, *rest])
+    return best.drop("_prio", "_cursor", *[t for t in tie if t != key])
+
+
 def silver_orders(sage: DataFrame, sap: DataFrame, stage_order: str | None = None) -> DataFrame:
     """One canonical row per non-null order number: newest change per source,
     Sage over SAP on equal numbers. Values are not trimmed; deletions are kept."""
-    s = conform_sage_orders(_newest(sage, "OrderID", "LastModified", stage_order))
-    p = conform_sap_orders(_newest(sap, "VBELN", "MODIFIED_TS", stage_order))
-    merged = merge_sources([s, p], "order_number")
+    tie = [stage_order] if stage_order else ["landed_at"]
+    keep = ("_cursor", *tie)
+    s = conform_sage_orders(sage.withColumn("_cursor", F.col("LastModified")), keep)
+    p = conform_sap_orders(sap.withColumn("_cursor", F.col("MODIFIED_TS")), keep)
+    merged = _by_priority([s, p], "order_number", stage_order)
     return merged.select(
         F.col("order_number").alias("natural_key"), "source_system",
         F.col("order_number").alias("source_id"), "order_number", "customer_natural_key",
@@ -94,17 +108,20 @@ def with_balance(inv: DataFrame) -> DataFrame:
 def silver_invoices(sage: DataFrame, sap: DataFrame, orders: DataFrame,
                     stage_order: str | None = None) -> DataFrame:
     """One row per non-null invoice number, Sage first, with the order's customer."""
-    s = _newest(sage, "InvoiceID", "LastModified", stage_order).select(
+    tie = [stage_order] if stage_order else ["landed_at"]
+    s = sage.select(
+        F.col("LastModified").alias("_cursor"), *tie,
         F.lit("sage").alias("source_system"), F.col("InvoiceID").alias("invoice_number"),
         F.col("OrderID").alias("order_natural_key"), F.to_date("InvoiceDate").alias("invoice_date"),
         F.col("InvoiceAmount").alias("invoice_amount"), F.col("TaxAmount").alias("tax_amount"),
         F.col("PaidAmount").alias("paid_amount"), F.lit(None).cast("string").alias("currency_code"))
-    p = _newest(sap, "INVNUM", "MODIFIED_TS", stage_order).select(
+    p = sap.select(
+        F.col("MODIFIED_TS").alias("_cursor"), *tie,
         F.lit("sap").alias("source_system"), F.col("INVNUM").alias("invoice_number"),
         F.col("VBELN").alias("order_natural_key"), F.to_date("FKDAT").alias("invoice_date"),
         F.col("NETWR").alias("invoice_amount"), F.col("MWSBK").alias("tax_amount"),
         F.lit(None).cast("decimal(18,4)").alias("paid_amount"), F.col("WAERS").alias("currency_code"))
-    merged = with_balance(merge_sources([s, p], "invoice_number"))
+    merged = with_balance(_by_priority([s, p], "invoice_number", stage_order))
     customers = orders.select(F.col("order_number").alias("_on"),
                               F.col("customer_natural_key"))
     joined = merged.join(customers, merged["order_natural_key"] == customers["_on"], "left")
@@ -121,7 +138,8 @@ LINE_COLUMNS = ["source_system", "order_id", "line_number", "source_line_number"
 def _conformed_lines(lines: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     keys = ["source_system", "order_id", "line_number"]
-    newest = latest_per_key(lines.dropDuplicates(), keys,
+    # exact copies tie in every column and collapse inside the same aggregation
+    newest = latest_per_key(lines, keys,
                             ["modified_at"] + [c for c in lines.columns if c not in keys + ["modified_at"]])
     w = Window.partitionBy("source_system", "order_id").orderBy("line_number")
     net = (F.col("quantity") * F.col("unit_price")
@@ -216,7 +234,7 @@ SHIPMENT_COLUMNS = ["shipment_number", "line_number", "source_system", "order_na
 
 def silver_shipments(shipments: DataFrame) -> DataFrame:
     """Newest change per (shipment_number, line_number); null order ids are rejected."""
-    rows = shipments.filter(F.col("order_id").isNotNull()).dropDuplicates()
+    rows = shipments.filter(F.col("order_id").isNotNull())
     keys = ["shipment_number", "line_number"]
     newest = latest_per_key(rows, keys, ["modified_at"] + [c for c in rows.columns
                                                            if c not in keys + ["modified_at"]])
@@ -251,7 +269,7 @@ PO_COLUMNS = ["po_number", "po_line", "vendor_id", "product_sku", "po_date", "qu
 def silver_purchase_orders(po_lines: DataFrame) -> DataFrame:
     """Newest state per (po_number, po_line); ties go to the greatest status text."""
     keys = ["po_number", "po_line"]
-    rows = po_lines.dropDuplicates()
+    rows = po_lines
     newest = latest_per_key(rows, keys, ["modified_at", "status"]
                             + [c for c in rows.columns if c not in keys + ["modified_at", "status"]])
     return newest.select(

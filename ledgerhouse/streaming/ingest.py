@@ -58,6 +58,7 @@ def _run(query_builder, checkpoint: str, wait: bool = True):
 # ---------------------------------------------------------------- orders
 
 SILVER_STREAM_TABLE = "silver_sales_order_stream"
+ORDER_DEAD_LETTERS = "dead_letter_order_stream"
 STREAM_ORDER_COLUMNS = ["natural_key", "source_system", "customer_natural_key", "order_date",
                         "total_amount", "order_status", "data_quality_score"]
 
@@ -104,7 +105,7 @@ def ingest_orders(spark: SparkSession, sage_folder: str, sap_folder: str, wh: Wa
             dl = to_dead_letters(rejects, spec.source_system, "sales_orders",
                                  f"{spec.primary_key} is null", now, payload_json=F.col("raw_payload"))
             dl.write.mode("overwrite").parquet(
-                f"{wh.path('etl', 'dead_letter_stream')}/{spec.source_system}/batch={batch_id:06d}")
+                f"{wh.path('etl', ORDER_DEAD_LETTERS)}/batch={batch_id:06d}/feed={spec.source_system}")
             feed_rows = replay(this_load, FEED_SCHEMAS[spec.name], keep=("stage_id", "load_seq"))
             feed_rows = (feed_rows.filter(F.col(spec.primary_key).isNotNull())
                          .withColumn("_cursor", F.col(spec.cursor))
