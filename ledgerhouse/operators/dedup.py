@@ -13,16 +13,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators._util import as_col, cols
+from ledgerhouse.operators._util import as_col, cols, sql_of
 
 
 def latest_per_key(df: DataFrame, keys, order_by) -> DataFrame:
     """One row per key: the row with the largest ``order_by`` tuple.
 
-    ``order_by`` items are column names or Columns compared left to right
-    (negate a column to prefer small values). The whole row is kept.
+    ``order_by`` items are column names, SQL expression strings or Columns,
+    compared left to right (negate one to prefer small values). The whole row
+    is kept.
     """
     fields = df.columns
+    texts = [sql_of(o, fields) for o in order_by]
+    if all(t is not None for t in texts):
+        packed = ", ".join(f"'_o{i}', {t}" for i, t in enumerate(texts))
+        agg = F.expr(f"max(named_struct({packed}, '_row', struct(*)))")
+        return df.groupBy(*keys).agg(agg.alias("_m")).select("_m._row.*")
     order = cols(order_by)
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                       F.struct(*[F.col(f"`{c}`") for c in fields]).alias("_row"))
@@ -56,9 +62,12 @@ def merge_sources(frames: list[DataFrame], key: str, order_by=()) -> DataFrame:
     return best.drop("_prio")
 
 
+def priority_sql(priority: dict[str, int], col: str) -> str:
+    """SQL rank of a column's value from a value->priority mapping (unknown values last)."""
+    cases = " ".join(f"WHEN '{v}' THEN {r}" for v, r in sorted(priority.items(), key=lambda kv: kv[1]))
+    return f"(CASE `{col}` {cases} ELSE {len(priority)} END)"
+
+
 def first_by_priority(priority: dict[str, int], col: str) -> Column:
     """Rank expression from a value->priority mapping (unknown values last)."""
-    expr = F.lit(len(priority))
-    for value, rank in sorted(priority.items(), key=lambda kv: -kv[1]):
-        expr = F.when(F.col(col) == value, F.lit(rank)).otherwise(expr)
-    return expr
+    return F.expr(priority_sql(priority, col))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators._util import project
+
 UNKNOWN_KEY = -1
 
 
@@ -15,15 +17,15 @@ def lookup_key(fact: DataFrame, dim: DataFrame, on: Column | str, dim_key: str,
     Only current, known (positive key) rows are candidates, so there is one
     candidate per natural key and the left join never fans out.
     """
-    cur = (dim.filter(F.col("IsCurrent") & (F.col(surrogate) > 0))
-           .select(F.col(dim_key).alias(f"_lk_{out}"), F.col(surrogate).alias(f"_lv_{out}")))
+    cur = project(dim.filter(f"IsCurrent AND `{surrogate}` > 0"),
+                  [(f"_lk_{out}", f"`{dim_key}`"), (f"_lv_{out}", f"`{surrogate}`")])
     if broadcast:
         cur = F.broadcast(cur)
     on_col = F.col(on) if isinstance(on, str) else on
     joined = fact.join(cur, on_col == cur[f"_lk_{out}"], "left")
-    return (joined.withColumn(out, F.coalesce(F.col(f"_lv_{out}").cast("long"),
-                                              F.lit(UNKNOWN_KEY).cast("long")))
-            .drop(f"_lk_{out}", f"_lv_{out}"))
+    keep = [c for c in fact.columns if c != out]
+    return project(joined, [*[(c, f"`{c}`") for c in keep],
+                            (out, f"CAST(coalesce(`_lv_{out}`, {UNKNOWN_KEY}) AS BIGINT)")])
 
 
 def point_in_time_lookup(fact: DataFrame, dim: DataFrame, on: str, at: Column,

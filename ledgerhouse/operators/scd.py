@@ -20,17 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import FIRST_VALID_FROM, OPEN_END, ts_ntz
-from ledgerhouse.operators._util import as_col, cols
+from ledgerhouse.operators._util import as_col, project, quote, sql_of
 from ledgerhouse.operators.keys import assign_keys, next_key
 
 
-def _any_change(tracked, w) -> "F.Column":
-    if not tracked:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b,
-                  [~F.col(t).eqNullSafe(F.lag(F.col(t)).over(w)) for t in tracked])
-
-
 def version_history(df: DataFrame, keys, order_by, tracked, time_col: str,
                     deleted_col: str | None = None, first_valid_from=FIRST_VALID_FROM
                     ) -> DataFrame:
@@ -39,34 +32,37 @@ def version_history(df: DataFrame, keys, order_by, tracked, time_col: str,
     Returns the opening row of each version plus ``version_number`` (1, 2, ...),
     ``valid_from`` (the opening row's ``time_col``; the first version opens at
     ``first_valid_from``), ``valid_to`` (the next boundary, or the open end) and
-    ``is_current``. ``order_by`` must order rows of one key totally.
+    ``is_current``. ``order_by`` (column names or SQL expressions) must order
+    the rows of one key totally. All window expressions share one window
+    specification, so Spark evaluates them in one sort of each key's rows.
     """
-    w = Window.partitionBy(*cols(keys)).orderBy(*cols(order_by))
-    deleted = F.coalesce(F.col(deleted_col), F.lit(False)) if deleted_col else F.lit(False)
-    marked = df.select("*", deleted.alias("_del"))
-    prev_del = F.lag(F.col("_del")).over(w)
-    first = prev_del.isNull()
+    columns = df.columns
+    part = ", ".join(sql_of(k, columns) for k in keys)
+    order = ", ".join(f"{sql_of(o, columns)} ASC NULLS FIRST" for o in order_by)
+    w = f"PARTITION BY {part} ORDER BY {order}"
+    deleted = f"coalesce({quote(deleted_col)}, false)" if deleted_col else "false"
+    marked = df.select("*", F.expr(deleted).alias("_del"))
+    prev = f"lag(_del) OVER ({w})"
+    change = " OR ".join(f"NOT ({quote(t)} <=> lag({quote(t)}) OVER ({w}))" for t in tracked) or "false"
     marked = marked.select(
-        "*",
-        (~F.col("_del") & (first | prev_del | _any_change(tracked, w))).alias("_opens"),
-        (F.col("_del") & ~first & ~F.coalesce(prev_del, F.lit(True))).alias("_closes"),
-    )
-    bounds = marked.filter(F.col("_opens") | F.col("_closes"))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bounds = bounds.select(
-        "*",
-        F.lead(F.col(time_col)).over(w).alias("_next"),
-        F.sum(F.col("_opens").cast("int")).over(running).alias("_vn"),
-    )
-    opened = bounds.filter("_opens")
-    keep = [c for c in df.columns]
-    return opened.select(
-        *keep,
-        F.col("_vn").cast("int").alias("version_number"),
-        F.when(F.col("_vn") == 1, ts_ntz(first_valid_from))
-         .otherwise(F.col(time_col).cast("timestamp_ntz")).alias("valid_from"),
-        F.coalesce(F.col("_next").cast("timestamp_ntz"), ts_ntz(OPEN_END)).alias("valid_to"),
-        F.col("_next").isNull().alias("is_current"))
+        "*", F.expr(f"NOT _del AND ({prev} IS NULL OR {prev} OR {change})").alias("_opens"),
+        F.expr(f"_del AND {prev} IS NOT NULL AND NOT {prev}").alias("_closes"))
+    bounds = marked.filter("_opens OR _closes").select(
+        "*", F.expr(f"lead({quote(time_col)}) OVER ({w})").alias("_next"),
+        F.expr(f"sum(CAST(_opens AS INT)) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+         .alias("_vn"))
+    first = ts_literal_sql(first_valid_from)
+    return project(bounds.filter("_opens"), [
+        *[(c, quote(c)) for c in columns],
+        ("version_number", "CAST(_vn AS INT)"),
+        ("valid_from", f"CASE WHEN _vn = 1 THEN {first} ELSE CAST({quote(time_col)} AS TIMESTAMP_NTZ) END"),
+        ("valid_to", f"coalesce(CAST(_next AS TIMESTAMP_NTZ), {ts_literal_sql(OPEN_END)})"),
+        ("is_current", "_next IS NULL"),
+    ])
+
+
+def ts_literal_sql(value) -> str:
+    return f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, key: str, tracked, as_of,
@@ -112,18 +108,17 @@ def type1_upsert(target: DataFrame, source: DataFrame, key: str, update_cols,
                  insert_cols=()) -> DataFrame:
     """Type 1 upsert: matched keys take the source's ``update_cols``; others keep
     theirs; new keys are inserted with ``update_cols`` and ``insert_cols``."""
-    t = target.alias("t")
-    s = source.alias("s")
-    j = t.join(s, F.col(f"t.{key}") == F.col(f"s.{key}"), "full_outer")
-    matched = F.col(f"s.{key}").isNotNull()
-    out = [F.coalesce(F.col(f"t.{key}"), F.col(f"s.{key}")).alias(key)]
+    t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns])
+    s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns if c in target.columns])
+    j = t.join(s, t[f"t_{key}"] == s[f"s_{key}"], "full_outer")
+    pairs = [(key, f"coalesce(t_{key}, s_{key})")]
     for c in target.columns:
         if c == key:
             continue
         if c in update_cols:
-            out.append(F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            pairs.append((c, f"CASE WHEN s_{key} IS NOT NULL THEN s_{c} ELSE t_{c} END"))
         elif c in insert_cols:
-            out.append(F.coalesce(F.col(f"t.{c}"), F.col(f"s.{c}")).alias(c))
+            pairs.append((c, f"coalesce(t_{c}, s_{c})"))
         else:
-            out.append(F.col(f"t.{c}").alias(c))
-    return j.select(*out)
+            pairs.append((c, f"t_{c}"))
+    return project(j, pairs)

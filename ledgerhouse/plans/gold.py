@@ -11,14 +11,14 @@ splitting otherwise).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import (FIRST_VALID_FROM, OPEN_END, date_key, fiscal_quarter,
                                          fiscal_year, ts_ntz, us_week_of_year)
 from ledgerhouse.functions.text import parse_rate
-from ledgerhouse.operators._util import literal_rows
-from ledgerhouse.operators.dedup import first_by_priority, latest_per_key
+from ledgerhouse.operators._util import literal_rows, project
+from ledgerhouse.operators.dedup import latest_per_key, priority_sql
 from ledgerhouse.operators.keys import assign_keys
 from ledgerhouse.operators.lookup import UNKNOWN_KEY, lookup_key
 from ledgerhouse.operators.scd import type1_upsert, version_history
@@ -132,31 +132,46 @@ def _unknown_member(spark: SparkSession, columns: dict[str, str], key: str,
 
 def type2_dimension(history: DataFrame, surrogate: str, mapping: dict[str, str],
                     tracked: list[str], order_extra=(), unknown_labels=None,
-                    types: dict[str, str] | None = None) -> DataFrame:
+                    types: dict[str, str] | None = None, buckets: int | None = None) -> DataFrame:
     """Gold Type 2 dimension from silver versions.
 
     ``history`` is a silver table with natural_key, valid_from and
     version_number; ``mapping`` renames silver columns to gold names.
     Versions open where a gold ``tracked`` column changes; attributes come from
-    the opening silver row; the −1 Unknown member is added.
+    the opening silver row; the -1 Unknown member is added.
+
+    Rows are hash-partitioned once on a bucket of the natural key. That one
+    shuffle serves the per-key history windows and the per-bucket surrogate
+    key ranking (a hash partitioning on a subset of the window keys satisfies
+    both), so the dimension costs a single exchange.
     """
-    renamed = history.select(F.col("natural_key").alias("NaturalKey"),
-                             F.col("valid_from").alias("_from"),
-                             F.col("version_number").alias("_sv"),
-                             *[F.col(s).alias(g) for s, g in mapping.items()], *order_extra)
-    extra_names = [c for c in renamed.columns if c.startswith("_o")]
-    v = version_history(renamed, ["NaturalKey"], ["_from", *extra_names, "_sv"], tracked, "_from",
-                        None, FIRST_VALID_FROM)
+    spark = history.sparkSession
+    nb = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    extra = [(f"_o{i + 1}", e) for i, e in enumerate(order_extra)]
+    renamed = project(history, [("NaturalKey", "natural_key"), ("_from", "valid_from"),
+                                ("_sv", "version_number"), *[(g, s) for s, g in mapping.items()],
+                                *extra, ("_kb", f"pmod(xxhash64(natural_key), {nb})")])
+    extra_names = [n for n, _ in extra]
     gold_cols = list(mapping.values())
-    dim = v.select("NaturalKey", F.col("version_number").alias("VersionNumber"), *gold_cols,
-                   F.col("is_current").alias("IsCurrent"), F.col("valid_from").alias("ValidFrom"),
-                   F.col("valid_to").alias("ValidTo"))
-    dim = assign_keys(dim, ["NaturalKey", "VersionNumber"], surrogate, 1)
+    renamed = renamed.repartition(nb, "_kb")
+    if tracked:
+        v = version_history(renamed, ["_kb", "NaturalKey"], ["_from", *extra_names, "_sv"], tracked,
+                            "_from", None, FIRST_VALID_FROM)
+    else:
+        # nothing tracked: each key keeps its first version, which never closes
+        v = renamed.filter(F.col("_sv") == 1).select(
+            "*", F.lit(1).alias("version_number"), ts_ntz(FIRST_VALID_FROM).alias("valid_from"),
+            ts_ntz(OPEN_END).alias("valid_to"), F.lit(True).alias("is_current"))
+    rank = F.row_number().over(Window.partitionBy("_kb").orderBy("NaturalKey", "version_number"))
+    key = (F.lit(1) + (rank - 1) * F.lit(nb) + F.col("_kb")).cast("long")
+    dim = v.select(key.alias(surrogate), "NaturalKey", F.col("version_number").alias("VersionNumber"),
+                   *gold_cols, F.col("is_current").alias("IsCurrent"),
+                   F.col("valid_from").alias("ValidFrom"), F.col("valid_to").alias("ValidTo"))
     columns = {surrogate: "long", "NaturalKey": "string", "VersionNumber": "int"}
     for c in gold_cols:
         columns[c] = (types or {}).get(c, "string")
     columns.update({"IsCurrent": "boolean", "ValidFrom": "timestamp_ntz", "ValidTo": "timestamp_ntz"})
-    unknown = _unknown_member(history.sparkSession, columns, surrogate, unknown_labels or {})
+    unknown = _unknown_member(spark, columns, surrogate, unknown_labels or {})
     return dim.select(*columns).unionByName(unknown.select(*columns))
 
 
@@ -168,7 +183,7 @@ CUSTOMER_TRACKED = ["CustomerAddress", "CustomerCity", "CustomerPostalCode", "Re
 
 def dim_customer(silver_customers: DataFrame) -> DataFrame:
     """Type 2 customers: address, city, postal code and region are tracked."""
-    prio = first_by_priority(SOURCE_PRIORITY, "source_system").alias("_o1")
+    prio = priority_sql(SOURCE_PRIORITY, "source_system")
     return type2_dimension(silver_customers, "CustomerKey", CUSTOMER_MAP, CUSTOMER_TRACKED,
                            [prio], {"CustomerName": UNKNOWN, "Region": UNKNOWN,
                                     "Segment": UNKNOWN})
@@ -244,15 +259,22 @@ def sales_fact_rows(orders: DataFrame, lines: DataFrame) -> DataFrame:
                      F.col("quantity").alias("QuantityOrdered"), F.col("unit_price").alias("UnitPrice"),
                      F.col("line_net").alias("TotalAmount"),
                      F.col("discount_amount").alias("DiscountAmount"))
-    with_lines = o.join(l, ["_src", "OrderNumber"], "inner")
-    headers = o.join(l.select("_src", "OrderNumber").distinct(), ["_src", "OrderNumber"], "left_anti")
-    headers = headers.select(
-        *o.columns, F.lit(1).alias("OrderLineNumber"), F.lit(None).cast("string").alias("ProductSKU"),
-        F.lit(1).cast("decimal(18,4)").alias("QuantityOrdered"),
-        F.col("_total").alias("UnitPrice"), F.col("_total").alias("TotalAmount"),
-        F.lit(0).cast("decimal(18,4)").alias("DiscountAmount"))
-    rows = with_lines.unionByName(headers).drop("_total", "_src")
-    return rows.withColumn("DateKey", date_key(F.col("OrderDate")))
+    # one left join: an order without lines comes back once with null line
+    # columns and becomes the header row
+    j = o.join(l.withColumn("_has_line", F.lit(True)), ["_src", "OrderNumber"], "left")
+    header = F.col("_has_line").isNull()
+    rows = j.select(
+        "OrderNumber", "OrderDate", "CustomerNaturalKey", "WarehouseCode", "Loading", "CurrencyCode",
+        F.when(header, F.lit(1)).otherwise(F.col("OrderLineNumber")).alias("OrderLineNumber"),
+        F.when(header, F.lit(None).cast("string")).otherwise(F.col("ProductSKU")).alias("ProductSKU"),
+        F.when(header, F.lit(1).cast("decimal(18,4)")).otherwise(F.col("QuantityOrdered"))
+         .alias("QuantityOrdered"),
+        F.when(header, F.col("_total")).otherwise(F.col("UnitPrice")).alias("UnitPrice"),
+        F.when(header, F.col("_total")).otherwise(F.col("TotalAmount")).alias("TotalAmount"),
+        F.when(header, F.lit(0).cast("decimal(18,4)")).otherwise(F.col("DiscountAmount"))
+         .alias("DiscountAmount"),
+        date_key(F.col("OrderDate")).alias("DateKey"))
+    return rows
 
 
 def fact_sales_order(orders: DataFrame, lines: DataFrame, customers: DataFrame,

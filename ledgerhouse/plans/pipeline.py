@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators import cdc
+from ledgerhouse.operators.conform import new_rows, select_loads
 from ledgerhouse.operators.deadletters import to_dead_letters
 from ledgerhouse.operators.keys import assign_keys, next_key
 from ledgerhouse.operators.staging import stage
@@ -133,7 +134,7 @@ def _bronze_as_feed(wh: Warehouse, spec, after_seq) -> DataFrame | None:
     b = wh.read("bronze", spec.bronze_table)
     if b is None:
         return None
-    b = b.filter(F.col("load_seq") > after_seq)
+    b = select_loads(b, after_seq)
     return b.select("stage_id", "raw_payload", *spec.staged_columns,
                     F.col("last_modified").alias(spec.cursor))
 
@@ -146,9 +147,7 @@ def _processed_seq(wh: Warehouse):
 
 
 def _insert_new(wh: Warehouse, table: str, rows: DataFrame, key: str) -> int:
-    existing = wh.read("silver", table)
-    if existing is not None:
-        rows = rows.join(existing.select(key), key, "left_anti")
+    rows = new_rows(rows, wh.read("silver", table), [key])
     return _write_counted(rows, lambda d: wh.append("silver", table, d))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import FIRST_VALID_FROM, OPEN_END, ts_ntz
 from ledgerhouse.functions.quality import quality_score
-from ledgerhouse.operators.dedup import first_by_priority, latest_per_key
+from ledgerhouse.operators._util import project, quote
+from ledgerhouse.operators.dedup import first_by_priority, latest_per_key, priority_sql
 from ledgerhouse.operators.scd import version_history
 
 SOURCE_PRIORITY = {"sage": 0, "sap": 1}
@@ -34,24 +35,31 @@ ORDER_COLUMNS = ["natural_key", "source_system", "source_id", "order_number",
                  "data_quality_score"]
 
 
+# Canonical order columns from each ERP's header fields (SQL expressions).
+SAGE_ORDER_MAP = {
+    "source_system": "'sage'", "order_number": "OrderID", "customer_natural_key": "CustomerID",
+    "order_date": "to_date(OrderDate)", "ship_date": "to_date(ShipDate)",
+    "total_amount": "TotalAmount", "order_status": "Status", "source_status": "Status",
+    "warehouse_code": "WarehouseCode", "currency_code": "CAST(NULL AS STRING)",
+}
+SAP_ORDER_MAP = {
+    "source_system": "'sap'", "order_number": "VBELN", "customer_natural_key": "KUNNR",
+    "order_date": "to_date(AUDAT)", "ship_date": "CAST(NULL AS DATE)",
+    "total_amount": "NETWR", "order_status": "STATU", "source_status": "STATU",
+    "warehouse_code": "CAST(NULL AS STRING)", "currency_code": "WAERS",
+}
+
+
+def _mapped(rows: DataFrame, mapping: dict[str, str], keep=()) -> DataFrame:
+    return project(rows, [*mapping.items(), *[(k, quote(k)) for k in keep]])
+
+
 def conform_sage_orders(rows: DataFrame, keep=()) -> DataFrame:
-    return rows.select(
-        F.lit("sage").alias("source_system"), F.col("OrderID").alias("order_number"),
-        F.col("CustomerID").alias("customer_natural_key"),
-        F.to_date("OrderDate").alias("order_date"), F.to_date("ShipDate").alias("ship_date"),
-        F.col("TotalAmount").alias("total_amount"), F.col("Status").alias("order_status"),
-        F.col("Status").alias("source_status"), F.col("WarehouseCode").alias("warehouse_code"),
-        F.lit(None).cast("string").alias("currency_code"), *keep)
+    return _mapped(rows, SAGE_ORDER_MAP, keep)
 
 
 def conform_sap_orders(rows: DataFrame, keep=()) -> DataFrame:
-    return rows.select(
-        F.lit("sap").alias("source_system"), F.col("VBELN").alias("order_number"),
-        F.col("KUNNR").alias("customer_natural_key"),
-        F.to_date("AUDAT").alias("order_date"), F.lit(None).cast("date").alias("ship_date"),
-        F.col("NETWR").alias("total_amount"), F.col("STATU").alias("order_status"),
-        F.col("STATU").alias("source_status"), F.lit(None).cast("string").alias("warehouse_code"),
-        F.col("WAERS").alias("currency_code"), *keep)
+    return _mapped(rows, SAP_ORDER_MAP, keep)
 
 
 def _by_priority(frames: list[DataFrame], key: str, stage_order: str | None) -> DataFrame:
@@ -75,9 +83,9 @@ def silver_orders(sage: DataFrame, sap: DataFrame, stage_order: str | None = Non
     """One canonical row per non-null order number: newest change per source,
     Sage over SAP on equal numbers. Values are not trimmed; deletions are kept."""
     tie = [stage_order] if stage_order else ["landed_at"]
-    keep = ("_cursor", *tie)
-    s = conform_sage_orders(sage.withColumn("_cursor", F.col("LastModified")), keep)
-    p = conform_sap_orders(sap.withColumn("_cursor", F.col("MODIFIED_TS")), keep)
+    extra = [(t, quote(t)) for t in tie]
+    s = project(sage, [*SAGE_ORDER_MAP.items(), ("_cursor", "LastModified"), *extra])
+    p = project(sap, [*SAP_ORDER_MAP.items(), ("_cursor", "MODIFIED_TS"), *extra])
     merged = _by_priority([s, p], "order_number", stage_order)
     return merged.select(
         F.col("order_number").alias("natural_key"), "source_system",
@@ -105,22 +113,25 @@ def with_balance(inv: DataFrame) -> DataFrame:
             .withColumn("outstanding_amount", F.when(sage, balance)))
 
 
+SAGE_INVOICE_MAP = {
+    "source_system": "'sage'", "invoice_number": "InvoiceID", "order_natural_key": "OrderID",
+    "invoice_date": "to_date(InvoiceDate)", "invoice_amount": "InvoiceAmount",
+    "tax_amount": "TaxAmount", "paid_amount": "PaidAmount", "currency_code": "CAST(NULL AS STRING)",
+}
+SAP_INVOICE_MAP = {
+    "source_system": "'sap'", "invoice_number": "INVNUM", "order_natural_key": "VBELN",
+    "invoice_date": "to_date(FKDAT)", "invoice_amount": "NETWR", "tax_amount": "MWSBK",
+    "paid_amount": "CAST(NULL AS DECIMAL(18,4))", "currency_code": "WAERS",
+}
+
+
 def silver_invoices(sage: DataFrame, sap: DataFrame, orders: DataFrame,
                     stage_order: str | None = None) -> DataFrame:
     """One row per non-null invoice number, Sage first, with the order's customer."""
     tie = [stage_order] if stage_order else ["landed_at"]
-    s = sage.select(
-        F.col("LastModified").alias("_cursor"), *tie,
-        F.lit("sage").alias("source_system"), F.col("InvoiceID").alias("invoice_number"),
-        F.col("OrderID").alias("order_natural_key"), F.to_date("InvoiceDate").alias("invoice_date"),
-        F.col("InvoiceAmount").alias("invoice_amount"), F.col("TaxAmount").alias("tax_amount"),
-        F.col("PaidAmount").alias("paid_amount"), F.lit(None).cast("string").alias("currency_code"))
-    p = sap.select(
-        F.col("MODIFIED_TS").alias("_cursor"), *tie,
-        F.lit("sap").alias("source_system"), F.col("INVNUM").alias("invoice_number"),
-        F.col("VBELN").alias("order_natural_key"), F.to_date("FKDAT").alias("invoice_date"),
-        F.col("NETWR").alias("invoice_amount"), F.col("MWSBK").alias("tax_amount"),
-        F.lit(None).cast("decimal(18,4)").alias("paid_amount"), F.col("WAERS").alias("currency_code"))
+    extra = [(t, quote(t)) for t in tie]
+    s = project(sage, [("_cursor", "LastModified"), *extra, *SAGE_INVOICE_MAP.items()])
+    p = project(sap, [("_cursor", "MODIFIED_TS"), *extra, *SAP_INVOICE_MAP.items()])
     merged = with_balance(_by_priority([s, p], "invoice_number", stage_order))
     customers = orders.select(F.col("order_number").alias("_on"),
                               F.col("customer_natural_key"))
@@ -194,7 +205,7 @@ def silver_vendors(partners: DataFrame) -> DataFrame:
     """Vendor versions per partner_id; name and payment terms open versions."""
     rows = partners.filter(F.col("partner_role") == "vendor")
     v = _versions(rows, ["partner_id"], ["partner_name", "payment_terms"],
-                  [first_by_priority(SOURCE_PRIORITY, "source_system")])
+                  [priority_sql(SOURCE_PRIORITY, "source_system")])
     return v.select(
         F.col("partner_id").alias("natural_key"), "version_number", "source_system",
         F.col("partner_name").alias("vendor_name"), F.col("partner_type").alias("vendor_type"),
@@ -205,7 +216,7 @@ def silver_vendors(partners: DataFrame) -> DataFrame:
 def silver_products(products: DataFrame) -> DataFrame:
     """Product versions per product_code across sources (Sage first on equal times);
     standard cost and list price open versions, a deletion closes the open one."""
-    prio = first_by_priority(SOURCE_PRIORITY, "source_system")
+    prio = priority_sql(SOURCE_PRIORITY, "source_system")
     v = _versions(products, ["product_code"], ["standard_cost", "list_price"], [prio])
     return v.select(
         F.col("product_code").alias("natural_key"), "version_number", "source_system",

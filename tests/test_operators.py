@@ -265,3 +265,22 @@ def test_duplicate_current_keys(spark):
 def test_ts_literal_keeps_microseconds(spark):
     v = spark.range(1).select(ts_ntz(OPEN_END).alias("t")).first().t
     assert v == OPEN_END
+
+
+def test_conform_fills_and_casts(spark):
+    from pyspark.sql import types as T
+    from ledgerhouse.operators.conform import conform
+    df = spark.createDataFrame([("1", "12.5", "x"), ("2", "bad", None)], "id string, amt string, s string")
+    schema = T.StructType([T.StructField("key", T.IntegerType()), T.StructField("amount", T.DecimalType(18, 4)),
+                           T.StructField("status", T.StringType()), T.StructField("score", T.IntegerType())])
+    got = conform(df, {"key": "id", "amount": "amt", "status": "upper(s)"}, schema, {"score": 100}).collect()
+    assert [tuple(r) for r in got] == [(1, Decimal("12.5000"), "X", 100), (2, None, None, 100)]
+
+
+def test_select_loads_and_new_rows(spark):
+    from ledgerhouse.operators.conform import new_rows, select_loads
+    b = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "d")], "load_seq long, k string")
+    assert sorted(r.k for r in select_loads(b).collect()) == ["c", "d"]
+    assert sorted(r.k for r in select_loads(b, 1).collect()) == ["b", "c", "d"]
+    t = spark.createDataFrame([("a", True), ("b", False)], "k string, cur boolean")
+    assert sorted(r.k for r in new_rows(b, t, ["k"], "cur").collect()) == ["b", "c", "d"]
