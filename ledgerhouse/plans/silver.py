@@ -177,6 +177,17 @@ def orphan_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- masters
 
+# Master-data columns each version table carries; reading only these keeps the
+# scans pruned, and ordering ties on them keeps the result deterministic.
+CUSTOMER_FIELDS = ["source_system", "partner_id", "partner_name", "region", "segment", "address",
+                   "city", "postal_code", "country", "modified_at", "is_deleted"]
+VENDOR_FIELDS = ["source_system", "partner_id", "partner_name", "partner_type", "category",
+                 "payment_terms", "contact_name", "phone", "email", "modified_at", "is_deleted"]
+PRODUCT_FIELDS = ["source_system", "product_code", "product_name", "category", "subcategory",
+                  "unit_of_measure", "standard_cost", "list_price", "supplier_id", "reorder_point",
+                  "modified_at", "is_deleted"]
+
+
 def _versions(df: DataFrame, keys, tracked, extra_order=()) -> DataFrame:
     order = ["modified_at", *extra_order] + [c for c in df.columns
                                              if c not in set(keys) | {"modified_at"}]
@@ -191,7 +202,7 @@ CUSTOMER_TRACKED = ["address", "city", "postal_code", "region"]
 def silver_customers(partners: DataFrame) -> DataFrame:
     """Customer versions per (source_system, partner_id); address, city, postal code
     and region open versions, a deletion closes the open one."""
-    rows = partners.filter(F.col("partner_role") == "customer")
+    rows = partners.filter(F.col("partner_role") == "customer").select(*CUSTOMER_FIELDS)
     v = _versions(rows, ["source_system", "partner_id"], CUSTOMER_TRACKED)
     return v.select(
         "source_system", F.col("partner_id").alias("natural_key"), "version_number",
@@ -203,7 +214,7 @@ def silver_customers(partners: DataFrame) -> DataFrame:
 
 def silver_vendors(partners: DataFrame) -> DataFrame:
     """Vendor versions per partner_id; name and payment terms open versions."""
-    rows = partners.filter(F.col("partner_role") == "vendor")
+    rows = partners.filter(F.col("partner_role") == "vendor").select(*VENDOR_FIELDS)
     v = _versions(rows, ["partner_id"], ["partner_name", "payment_terms"],
                   [priority_sql(SOURCE_PRIORITY, "source_system")])
     return v.select(
@@ -217,7 +228,8 @@ def silver_products(products: DataFrame) -> DataFrame:
     """Product versions per product_code across sources (Sage first on equal times);
     standard cost and list price open versions, a deletion closes the open one."""
     prio = priority_sql(SOURCE_PRIORITY, "source_system")
-    v = _versions(products, ["product_code"], ["standard_cost", "list_price"], [prio])
+    v = _versions(products.select(*PRODUCT_FIELDS), ["product_code"], ["standard_cost", "list_price"],
+                  [prio])
     return v.select(
         F.col("product_code").alias("natural_key"), "version_number", "source_system",
         "product_name", "category", "subcategory", "unit_of_measure", "standard_cost",

@@ -84,10 +84,10 @@ rows_all AS (
 fact AS (
   SELECT *, CAST(year(OrderDate) * 10000 + month(OrderDate) * 100 + day(OrderDate) AS INTEGER) AS DateKey
   FROM rows_all, years WHERE year(OrderDate) BETWEEN years.lo AND years.hi),
-cust_rows AS (SELECT * FROM partner_feed WHERE partner_role = 'customer'),
+cust_rows AS (SELECT source_system, partner_id, partner_name, region, segment, address, city, postal_code, country, modified_at, is_deleted FROM partner_feed WHERE partner_role = 'customer'),
 scv_m AS (
   SELECT *, coalesce(is_deleted, false) AS _del, lag(coalesce(is_deleted, false)) OVER w AS _prev_del, ((lag(address) OVER w IS DISTINCT FROM address) OR (lag(city) OVER w IS DISTINCT FROM city) OR (lag(postal_code) OVER w IS DISTINCT FROM postal_code) OR (lag(region) OVER w IS DISTINCT FROM region)) AS _chg
-  FROM cust_rows WINDOW w AS (PARTITION BY source_system, partner_id ORDER BY modified_at ASC NULLS FIRST, partner_role ASC NULLS FIRST, partner_name ASC NULLS FIRST, partner_type ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, category ASC NULLS FIRST, payment_terms ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, state ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, phone ASC NULLS FIRST, email ASC NULLS FIRST, contact_name ASC NULLS FIRST, is_deleted ASC NULLS FIRST, landed_at ASC NULLS FIRST)),
+  FROM cust_rows WINDOW w AS (PARTITION BY source_system, partner_id ORDER BY modified_at ASC NULLS FIRST, partner_name ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, is_deleted ASC NULLS FIRST)),
 scv_f AS (
   SELECT *, (NOT _del AND (_prev_del IS NULL OR _prev_del OR _chg)) AS _opens,
             (_del AND _prev_del IS NOT NULL AND NOT _prev_del) AS _closes
@@ -95,7 +95,7 @@ scv_f AS (
 scv_b AS (
   SELECT *, lead(modified_at) OVER w AS _nxt,
          sum(CASE WHEN _opens THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _vn
-  FROM scv_f WHERE _opens OR _closes WINDOW w AS (PARTITION BY source_system, partner_id ORDER BY modified_at ASC NULLS FIRST, partner_role ASC NULLS FIRST, partner_name ASC NULLS FIRST, partner_type ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, category ASC NULLS FIRST, payment_terms ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, state ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, phone ASC NULLS FIRST, email ASC NULLS FIRST, contact_name ASC NULLS FIRST, is_deleted ASC NULLS FIRST, landed_at ASC NULLS FIRST)),
+  FROM scv_f WHERE _opens OR _closes WINDOW w AS (PARTITION BY source_system, partner_id ORDER BY modified_at ASC NULLS FIRST, partner_name ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, is_deleted ASC NULLS FIRST)),
 scv AS (
   SELECT *, CAST(_vn AS INTEGER) AS version_number,
          CASE WHEN _vn = 1 THEN TIMESTAMP '1900-01-01 00:00:00' ELSE CAST(modified_at AS TIMESTAMP) END AS valid_from,
@@ -130,10 +130,10 @@ dim_customer AS (
          is_current AS IsCurrent, valid_from AS ValidFrom, valid_to AS ValidTo FROM dim_customer_v
   UNION ALL
   SELECT '-1', 1, 'Unknown' AS CustomerName, 'Unknown' AS Region, 'Unknown' AS Segment, CAST(NULL AS VARCHAR) AS CustomerAddress, CAST(NULL AS VARCHAR) AS CustomerCity, CAST(NULL AS VARCHAR) AS CustomerPostalCode, true, TIMESTAMP '1900-01-01 00:00:00', TIMESTAMP '9999-12-31 23:59:59.999999'),
-prod_rows AS (SELECT *, (CASE source_system WHEN 'sage' THEN 0 WHEN 'sap' THEN 1 ELSE 2 END) AS _prio FROM product_feed),
+prod_rows AS (SELECT source_system, product_code, product_name, category, subcategory, unit_of_measure, standard_cost, list_price, supplier_id, reorder_point, modified_at, is_deleted, (CASE source_system WHEN 'sage' THEN 0 WHEN 'sap' THEN 1 ELSE 2 END) AS _prio FROM product_feed),
 spv_m AS (
   SELECT *, coalesce(is_deleted, false) AS _del, lag(coalesce(is_deleted, false)) OVER w AS _prev_del, ((lag(standard_cost) OVER w IS DISTINCT FROM standard_cost) OR (lag(list_price) OVER w IS DISTINCT FROM list_price)) AS _chg
-  FROM prod_rows WINDOW w AS (PARTITION BY product_code ORDER BY modified_at ASC NULLS FIRST, _prio ASC NULLS FIRST, source_system ASC NULLS FIRST, product_name ASC NULLS FIRST, category ASC NULLS FIRST, subcategory ASC NULLS FIRST, unit_of_measure ASC NULLS FIRST, standard_cost ASC NULLS FIRST, list_price ASC NULLS FIRST, supplier_id ASC NULLS FIRST, supplier_name ASC NULLS FIRST, reorder_point ASC NULLS FIRST, minimum_stock ASC NULLS FIRST, is_deleted ASC NULLS FIRST, landed_at ASC NULLS FIRST)),
+  FROM prod_rows WINDOW w AS (PARTITION BY product_code ORDER BY modified_at ASC NULLS FIRST, _prio ASC NULLS FIRST, source_system ASC NULLS FIRST, product_name ASC NULLS FIRST, category ASC NULLS FIRST, subcategory ASC NULLS FIRST, unit_of_measure ASC NULLS FIRST, standard_cost ASC NULLS FIRST, list_price ASC NULLS FIRST, supplier_id ASC NULLS FIRST, reorder_point ASC NULLS FIRST, is_deleted ASC NULLS FIRST)),
 spv_f AS (
   SELECT *, (NOT _del AND (_prev_del IS NULL OR _prev_del OR _chg)) AS _opens,
             (_del AND _prev_del IS NOT NULL AND NOT _prev_del) AS _closes
@@ -141,7 +141,7 @@ spv_f AS (
 spv_b AS (
   SELECT *, lead(modified_at) OVER w AS _nxt,
          sum(CASE WHEN _opens THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _vn
-  FROM spv_f WHERE _opens OR _closes WINDOW w AS (PARTITION BY product_code ORDER BY modified_at ASC NULLS FIRST, _prio ASC NULLS FIRST, source_system ASC NULLS FIRST, product_name ASC NULLS FIRST, category ASC NULLS FIRST, subcategory ASC NULLS FIRST, unit_of_measure ASC NULLS FIRST, standard_cost ASC NULLS FIRST, list_price ASC NULLS FIRST, supplier_id ASC NULLS FIRST, supplier_name ASC NULLS FIRST, reorder_point ASC NULLS FIRST, minimum_stock ASC NULLS FIRST, is_deleted ASC NULLS FIRST, landed_at ASC NULLS FIRST)),
+  FROM spv_f WHERE _opens OR _closes WINDOW w AS (PARTITION BY product_code ORDER BY modified_at ASC NULLS FIRST, _prio ASC NULLS FIRST, source_system ASC NULLS FIRST, product_name ASC NULLS FIRST, category ASC NULLS FIRST, subcategory ASC NULLS FIRST, unit_of_measure ASC NULLS FIRST, standard_cost ASC NULLS FIRST, list_price ASC NULLS FIRST, supplier_id ASC NULLS FIRST, reorder_point ASC NULLS FIRST, is_deleted ASC NULLS FIRST)),
 spv AS (
   SELECT *, CAST(_vn AS INTEGER) AS version_number,
          CASE WHEN _vn = 1 THEN TIMESTAMP '1900-01-01 00:00:00' ELSE CAST(modified_at AS TIMESTAMP) END AS valid_from,

@@ -1,8 +1,8 @@
 -- Type 2 customers from silver versions; the -1 Unknown member is current.
-WITH cust_rows AS (SELECT * FROM partner_feed WHERE partner_role = 'customer'),
+WITH cust_rows AS (SELECT source_system, partner_id, partner_name, region, segment, address, city, postal_code, country, modified_at, is_deleted FROM partner_feed WHERE partner_role = 'customer'),
 scv_m AS (
   SELECT *, coalesce(is_deleted, false) AS _del, lag(coalesce(is_deleted, false)) OVER w AS _prev_del, ((lag(address) OVER w IS DISTINCT FROM address) OR (lag(city) OVER w IS DISTINCT FROM city) OR (lag(postal_code) OVER w IS DISTINCT FROM postal_code) OR (lag(region) OVER w IS DISTINCT FROM region)) AS _chg
-  FROM cust_rows WINDOW w AS (PARTITION BY source_system, partner_id ORDER BY modified_at ASC NULLS FIRST, partner_role ASC NULLS FIRST, partner_name ASC NULLS FIRST, partner_type ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, category ASC NULLS FIRST, payment_terms ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, state ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, phone ASC NULLS FIRST, email ASC NULLS FIRST, contact_name ASC NULLS FIRST, is_deleted ASC NULLS FIRST, landed_at ASC NULLS FIRST)),
+  FROM cust_rows WINDOW w AS (PARTITION BY source_system, partner_id ORDER BY modified_at ASC NULLS FIRST, partner_name ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, is_deleted ASC NULLS FIRST)),
 scv_f AS (
   SELECT *, (NOT _del AND (_prev_del IS NULL OR _prev_del OR _chg)) AS _opens,
             (_del AND _prev_del IS NOT NULL AND NOT _prev_del) AS _closes
@@ -10,7 +10,7 @@ scv_f AS (
 scv_b AS (
   SELECT *, lead(modified_at) OVER w AS _nxt,
          sum(CASE WHEN _opens THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _vn
-  FROM scv_f WHERE _opens OR _closes WINDOW w AS (PARTITION BY source_system, partner_id ORDER BY modified_at ASC NULLS FIRST, partner_role ASC NULLS FIRST, partner_name ASC NULLS FIRST, partner_type ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, category ASC NULLS FIRST, payment_terms ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, state ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, phone ASC NULLS FIRST, email ASC NULLS FIRST, contact_name ASC NULLS FIRST, is_deleted ASC NULLS FIRST, landed_at ASC NULLS FIRST)),
+  FROM scv_f WHERE _opens OR _closes WINDOW w AS (PARTITION BY source_system, partner_id ORDER BY modified_at ASC NULLS FIRST, partner_name ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, is_deleted ASC NULLS FIRST)),
 scv AS (
   SELECT *, CAST(_vn AS INTEGER) AS version_number,
          CASE WHEN _vn = 1 THEN TIMESTAMP '1900-01-01 00:00:00' ELSE CAST(modified_at AS TIMESTAMP) END AS valid_from,

@@ -1,8 +1,8 @@
 -- Type 2 vendors from silver versions; the -1 Unknown member is current.
-WITH vend_rows AS (SELECT *, (CASE source_system WHEN 'sage' THEN 0 WHEN 'sap' THEN 1 ELSE 2 END) AS _prio FROM partner_feed WHERE partner_role = 'vendor'),
+WITH vend_rows AS (SELECT source_system, partner_id, partner_name, partner_type, category, payment_terms, contact_name, phone, email, modified_at, is_deleted, (CASE source_system WHEN 'sage' THEN 0 WHEN 'sap' THEN 1 ELSE 2 END) AS _prio FROM partner_feed WHERE partner_role = 'vendor'),
 svv_m AS (
   SELECT *, coalesce(is_deleted, false) AS _del, lag(coalesce(is_deleted, false)) OVER w AS _prev_del, ((lag(partner_name) OVER w IS DISTINCT FROM partner_name) OR (lag(payment_terms) OVER w IS DISTINCT FROM payment_terms)) AS _chg
-  FROM vend_rows WINDOW w AS (PARTITION BY partner_id ORDER BY modified_at ASC NULLS FIRST, _prio ASC NULLS FIRST, source_system ASC NULLS FIRST, partner_role ASC NULLS FIRST, partner_name ASC NULLS FIRST, partner_type ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, category ASC NULLS FIRST, payment_terms ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, state ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, phone ASC NULLS FIRST, email ASC NULLS FIRST, contact_name ASC NULLS FIRST, is_deleted ASC NULLS FIRST, landed_at ASC NULLS FIRST)),
+  FROM vend_rows WINDOW w AS (PARTITION BY partner_id ORDER BY modified_at ASC NULLS FIRST, _prio ASC NULLS FIRST, source_system ASC NULLS FIRST, partner_name ASC NULLS FIRST, partner_type ASC NULLS FIRST, category ASC NULLS FIRST, payment_terms ASC NULLS FIRST, contact_name ASC NULLS FIRST, phone ASC NULLS FIRST, email ASC NULLS FIRST, is_deleted ASC NULLS FIRST)),
 svv_f AS (
   SELECT *, (NOT _del AND (_prev_del IS NULL OR _prev_del OR _chg)) AS _opens,
             (_del AND _prev_del IS NOT NULL AND NOT _prev_del) AS _closes
@@ -10,7 +10,7 @@ svv_f AS (
 svv_b AS (
   SELECT *, lead(modified_at) OVER w AS _nxt,
          sum(CASE WHEN _opens THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _vn
-  FROM svv_f WHERE _opens OR _closes WINDOW w AS (PARTITION BY partner_id ORDER BY modified_at ASC NULLS FIRST, _prio ASC NULLS FIRST, source_system ASC NULLS FIRST, partner_role ASC NULLS FIRST, partner_name ASC NULLS FIRST, partner_type ASC NULLS FIRST, region ASC NULLS FIRST, segment ASC NULLS FIRST, category ASC NULLS FIRST, payment_terms ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST, state ASC NULLS FIRST, postal_code ASC NULLS FIRST, country ASC NULLS FIRST, phone ASC NULLS FIRST, email ASC NULLS FIRST, contact_name ASC NULLS FIRST, is_deleted ASC NULLS FIRST, landed_at ASC NULLS FIRST)),
+  FROM svv_f WHERE _opens OR _closes WINDOW w AS (PARTITION BY partner_id ORDER BY modified_at ASC NULLS FIRST, _prio ASC NULLS FIRST, source_system ASC NULLS FIRST, partner_name ASC NULLS FIRST, partner_type ASC NULLS FIRST, category ASC NULLS FIRST, payment_terms ASC NULLS FIRST, contact_name ASC NULLS FIRST, phone ASC NULLS FIRST, email ASC NULLS FIRST, is_deleted ASC NULLS FIRST)),
 svv AS (
   SELECT *, CAST(_vn AS INTEGER) AS version_number,
          CASE WHEN _vn = 1 THEN TIMESTAMP '1900-01-01 00:00:00' ELSE CAST(modified_at AS TIMESTAMP) END AS valid_from,

@@ -1,5 +1,6 @@
 """Every query with a DuckDB statement must return the same rows at sf0.01."""
 
+import os
 from importlib import resources
 
 import pytest
@@ -17,3 +18,14 @@ def test_query_matches_sql(spark, sf001, name):
     df = getattr(catalog, name)(spark, sf001)
     ok, detail = compare(df, sql, sf001)
     assert ok, f"{name}: {detail}"
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_sql_on_odd_rows(spark, data_dir, name):
+    """The same agreement on a small copy with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    sql = (SQL_DIR / f"{name}.sql").read_text()
+    ok, detail = compare(getattr(catalog, name)(spark, odd), sql, odd)
+    assert ok, f"{name}: {detail}"
