@@ -15,6 +15,9 @@ from ledgerhouse.operators.cdc import extract_changes
 from ledgerhouse.operators.keys import assign_keys, next_key
 from ledgerhouse.sources.registry import FeedSpec
 
+# Bits of a stage id left for rows within one load (about 10**12 rows per load).
+LOAD_KEY_BITS = 40
+
 ENVELOPE = ["stage_id", "source_system", "load_id", "load_seq", "last_modified",
             "is_deleted", "natural_key", "raw_payload"]
 
@@ -39,12 +42,17 @@ def stage(feed: DataFrame, spec: FeedSpec, load_id: str, load_seq: int, now=None
       a null cursor is never staged; exact copies are all staged;
     * rows whose primary key is already staged under ``load_id`` in ``staged``
       are skipped (null-safe), so rerunning a load adds nothing;
-    * ``stage_id`` continues above the largest id already in ``staged``.
+    * ``stage_id`` lives in the load's own key range ``load_seq * 2**40 ...``,
+      continuing above the ids this load already has. Only the load's own
+      partition of ``staged`` is read (``load_seq`` is the partition column),
+      never the whole bronze history.
     """
     rows = extract_changes(feed, spec.cursor, last_watermark)
+    this_load = None
     if staged is not None:
-        done = (staged.filter(F.col("load_id") == F.lit(load_id))
-                .select(F.col(spec.primary_key).alias("_pk")).distinct())
+        this_load = staged.filter((F.col("load_seq") == F.lit(load_seq))
+                                  & (F.col("load_id") == F.lit(load_id)))
+        done = this_load.select(F.col(spec.primary_key).alias("_pk")).distinct()
         rows = rows.join(done, rows[spec.primary_key].eqNullSafe(done["_pk"]), "left_anti")
     enveloped = rows.select(
         F.lit(spec.source_system).alias("source_system"),
@@ -58,7 +66,8 @@ def stage(feed: DataFrame, spec: FeedSpec, load_id: str, load_seq: int, now=None
         (as_col(now).cast("timestamp_ntz") if now is not None
          else F.lit(None).cast("timestamp_ntz")).alias("created_at"),
     )
-    start = next_key(staged, "stage_id")
+    base = F.lit(int(load_seq) << LOAD_KEY_BITS).cast("long")
+    start = base if this_load is None else F.greatest(base, next_key(this_load, "stage_id"))
     keyed = assign_keys(enveloped, ["last_modified", spec.primary_key, "raw_payload"],
                         "stage_id", start)
     return keyed.select("stage_id", *[c for c in keyed.columns if c != "stage_id"])

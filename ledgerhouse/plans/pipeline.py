@@ -220,12 +220,36 @@ def keep_keys(new: DataFrame, old: DataFrame | None, surrogate: str,
     return kept.unionByName(fresh).select(*new.columns)
 
 
+def _key_mark(wh: Warehouse, table: str):
+    """Largest surrogate key handed out for ``table`` (0 when none), from the
+    small key-mark control table, so appends never scan a fact for its maximum."""
+    marks = wh.current("etl", "key_marks")
+    if marks is None:
+        return F.lit(0).cast("long")
+    return F.coalesce(marks.filter(F.col("table_name") == table).agg(F.max("max_key")).scalar(),
+                      F.lit(0)).cast("long")
+
+
 def _append_fact(wh: Warehouse, table: str, rows: DataFrame, grain: list[str], key: str) -> int:
+    """Append fact rows whose grain is new, partitioned by month of DateKey.
+
+    The guard joins on the month as well as the grain, so Spark can restrict
+    the existing fact to the months present in the new rows."""
     existing = wh.read("gold", table)
+    rows = rows.withColumn("DateMonth", F.coalesce((F.col("DateKey") / 100).cast("int"), F.lit(0)))
     if existing is not None:
-        rows = rows.join(existing.select(*grain), grain, "left_anti")
-    rows = assign_keys(rows.drop(key), grain, key, next_key(existing, key))
-    return _write_counted(rows, lambda d: wh.append("gold", table, d))
+        rows = rows.join(existing.select("DateMonth", *grain), ["DateMonth", *grain], "left_anti")
+    rows = assign_keys(rows.drop(key), grain, key, _key_mark(wh, table) + 1)
+    obs = Observation()
+    n_rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(key).alias("top"))
+    wh.append("gold", table, n_rows, ["DateMonth"])
+    n, top = int(obs.get["rows"]), obs.get["top"]
+    if top is not None:
+        marks = wh.current("etl", "key_marks")
+        new = wh.spark.range(1).select(F.lit(table).alias("table_name"), F.lit(int(top)).cast("long").alias("max_key"))
+        wh.publish("etl", "key_marks", new if marks is None else
+                   marks.filter(F.col("table_name") != table).unionByName(new))
+    return n
 
 
 GOLD_TABLES = ["DimDate", "DimCurrency", "DimProduct", "DimCustomer", "DimVendor", "DimLocation",

@@ -7,10 +7,12 @@ resumes where it left off. Sinks are idempotent per micro-batch:
 
 * ``ingest_orders`` stages each batch into bronze under load id
   ``stream-<batch id>`` (a replayed batch stages nothing new) and merges the
-  staged rows into the silver order table, publishing snapshot
-  ``snap-<batch id>`` (a replayed batch finds it and skips);
+  staged rows into the silver order table;
 * ``stock_levels`` and ``run_monitor`` keep one row per key in the streaming
   state store (an aggregation in update mode) and upsert the changed keys;
+* every table a stream updates is partitioned by a hash bucket of its key and
+  only the buckets a micro-batch touches are rewritten (``upsert_buckets``);
+  merges are idempotent, so replaying a batch changes nothing;
 * ``dead_letters`` appends rejects into a folder per batch id, overwriting it
   on replay.
 
@@ -36,7 +38,7 @@ from ledgerhouse.functions.quality import quality_score
 from ledgerhouse.plans.silver import SOURCE_PRIORITY, conform_sage_orders, conform_sap_orders
 from ledgerhouse.sources import registry
 from ledgerhouse.sources.schemas import FEED_SCHEMAS
-from ledgerhouse.sources.sinks import Warehouse
+from ledgerhouse.sources.sinks import Warehouse, upsert_buckets
 
 
 def _file_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None):
@@ -87,9 +89,6 @@ def ingest_orders(spark: SparkSession, sage_folder: str, sap_folder: str, wh: Wa
         sap.select(F.lit("sap").alias("_src"), payload(sap).alias("_json")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snap = f"snap-{batch_id:06d}"
-        if snap in wh.snapshots("silver", SILVER_STREAM_TABLE):
-            return  # this batch was fully processed before a restart
         load_id, load_seq = f"stream-{batch_id:06d}", batch_id + 1
         batch = batch.persist()
         candidates = []
@@ -111,17 +110,19 @@ def ingest_orders(spark: SparkSession, sage_folder: str, sap_folder: str, wh: Wa
                          .withColumn("_cursor", F.col(spec.cursor))
                          .withColumn("_seq", F.col("load_seq")).withColumn("_sid", F.col("stage_id")))
             candidates.append(_conform_with_order(feed_rows, spec))
-        merged = merge_orders(wh.current("silver", SILVER_STREAM_TABLE),
-                              candidates[0].unionByName(candidates[1]))
-        merged = merged.withColumn("data_quality_score", quality_score("customer_natural_key"))
-        wh.publish_as("silver", SILVER_STREAM_TABLE, merged, snap)
+        def merge(current, changes):
+            merged = merge_orders(current, changes)
+            return merged.withColumn("data_quality_score", quality_score("customer_natural_key"))
+
+        upsert_buckets(wh, "silver", SILVER_STREAM_TABLE, candidates[0].unionByName(candidates[1]),
+                       ["order_number"], merge)
         batch.unpersist()
 
     return _run(unified.writeStream.foreachBatch(handle), checkpoint)
 
 
 def stream_orders_table(wh: Warehouse) -> DataFrame:
-    cur = wh.current("silver", SILVER_STREAM_TABLE)
+    cur = wh.read("silver", SILVER_STREAM_TABLE)
     return cur.select(F.col("order_number").alias("natural_key"), "source_system",
                       "customer_natural_key", "order_date", "total_amount", "order_status",
                       "data_quality_score")
@@ -129,14 +130,16 @@ def stream_orders_table(wh: Warehouse) -> DataFrame:
 
 # ---------------------------------------------------------------- stateful folds
 
-def _upsert_snapshot(wh: Warehouse, layer: str, table: str, keys: list[str]):
+def _upsert_keys(wh: Warehouse, layer: str, table: str, keys: list[str]):
+    """Sink for an update-mode aggregation: the batch holds the latest row of
+    every changed key, which replaces the stored row."""
+    def merge(current, changes):
+        if current is None:
+            return changes
+        return current.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snap = f"snap-{batch_id:06d}"
-        if snap in wh.snapshots(layer, table):
-            return
-        cur = wh.current(layer, table)
-        nxt = batch if cur is None else cur.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        wh.publish_as(layer, table, nxt, snap)
+        upsert_buckets(wh, layer, table, batch, keys, merge)
     return handle
 
 
@@ -155,7 +158,7 @@ def stock_levels(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: st
                                 "quantity_available")).alias("_b"))
             .select("product_sku", "warehouse_code", "_b.inventory_id", "_b.last_updated",
                     "_b.quantity_on_hand", "_b.quantity_available"))
-    sink = _upsert_snapshot(wh, "gold", "current_stock", ["product_sku", "warehouse_code"])
+    sink = _upsert_keys(wh, "gold", "current_stock", ["product_sku", "warehouse_code"])
     return _run(best.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
@@ -181,7 +184,7 @@ def run_monitor(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str
         F.coalesce(F.col("_end.rows"), F.lit(0)).cast("int").alias("rows_processed"),
         F.col("_end.error").alias("error_message"),
         millis_between(F.col("start_time"), F.col("_end.t")).alias("duration_ms"))
-    sink = _upsert_snapshot(wh, "etl", "run_state", ["job_id"])
+    sink = _upsert_keys(wh, "etl", "run_state", ["job_id"])
     return _run(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 

@@ -56,10 +56,13 @@ def test_order_stream_restarts_and_merges_late_rows(spark):
     assert got["0000000002"].order_status == "B"
     staged = wh.read("bronze", "stage_sage_sales_orders").count()
     assert staged == 4
-    # replaying the last finished batch adds nothing
+    # replaying a finished batch changes nothing
     from pyspark.sql import functions as F
-    snaps = wh.snapshots("silver", ingest.SILVER_STREAM_TABLE)
-    assert snaps == sorted(snaps) and len(snaps) >= 3
+    before = ingest.stream_orders_table(wh).collect()
+    ingest.ingest_orders(spark, sage_dir, sap_dir, wh, f"{run}/ck-replay", d(10), files_per_batch=1)
+    assert sorted(map(tuple, ingest.stream_orders_table(wh).collect())) == sorted(map(tuple, before))
+    # the same batches come back under the same load ids, so nothing is staged twice
+    assert wh.read("bronze", "stage_sage_sales_orders").count() == staged
     rejects = wh.read("etl", ingest.ORDER_DEAD_LETTERS).filter(F.col("source_system") == "sage")
     assert rejects.count() == 1
 
@@ -76,5 +79,5 @@ def test_stock_stream_keeps_latest_reading(spark):
     ingest.stock_levels(spark, folder, wh, f"{run}/ck")
     spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(folder)
     ingest.stock_levels(spark, folder, wh, f"{run}/ck")
-    got = {(r.product_sku, r.warehouse_code): r.inventory_id for r in wh.current("gold", "current_stock").collect()}
+    got = {(r.product_sku, r.warehouse_code): r.inventory_id for r in wh.read("gold", "current_stock").collect()}
     assert got == {("SKU1", "WH1"): "INV1", ("SKU2", "WH1"): "INV2"}
