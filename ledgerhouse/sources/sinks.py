@@ -65,15 +65,6 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(target)
         return target
 
-    def publish_as(self, layer: str, table: str, df: DataFrame, name: str) -> str:
-        """Write ``df`` as the snapshot ``name`` (names sort in publishing order).
-
-        A half-written snapshot of the same name (no commit marker) from an
-        interrupted attempt is replaced."""
-        target = f"{self.path(layer, table)}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        return target
-
     def current(self, layer: str, table: str) -> DataFrame | None:
         snaps = self.snapshots(layer, table)
         if not snaps:

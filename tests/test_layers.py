@@ -114,7 +114,7 @@ def test_connected_components_match_union_find(spark):
     rnd = random.Random(3)
     nodes = [f"n{i:03d}" for i in range(120)]
     contacts = [(rnd.choice(nodes), f"v{rnd.randint(0, 60)}") for _ in range(150)]
-    # union-find reference
+    # expected components from a plain union-find
     parent = {n: n for n in nodes}
 
     def find(x):
