@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators._util import literal_rows
-
 # Workflows each role may see; admin sees all, readonly and unknown roles none.
 ROLE_GRANTS = {
     "admin": "*",
@@ -21,11 +19,12 @@ def visible_to(df: DataFrame, role: str, workflow_col: str = "workflow",
                grants: dict | None = None) -> DataFrame:
     """Rows whose workflow the role may see, unchanged (repeated rows kept).
 
-    Grants are a handful of rows, so the semi-join is broadcast.
+    A role's grants are a handful of workflow names, so the filter is an
+    ``IN`` list evaluated inside the scan's stage: no join, no shuffle.
     """
     g = (grants or ROLE_GRANTS).get(role)
     if g == "*":
         return df
-    spark = df.sparkSession
-    allowed = literal_rows(spark, [(w,) for w in (g or [])], "_wf string")
-    return df.join(F.broadcast(allowed), df[workflow_col] == allowed["_wf"], "left_semi")
+    if not g:
+        return df.filter(F.lit(False))
+    return df.filter(F.col(workflow_col).isin(*g))

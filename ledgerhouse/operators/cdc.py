@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import ts_ntz
-from ledgerhouse.operators._util import as_col, literal_rows
+from ledgerhouse.operators._util import as_col
 
 WATERMARK_COLUMNS = ["source_system", "source_table", "watermark_column",
                      "last_watermark_value", "updated_at"]
@@ -55,11 +55,12 @@ def advance_watermarks(marks: DataFrame | None, batches: DataFrame, now) -> Data
     The stored value only grows; nulls are ignored; tables in the batch get
     ``updated_at = now``, the others keep their row.
     """
-    spark = batches.sparkSession
     if marks is None:
-        marks = literal_rows(spark, [], "source_system string, source_table string, "
-                                        "watermark_column string, last_watermark_value timestamp_ntz, "
-                                        "updated_at timestamp_ntz")
+        # nothing stored yet: the batch's maxima are the first cursors
+        return batches.select(
+            "source_system", "source_table", "watermark_column",
+            F.col("batch_max").alias("last_watermark_value"),
+            as_col(now).cast("timestamp_ntz").alias("updated_at"))
     k = ["source_system", "source_table"]
     m = marks.alias("m")
     b = batches.alias("b")
