@@ -662,3 +662,9 @@ def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
     from ledgerhouse.plans.silver import orphan_order_lines as _orphans
     s = _star(spark, root)
     return _orphans(s.feeds("order_lines"), s.silver_orders).select(*LINE_COLUMNS)
+
+
+def invoice_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Open Sage receivables per customer by age at the latest invoice landing time."""
+    s = _star(spark, root)
+    return reports.invoice_aging(s.silver_invoices, feed_clock(s.feeds, ["sage_invoices"]))

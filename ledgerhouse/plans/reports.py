@@ -126,3 +126,25 @@ def approx_distinct_customers(sage: DataFrame, sap: DataFrame, rsd: float = 0.01
     return rows.groupBy("source_system", F.trunc(F.to_date("d"), "month").alias("order_month")).agg(
         F.approx_count_distinct("c", rsd).cast("long").alias("customers"),
         F.count_distinct("o").cast("long").alias("orders"))
+
+
+AGING_BUCKETS = [("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
+
+
+def invoice_aging(invoices: DataFrame, as_of) -> DataFrame:
+    """Open Sage receivables per customer by days since the invoice date at
+    ``as_of``: one row per customer with the balance in each age bucket."""
+    from ledgerhouse.operators._util import as_col
+
+    open_ = invoices.filter((F.col("source_system") == "sage")
+                            & (F.col("payment_status") == "Outstanding"))
+    age = F.datediff(F.to_date(as_col(as_of)), F.col("invoice_date"))
+    sums = []
+    for name, lo, hi in AGING_BUCKETS:
+        cond = (age >= lo) if hi is None else age.between(lo, hi)
+        sums.append(F.sum(F.when(cond, F.col("outstanding_amount"))).cast("decimal(38,4)")
+                    .alias(f"due_{name.replace('-', '_').replace('+', '_plus')}"))
+    return open_.groupBy("customer_natural_key").agg(
+        F.count(F.lit(1)).cast("long").alias("open_invoices"),
+        F.sum(F.when(age < 0, F.col("outstanding_amount"))).cast("decimal(38,4)").alias("not_yet_due"),
+        *sums)
