@@ -77,23 +77,29 @@ def late_rows(df: DataFrame, cursor: str, landed: str = "landed_at") -> DataFram
     """Flag rows that landed after a row with a later cursor had already landed.
 
     A row is late when some row has ``landed`` strictly earlier and ``cursor``
-    strictly greater. The running maximum of the cursor over landing order is
-    computed in two levels: per landing hour (a small table, one row per hour)
-    and within each hour (a window partitioned by the hour), so no step runs on
-    one partition.
+    strictly greater. That prior maximum depends only on the landing time, so
+    rows are first reduced to one row per distinct landing time (a grouped
+    ``max``, combined map-side, so a bulk landing of a third of the rows costs
+    nothing extra). The running maximum over distinct landing times is taken in
+    two levels, per landing hour and within each hour, and joined back on the
+    landing time.
     """
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    us = F.timestamp_diff("MICROSECOND", epoch, F.col(landed))
-    base = df.withColumn("_lus", us).withColumn("_hour", F.floor(F.col("_lus") / 3_600_000_000))
-    per_hour = base.groupBy("_hour").agg(F.max(cursor).alias("_hmax"))
+    # a row with no landing time is never "earlier" than another
+    per_time = (df.filter(F.col(landed).isNotNull())
+                .groupBy(F.col(landed).alias("_l")).agg(F.max(cursor).alias("_m")))
+    per_time = (per_time.withColumn("_lus", F.timestamp_diff("MICROSECOND", epoch, F.col("_l")))
+                .withColumn("_hour", F.floor(F.col("_lus") / 3_600_000_000)))
+    per_hour = per_time.groupBy("_hour").agg(F.max("_m").alias("_hmax"))
     before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_hour.select("_hour", F.max("_hmax").over(before).alias("_carry"))
-    within = Window.partitionBy("_hour").orderBy("_lus").rangeBetween(Window.unboundedPreceding, -1)
-    flagged = (base.withColumn("_inmax", F.max(cursor).over(within))
-               .join(F.broadcast(carry), "_hour"))
-    prior = F.greatest(F.col("_carry"), F.col("_inmax"))
-    return (flagged.withColumn("is_late", F.col(cursor).isNotNull() & F.coalesce(prior > F.col(cursor), F.lit(False)))
-            .drop("_lus", "_hour", "_hmax", "_carry", "_inmax"))
+    within = Window.partitionBy("_hour").orderBy("_lus").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (per_time.withColumn("_inmax", F.max("_m").over(within))
+             .join(F.broadcast(carry), "_hour")
+             .select("_l", F.greatest("_carry", "_inmax").alias("_prior")))
+    flagged = df.join(prior, df[landed].eqNullSafe(prior["_l"]), "left")
+    late = F.col(cursor).isNotNull() & F.coalesce(F.col("_prior") > F.col(cursor), F.lit(False))
+    return flagged.withColumn("is_late", late).drop("_l", "_prior")
 
 
 def lateness_report(frames: dict[str, tuple[DataFrame, str]], landed: str = "landed_at") -> DataFrame:
