@@ -72,13 +72,12 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.path(layer, table)}/{snaps[-1]}")
 
 
-def write_layer(df: DataFrame, path: str, mode: str = "append", partition_by=None) -> None:
-    """Append a batch or replace the partitions it touches (dynamic overwrite)."""
-    w = df.write.mode(mode)
+def write_layer(df: DataFrame, path: str, partition_by=None) -> None:
+    """Append a batch to a layer table. Tables are never rewritten in place: a
+    changed table is published as a new snapshot (``Warehouse.publish``)."""
+    w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    if mode == "overwrite":
-        w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
 
 
@@ -94,31 +93,3 @@ def export_screen(view: DataFrame, fields: list[tuple[str, str]], path: str,
         labelled.write.mode("errorifexists").json(path)
     return projected
 
-
-def upsert_buckets(wh: Warehouse, layer: str, table: str, changes: DataFrame, keys,
-                   merge, buckets: int = 64) -> int:
-    """Merge ``changes`` into a table partitioned by a hash bucket of ``keys``,
-    rewriting only the buckets the changes touch.
-
-    ``merge(current_rows_or_None, changes)`` returns the new rows of those
-    buckets and must be idempotent (merging the same changes twice gives the
-    same rows), so a replayed micro-batch leaves the table as it was. The merged
-    rows are checkpointed to the shared checkpoint folder first, so the
-    overwrite never reads the files it replaces. Returns the number of buckets
-    rewritten.
-    """
-    from pyspark.sql import functions as F
-
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    changes = changes.withColumn("_bucket", bucket)
-    # at most ``buckets`` small ints reach the driver
-    touched = [r[0] for r in changes.select("_bucket").distinct().collect()]
-    if not touched:
-        return 0
-    current = wh.read(layer, table)
-    if current is not None:
-        current = current.filter(F.col("_bucket").isin(touched))
-    merged = merge(current, changes).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(wh.path(layer, table)))
-    return len(touched)

@@ -10,9 +10,10 @@ resumes where it left off. Sinks are idempotent per micro-batch:
   staged rows into the silver order table;
 * ``stock_levels`` and ``run_monitor`` keep one row per key in the streaming
   state store (an aggregation in update mode) and upsert the changed keys;
-* every table a stream updates is partitioned by a hash bucket of its key and
-  only the buckets a micro-batch touches are rewritten (``upsert_buckets``);
-  merges are idempotent, so replaying a batch changes nothing;
+* sinks only append: each micro-batch appends the rows it changed, tagged with
+  its batch id, and readers merge on read (newest row per key). A replayed
+  batch appends identical rows, which the merge absorbs, so a restart never
+  doubles a row and no file is ever rewritten or removed;
 * ``dead_letters`` appends rejects into a folder per batch id, overwriting it
   on replay.
 
@@ -38,7 +39,8 @@ from ledgerhouse.functions.quality import quality_score
 from ledgerhouse.plans.silver import SOURCE_PRIORITY, conform_sage_orders, conform_sap_orders
 from ledgerhouse.sources import registry
 from ledgerhouse.sources.schemas import FEED_SCHEMAS
-from ledgerhouse.sources.sinks import Warehouse, upsert_buckets
+from ledgerhouse.operators.keys import assign_keys
+from ledgerhouse.sources.sinks import Warehouse
 
 
 def _file_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None):
@@ -103,26 +105,35 @@ def ingest_orders(spark: SparkSession, sage_folder: str, sap_folder: str, wh: Wa
             rejects = this_load.filter(F.col("natural_key").isNull())
             dl = to_dead_letters(rejects, spec.source_system, "sales_orders",
                                  f"{spec.primary_key} is null", now, payload_json=F.col("raw_payload"))
-            dl.write.mode("overwrite").parquet(
-                f"{wh.path('etl', ORDER_DEAD_LETTERS)}/batch={batch_id:06d}/feed={spec.source_system}")
+            wh.append("etl", ORDER_DEAD_LETTERS, _numbered(dl, batch_id))
             feed_rows = replay(this_load, FEED_SCHEMAS[spec.name], keep=("stage_id", "load_seq"))
             feed_rows = (feed_rows.filter(F.col(spec.primary_key).isNotNull())
                          .withColumn("_cursor", F.col(spec.cursor))
                          .withColumn("_seq", F.col("load_seq")).withColumn("_sid", F.col("stage_id")))
             candidates.append(_conform_with_order(feed_rows, spec))
-        def merge(current, changes):
-            merged = merge_orders(current, changes)
-            return merged.withColumn("data_quality_score", quality_score("customer_natural_key"))
-
-        upsert_buckets(wh, "silver", SILVER_STREAM_TABLE, candidates[0].unionByName(candidates[1]),
-                       ["order_number"], merge)
+        changes = candidates[0].unionByName(candidates[1]).withColumn("_batch", F.lit(batch_id))
+        wh.append("silver", SILVER_STREAM_TABLE, changes)
         batch.unpersist()
 
     return _run(unified.writeStream.foreachBatch(handle), checkpoint)
 
 
+def _numbered(dead: DataFrame, batch_id: int) -> DataFrame:
+    """Tag dead letters with their batch and an id that a replay of the batch
+    reproduces (copies get distinct ids), so reads can drop replayed rows."""
+    keyed = assign_keys(dead, ["source_system", "source_table", "payload"], "_dl", 1, dense=True)
+    return keyed.withColumn("_batch", F.lit(batch_id))
+
+
+def _unreplayed(df: DataFrame) -> DataFrame:
+    return df.dropDuplicates(["_batch", "source_system", "source_table", "_dl"])
+
+
 def stream_orders_table(wh: Warehouse) -> DataFrame:
-    cur = wh.read("silver", SILVER_STREAM_TABLE)
+    """Silver orders merged on read from every appended micro-batch change."""
+    changes = wh.read("silver", SILVER_STREAM_TABLE).drop("_batch")
+    cur = merge_orders(None, changes).withColumn("data_quality_score",
+                                                 quality_score("customer_natural_key"))
     return cur.select(F.col("order_number").alias("natural_key"), "source_system",
                       "customer_natural_key", "order_date", "total_amount", "order_status",
                       "data_quality_score")
@@ -130,19 +141,30 @@ def stream_orders_table(wh: Warehouse) -> DataFrame:
 
 # ---------------------------------------------------------------- stateful folds
 
-def _upsert_keys(wh: Warehouse, layer: str, table: str, keys: list[str]):
+def _append_changes(wh: Warehouse, layer: str, table: str):
     """Sink for an update-mode aggregation: the batch holds the latest row of
-    every changed key, which replaces the stored row."""
-    def merge(current, changes):
-        if current is None:
-            return changes
-        return current.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
-
+    every changed key; it is appended with its batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(wh, layer, table, batch, keys, merge)
+        wh.append(layer, table, batch.withColumn("_batch", F.lit(batch_id)))
     return handle
 
 
+def latest_state(wh: Warehouse, layer: str, table: str, keys: list[str]) -> DataFrame | None:
+    """Current rows of an appended state table: per key, the row of the latest batch."""
+    changes = wh.read(layer, table)
+    if changes is None:
+        return None
+    return latest_per_key(changes, keys, ["_batch"]).drop("_batch")
+
+
+def current_stock(wh: Warehouse) -> DataFrame | None:
+    return latest_state(wh, "gold", "current_stock", ["product_sku", "warehouse_code"])
+
+
+def run_state(wh: Warehouse) -> DataFrame | None:
+    return latest_state(wh, "etl", "run_state", ["job_id"])
+
+
 STOCK_COLUMNS = ["product_sku", "warehouse_code", "inventory_id", "last_updated",
                  "quantity_on_hand", "quantity_available"]
 
@@ -158,7 +180,7 @@ def stock_levels(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: st
                                 "quantity_available")).alias("_b"))
             .select("product_sku", "warehouse_code", "_b.inventory_id", "_b.last_updated",
                     "_b.quantity_on_hand", "_b.quantity_available"))
-    sink = _upsert_keys(wh, "gold", "current_stock", ["product_sku", "warehouse_code"])
+    sink = _append_changes(wh, "gold", "current_stock")
     return _run(best.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
@@ -184,7 +206,7 @@ def run_monitor(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str
         F.coalesce(F.col("_end.rows"), F.lit(0)).cast("int").alias("rows_processed"),
         F.col("_end.error").alias("error_message"),
         millis_between(F.col("start_time"), F.col("_end.t")).alias("duration_ms"))
-    sink = _upsert_keys(wh, "etl", "run_state", ["job_id"])
+    sink = _append_changes(wh, "etl", "run_state")
     return _run(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
@@ -202,10 +224,17 @@ def dead_letters(spark: SparkSession, sage_folder: str, sap_folder: str, wh: War
                                         "VBELN is null", now)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{wh.path('etl', 'dead_letter_stream')}/batch={batch_id:06d}")
+        wh.append("etl", "dead_letter_stream", _numbered(batch, batch_id))
 
     return _run(bad.writeStream.foreachBatch(handle), checkpoint)
 
 
 def stream_dead_letter_table(wh: Warehouse) -> DataFrame | None:
-    return wh.read("etl", "dead_letter_stream")
+    """Dead letters of the stream, with rows appended again by a replayed batch dropped."""
+    table = wh.read("etl", "dead_letter_stream")
+    return None if table is None else _unreplayed(table).drop("_batch", "_dl")
+
+
+def order_dead_letter_table(wh: Warehouse) -> DataFrame | None:
+    table = wh.read("etl", ORDER_DEAD_LETTERS)
+    return None if table is None else _unreplayed(table).drop("_batch", "_dl")

@@ -47,12 +47,12 @@ def test_read_source_csv_and_json(spark):
     assert runs_df.first().rows_processed == 5
 
 
-def test_write_layer_replaces_only_touched_partitions(spark):
+def test_write_layer_appends(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
     spark.createDataFrame([(1, "a"), (2, "b")], "m int, v string").write.partitionBy("m").parquet(path)
-    write_layer(spark.createDataFrame([(2, "c")], "m int, v string"), path, "overwrite", ["m"])
+    write_layer(spark.createDataFrame([(2, "c")], "m int, v string"), path, ["m"])
     got = sorted((r.m, r.v) for r in spark.read.parquet(path).collect())
-    assert got == [(1, "a"), (2, "c")]
+    assert got == [(1, "a"), (2, "b"), (2, "c")]  # appended, nothing rewritten
 
 
 def test_export_screen_uses_labels(spark):

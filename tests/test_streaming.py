@@ -63,7 +63,7 @@ def test_order_stream_restarts_and_merges_late_rows(spark):
     assert sorted(map(tuple, ingest.stream_orders_table(wh).collect())) == sorted(map(tuple, before))
     # the same batches come back under the same load ids, so nothing is staged twice
     assert wh.read("bronze", "stage_sage_sales_orders").count() == staged
-    rejects = wh.read("etl", ingest.ORDER_DEAD_LETTERS).filter(F.col("source_system") == "sage")
+    rejects = ingest.order_dead_letter_table(wh).filter(F.col("source_system") == "sage")
     assert rejects.count() == 1
 
 
@@ -79,5 +79,5 @@ def test_stock_stream_keeps_latest_reading(spark):
     ingest.stock_levels(spark, folder, wh, f"{run}/ck")
     spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(folder)
     ingest.stock_levels(spark, folder, wh, f"{run}/ck")
-    got = {(r.product_sku, r.warehouse_code): r.inventory_id for r in wh.read("gold", "current_stock").collect()}
+    got = {(r.product_sku, r.warehouse_code): r.inventory_id for r in ingest.current_stock(wh).collect()}
     assert got == {("SKU1", "WH1"): "INV1", ("SKU2", "WH1"): "INV2"}
