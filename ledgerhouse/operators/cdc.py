@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.dates import ts_ntz
 from ledgerhouse.operators._util import as_col
 
 WATERMARK_COLUMNS = ["source_system", "source_table", "watermark_column",
@@ -119,4 +118,4 @@ def lateness_report(frames: dict[str, tuple[DataFrame, str]], landed: str = "lan
 
 
 __all__ = ["extract_changes", "take_batch", "advance_watermarks", "batch_watermarks",
-           "late_rows", "lateness_report", "ts_ntz", "WATERMARK_COLUMNS"]
+           "late_rows", "lateness_report", "WATERMARK_COLUMNS"]
