@@ -152,10 +152,14 @@ def _insert_new(wh: Warehouse, table: str, rows: DataFrame, key: str) -> int:
 
 
 def _replace_if_changed(wh: Warehouse, layer: str, table: str, new: DataFrame) -> int:
+    """Publish ``new`` as the next snapshot when it differs from the current one;
+    return the number of rows added or changed."""
     old = wh.current(layer, table)
-    changed = new if old is None else new.exceptAll(old.select(*new.columns))
-    n = changed.count()
-    if n or old is None:
+    if old is None:
+        # first snapshot: write once, then count the written files (footers only)
+        return wh.spark.read.parquet(wh.publish(layer, table, new)).count()
+    n = new.exceptAll(old.select(*new.columns)).count()
+    if n:
         wh.publish(layer, table, new)
     return n
 
