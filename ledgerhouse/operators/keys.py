@@ -57,3 +57,29 @@ def next_key(existing: DataFrame | None, key_col: str) -> Column:
         return F.lit(1).cast("long")
     mx = existing.select(F.max(F.when(F.col(key_col) > 0, F.col(key_col)))).scalar()
     return (F.coalesce(mx, F.lit(0)) + 1).cast("long")
+
+
+def rank_within(df: DataFrame, keys, order_col: str, out: str, span: int = 1024) -> DataFrame:
+    """``row_number()`` over ``keys`` ordered by the integer column ``order_col``,
+    without sorting a whole key in one task.
+
+    Values are cut into fixed ranges of ``span`` (``floor(value / span)``). The
+    ranking window runs per (key, range), so it never holds more than ``span``
+    distinct values, and each range is shifted by the number of rows in the
+    key's earlier ranges, taken from a per-(key, range) count table (a grouped
+    count, combined map-side). A key holding a third of all rows is spread
+    over many small windows.
+    """
+    keys = list(keys)
+    with_bucket = df.withColumn("_rb", F.floor(F.col(order_col) / F.lit(span)))
+    counts = with_bucket.groupBy(*keys, "_rb").agg(F.count(F.lit(1)).alias("_rn_c"))
+    before = Window.partitionBy(*keys).orderBy(F.col("_rb").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_rb", F.coalesce(F.sum("_rn_c").over(before), F.lit(0)).alias("_ro"))
+    local = Window.partitionBy(*keys, "_rb").orderBy(F.col(order_col).asc_nulls_first())
+    ranked = with_bucket.withColumn("_rl", F.row_number().over(local))
+    j = ranked.join(offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_rb").alias("_o__rb"), "_ro"),
+                    [ranked[k].eqNullSafe(F.col(f"_o_{k}")) for k in keys]
+                    + [ranked["_rb"].eqNullSafe(F.col("_o__rb"))])
+    return (j.withColumn(out, (F.col("_ro") + F.col("_rl")).cast("int"))
+            .drop("_rb", "_rl", "_ro", "_o__rb", *[f"_o_{k}" for k in keys]))

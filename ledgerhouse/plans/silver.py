@@ -16,6 +16,7 @@ from ledgerhouse.functions.dates import FIRST_VALID_FROM, OPEN_END, ts_ntz
 from ledgerhouse.functions.quality import quality_score
 from ledgerhouse.operators._util import project, quote
 from ledgerhouse.operators.dedup import latest_per_key, priority_sql
+from ledgerhouse.operators.keys import rank_within
 from ledgerhouse.operators.scd import version_history
 
 SOURCE_PRIORITY = {"sage": 0, "sap": 1}
@@ -147,16 +148,16 @@ LINE_COLUMNS = ["source_system", "order_id", "line_number", "source_line_number"
 
 
 def _conformed_lines(lines: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
     keys = ["source_system", "order_id", "line_number"]
     # exact copies tie in every column and collapse inside the same aggregation
     newest = latest_per_key(lines, keys,
                             ["modified_at"] + [c for c in lines.columns if c not in keys + ["modified_at"]])
-    w = Window.partitionBy("source_system", "order_id").orderBy("line_number")
+    # renumber 1, 2, 3... per order; bounded windows keep a huge order off one task
+    numbered = rank_within(newest, ["source_system", "order_id"], "line_number", "_new_line")
     net = (F.col("quantity") * F.col("unit_price")
            - F.coalesce(F.col("discount_amount"), F.lit(0))).cast("decimal(18,4)")
-    return newest.select(
-        "source_system", "order_id", F.row_number().over(w).cast("int").alias("line_number"),
+    return numbered.select(
+        "source_system", "order_id", F.col("_new_line").alias("line_number"),
         F.col("line_number").alias("source_line_number"), "product_sku", "quantity",
         "unit_price", "discount_amount", net.alias("line_net"))
 

@@ -284,3 +284,19 @@ def test_select_loads_and_new_rows(spark):
     assert sorted(r.k for r in select_loads(b, 1).collect()) == ["b", "c", "d"]
     t = spark.createDataFrame([("a", True), ("b", False)], "k string, cur boolean")
     assert sorted(r.k for r in new_rows(b, t, ["k"], "cur").collect()) == ["b", "c", "d"]
+
+
+def test_rank_within_equals_row_number(spark):
+    import random
+    from pyspark.sql import Window
+    from ledgerhouse.operators.keys import rank_within
+    rnd = random.Random(1)
+    rows = []
+    for o in range(30):
+        lines = rnd.sample(range(0, 5000 if o == 0 else 60), 2000 if o == 0 else rnd.randint(1, 20))
+        rows += [("s", f"o{o}", n) for n in lines]
+    rows += [(None, "x", 5), (None, "x", 3), ("s", None, 7)]
+    df = spark.createDataFrame(rows, "src string, oid string, ln int")
+    got = rank_within(df, ["src", "oid"], "ln", "r", span=100)
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("src", "oid").orderBy("ln")).cast("int"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
