@@ -668,3 +668,9 @@ def invoice_aging(spark: SparkSession, root: str) -> DataFrame:
     """Open Sage receivables per customer by age at the latest invoice landing time."""
     s = _star(spark, root)
     return reports.invoice_aging(s.silver_invoices, feed_clock(s.feeds, ["sage_invoices"]))
+
+
+def shipment_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment lead time and early shipments per carrier."""
+    s = _star(spark, root)
+    return reports.shipment_lead_time(s.silver_shipments, s.silver_orders)

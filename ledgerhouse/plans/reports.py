@@ -148,3 +148,21 @@ def invoice_aging(invoices: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("open_invoices"),
         F.sum(F.when(age < 0, F.col("outstanding_amount"))).cast("decimal(38,4)").alias("not_yet_due"),
         *sums)
+
+
+def shipment_lead_time(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per carrier (case and spacing ignored): shipment lines, distinct orders,
+    average days from order date to ship date, and lines shipped before the
+    order date. Orders are matched on source and order number."""
+    from ledgerhouse.functions.text import normalized_name
+
+    o = orders.select(F.col("source_system").alias("_src"), F.col("order_number").alias("_ono"),
+                      "order_date")
+    j = shipments.join(o, (shipments["source_system"] == o["_src"])
+                       & (shipments["order_natural_key"] == o["_ono"]), "left")
+    days = F.datediff(F.col("ship_date"), F.col("order_date"))
+    return j.groupBy(normalized_name(F.col("carrier")).alias("carrier")).agg(
+        F.count(F.lit(1)).cast("long").alias("shipment_lines"),
+        F.count_distinct("order_natural_key").cast("long").alias("orders"),
+        F.avg(days).cast("double").alias("avg_days_to_ship"),
+        F.count_if(days < 0).cast("long").alias("early_shipments"))
