@@ -2,9 +2,9 @@
 
 ``resolve_entities`` links partners with an equal normalised attribute and
 picks a survivor by source priority. ``connected_components`` closes links
-transitively with iterative min-label propagation plus pointer jumping; each
-round is a pair of joins and a grouped ``min``, and lineage is cut every round
-with a reliable checkpoint so long chains stay cheap to plan and recover.
+transitively by turning every component into a star; each round is two joins and
+two grouped ``min``, and lineage is cut every round with a reliable checkpoint so
+long chains stay cheap to plan and recover.
 Links are built as stars (every member to the smallest member of its group),
 never as all pairs, so a group holding a third of the rows adds a linear
 number of edges.
@@ -36,31 +36,28 @@ def star_edges(members: DataFrame, node: str, value: str) -> DataFrame:
             .select(F.col(node).alias("src"), F.col("_anchor").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``nodes`` has column ``node``; ``edges`` has (src, dst), read as undirected.
+    Each round first links every larger neighbour of a node to the smallest
+    node around it, then every smaller one. Links never grow in number, and
+    rounds go on until they form one star per component, however long its
+    chains are.
     """
     shared_dir(nodes.sparkSession)
-    und = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint()
-    labels = nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        # smallest label among neighbours
-        nb = (und.join(labels, und["src"] == labels["v"])
-              .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("_nl")))
-        step = (labels.join(nb, "v", "left")
-                .select("v", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        # pointer jumping: take the label of the label
-        hop = step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = (step.join(hop, step["label"] == hop["_lv"], "left")
-                  .select("v", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "v")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias(node), "label")
+    stars = (edges.select(F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("root"))
+             .filter("v != root").distinct().checkpoint())
+    state, seen = (F.count("*"), F.bit_xor(F.xxhash64("v", "root"))), None
+    while (now := stars.agg(*state).first()) != seen:
+        seen = now
+        ends = stars.unionByName(stars.select(F.col("root").alias("v"), F.col("v").alias("root")))
+        around = ends.groupBy(F.col("v").alias("_u")).agg(F.min("root").alias("_low"))
+        larger = (stars.join(around, F.col("root") == F.col("_u"))
+                  .select("v", F.least("root", "_low").alias("root")).distinct())
+        lowest = larger.groupBy("v").agg(F.min("root").alias("_low"))
+        smaller = larger.join(lowest, "v").select(F.col("root").alias("v"), F.col("_low").alias("root"))
+        stars = (smaller.filter("v != root").unionByName(lowest.withColumnRenamed("_low", "root"))
+                 .distinct().checkpoint())
+    names = nodes.select(F.col(node).alias("v")).distinct()
+    return names.join(stars, "v", "left").select(F.col("v").alias(node), F.coalesce("root", "v").alias("label"))

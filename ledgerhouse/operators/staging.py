@@ -43,7 +43,8 @@ def stage(feed: DataFrame, spec: FeedSpec, load_id: str, load_seq: int, now=None
     * rows whose primary key is already staged under ``load_id`` in ``staged``
       are skipped (null-safe), so rerunning a load adds nothing;
     * ``stage_id`` lives in the load's own key range ``load_seq * 2**40 ...``,
-      continuing above the ids this load already has. Only the load's own
+      continuing above the ids this load already has; a load that outgrows
+      its range fails. Only the load's own
       partition of ``staged`` is read (``load_seq`` is the partition column),
       never the whole bronze history.
     """
@@ -70,4 +71,7 @@ def stage(feed: DataFrame, spec: FeedSpec, load_id: str, load_seq: int, now=None
     start = base if this_load is None else F.greatest(base, next_key(this_load, "stage_id"))
     keyed = assign_keys(enveloped, ["last_modified", spec.primary_key, "raw_payload"],
                         "stage_id", start)
-    return keyed.select("stage_id", *[c for c in keyed.columns if c != "stage_id"])
+    last = ((int(load_seq) + 1) << LOAD_KEY_BITS) - 1
+    checked = F.when(F.col("stage_id") <= last, F.col("stage_id")).otherwise(
+        F.raise_error(F.lit(f"load {load_id} has more rows than its range of stage ids")).cast("long"))
+    return keyed.select(checked.alias("stage_id"), *[c for c in keyed.columns if c != "stage_id"])

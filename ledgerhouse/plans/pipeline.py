@@ -79,7 +79,7 @@ class _Logged:
             log_event(self.wh, self.job_id, self.job_name, "Success", self.now, self.load_id,
                       self.rows)
         elif not issubclass(exc_type, RunStopped):
-            msg = f"{exc_type.__name__}: {str(exc)[:500]}"
+            msg = f"{exc_type.__name__}: {exc}"
             log_event(self.wh, self.job_id, self.job_name, "Failed", self.now, self.load_id, 0, msg)
             spark = self.wh.spark
             failure = spark.createDataFrame([(self.job_name, msg)], "job string, error string")

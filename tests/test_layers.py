@@ -138,3 +138,10 @@ def test_connected_components_match_union_find(spark):
     labels = entities.connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
                                            entities.star_edges(c, "node", "value"))
     assert {r.node: r.label for r in labels.collect()} == want
+
+
+def test_long_chains_are_one_component(spark):
+    edges = spark.range(300).selectExpr("id * 7 % 301 AS src", "(id + 1) * 7 % 301 AS dst")
+    nodes = spark.range(302).withColumnRenamed("id", "node")
+    labels = {r.node: r.label for r in entities.connected_components(nodes, edges).collect()}
+    assert labels == {n: 0 if n < 301 else 301 for n in range(302)}
