@@ -142,10 +142,10 @@ def fact_shipment(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_orders_list(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    v = views.sales_orders_list(s.fact_sales_order, s.dim_customer, s.dim_product, s.dim_location,
-                                s.dim_currency)
-    return v.select("OrderNumber", "OrderLineNumber", "OrderDate", "CustomerName", "ProductName",
-                    "WarehouseName", "CurrencyCode", "TotalAmount", "OrderStatus", "RowCreatedDate")
+    v = views.sales_orders_list(s.fact_sales_order, s.dim_customer, s.dim_product, s.dim_location)
+    return v.select("OrderNumber", "OrderLineNumber", "OrderDate", "CustomerName", "Region", "ProductName",
+                    "Category", "WarehouseName", "CurrencyCode", "QuantityOrdered", "UnitPrice", "TotalAmount",
+                    "TaxAmount", "OrderStatus", "RowCreatedDate")
 
 
 def invoices_list(spark: SparkSession, root: str) -> DataFrame:
@@ -371,11 +371,11 @@ def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cursor_table(s: Star) -> tuple[DataFrame, "F.Column"]:
-    """Cursors as a first bronze load over the whole feeds leaves them."""
-    now = feed_clock(s.feeds, [f.name for f in registry.BRONZE_FEEDS])
-    batches = [cdc.batch_watermarks(cdc.extract_changes(s.feeds(f.name), f.cursor), f.source_system,
-                                    f.source_table, f.cursor, f.cursor) for f in registry.BRONZE_FEEDS]
-    return cdc.advance_watermarks(None, _union(batches), now), now
+    """Cursors after each feed was loaded up to its last arrival, and the time of a check once all were."""
+    marks = [cdc.advance_watermarks(None, cdc.batch_watermarks(
+        cdc.extract_changes(s.feeds(f.name), f.cursor), f.source_system, f.source_table, f.cursor, f.cursor),
+        feed_clock(s.feeds, [f.name])) for f in registry.BRONZE_FEEDS]
+    return _union(marks), feed_clock(s.feeds, [f.name for f in registry.BRONZE_FEEDS])
 
 
 def watermark_staleness(spark: SparkSession, root: str) -> DataFrame:

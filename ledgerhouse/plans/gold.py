@@ -240,12 +240,12 @@ def outside_calendar(df: DataFrame, calendar: DataFrame, key: str = "DateKey") -
 SALES_COLUMNS = ["SalesOrderKey", "OrderNumber", "OrderLineNumber", "DateKey", "OrderDate",
                  "CustomerKey", "ProductKey", "LocationKey", "CurrencyKey", "CustomerNaturalKey",
                  "ProductSKU", "WarehouseCode", "QuantityOrdered", "UnitPrice", "TotalAmount",
-                 "DiscountAmount", "Loading", "CurrencyCode"]
+                 "DiscountAmount", "TaxAmount", "Loading", "CurrencyCode"]
 
 
 def sales_fact_rows(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Order-line rows for the sales fact; an order without lines gives one
-    header row (line 1, quantity 1, price = total, discount 0, no product)."""
+    header row (line 1, quantity 1, price = total, discount 0, no tax, no product)."""
     o = orders.select(F.col("source_system").alias("_src"), F.col("order_number").alias("OrderNumber"),
                       F.col("order_date").alias("OrderDate"),
                       F.col("customer_natural_key").alias("CustomerNaturalKey"),
@@ -258,7 +258,8 @@ def sales_fact_rows(orders: DataFrame, lines: DataFrame) -> DataFrame:
                      F.col("product_sku").alias("ProductSKU"),
                      F.col("quantity").alias("QuantityOrdered"), F.col("unit_price").alias("UnitPrice"),
                      F.col("line_net").alias("TotalAmount"),
-                     F.col("discount_amount").alias("DiscountAmount"))
+                     F.col("discount_amount").alias("DiscountAmount"),
+                     F.col("tax_amount").alias("TaxAmount"))
     # one left join: an order without lines comes back once with null line
     # columns and becomes the header row
     j = o.join(l.withColumn("_has_line", F.lit(True)), ["_src", "OrderNumber"], "left")
@@ -272,7 +273,7 @@ def sales_fact_rows(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(header, F.col("_total")).otherwise(F.col("UnitPrice")).alias("UnitPrice"),
         F.when(header, F.col("_total")).otherwise(F.col("TotalAmount")).alias("TotalAmount"),
         F.when(header, F.lit(0).cast("decimal(18,4)")).otherwise(F.col("DiscountAmount"))
-         .alias("DiscountAmount"),
+         .alias("DiscountAmount"), "TaxAmount",
         date_key(F.col("OrderDate")).alias("DateKey"))
     return rows
 
@@ -287,7 +288,7 @@ def fact_sales_order(orders: DataFrame, lines: DataFrame, customers: DataFrame,
     rows = lookup_key(rows, products, "ProductSKU", "NaturalKey", "ProductKey", "ProductKey")
     rows = lookup_key(rows, locations, "WarehouseCode", "NaturalKey", "LocationKey", "LocationKey")
     rows = lookup_key(rows, currencies.withColumn("IsCurrent", F.lit(True)), "CurrencyCode",
-                      "CurrencyCode", "CurrencyKey", "CurrencyKey", broadcast=True)
+                      "CurrencyCode", "CurrencyKey", "CurrencyKey")
     rows = assign_keys(rows, ["OrderNumber", "OrderLineNumber"], "SalesOrderKey", start_key)
     return rows.select(*SALES_COLUMNS)
 

@@ -163,6 +163,6 @@ def shipment_lead_time(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     days = F.datediff(F.col("ship_date"), F.col("order_date"))
     return j.groupBy(normalized_name(F.col("carrier")).alias("carrier")).agg(
         F.count(F.lit(1)).cast("long").alias("shipment_lines"),
-        F.count_distinct("order_natural_key").cast("long").alias("orders"),
+        F.count_distinct("source_system", "order_natural_key").cast("long").alias("orders"),
         F.avg(days).cast("double").alias("avg_days_to_ship"),
         F.count_if(days < 0).cast("long").alias("early_shipments"))

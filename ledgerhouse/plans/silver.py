@@ -159,14 +159,14 @@ def _conformed_lines(lines: DataFrame) -> DataFrame:
     return numbered.select(
         "source_system", "order_id", F.col("_new_line").alias("line_number"),
         F.col("line_number").alias("source_line_number"), "product_sku", "quantity",
-        "unit_price", "discount_amount", net.alias("line_net"))
+        "unit_price", "discount_amount", net.alias("line_net"), "tax_amount")
 
 
 def silver_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Newest change per source line, renumbered 1.. per order, only for known orders."""
     conformed = _conformed_lines(lines)
     known = orders.select("source_system", F.col("order_number").alias("order_id"))
-    return conformed.join(known, ["source_system", "order_id"], "left_semi").select(*LINE_COLUMNS)
+    return conformed.join(known, ["source_system", "order_id"], "left_semi").select(*LINE_COLUMNS, "tax_amount")
 
 
 def orphan_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ SELECT order_number AS natural_key, source_system, order_number AS source_id, or
 FROM best
 )
 SELECT regexp_replace(lower(trim(s.carrier)), '\s+', ' ', 'g') AS carrier,
-       count(*) AS shipment_lines, count(DISTINCT s.order_natural_key) AS orders,
+       count(*) AS shipment_lines, count(DISTINCT s.source_system || s.order_natural_key) AS orders,
        avg(date_diff('day', o.order_date, s.ship_date))::DOUBLE AS avg_days_to_ship,
        count(*) FILTER (WHERE date_diff('day', o.order_date, s.ship_date) < 0) AS early_shipments
 FROM ship_s s LEFT JOIN orders_s o ON o.source_system = s.source_system AND o.order_number = s.order_natural_key

@@ -70,6 +70,12 @@ class Star:
         return silver.silver_purchase_orders(self.feeds("po_lines"))
 
     # ------------------------------------------------------------ dimensions
+    @cached_property
+    def order_calendar(self) -> DataFrame:
+        """The years that orders span: all the sales fact needs, without reading other feeds."""
+        start, end = gold.business_years([(self.feeds(t), BUSINESS_DATES[t]) for t in ("sage_orders", "sap_orders")])
+        return gold.dim_date(self.spark, start, end)
+
     @cached_property
     def dim_date(self) -> DataFrame:
         start, end = gold.business_years([(self.feeds(t), c) for t, c in BUSINESS_DATES.items()])
@@ -100,7 +106,7 @@ class Star:
     def fact_sales_order(self) -> DataFrame:
         return gold.fact_sales_order(self.silver_orders, self.silver_order_lines, self.dim_customer,
                                      self.dim_product, self.dim_location, self.dim_currency,
-                                     self.dim_date)
+                                     self.order_calendar)
 
     @cached_property
     def fact_inventory(self) -> DataFrame:

@@ -94,19 +94,18 @@ def test_rate_parsing(spark):
 
 def test_views_hide_closed_versions(spark):
     fact = spark.createDataFrame(
-        [("O1", 1, date(2024, 1, 1), 10, 20, -1, -1, Decimal(1), Decimal(5), "Draft", "USD")],
+        [("O1", 1, date(2024, 1, 1), 10, 20, -1, -1, Decimal(1), Decimal(5), Decimal(5), Decimal(1), "Draft", "eur")],
         "OrderNumber string, OrderLineNumber int, OrderDate date, CustomerKey long, ProductKey long, "
-        "LocationKey long, CurrencyKey long, QuantityOrdered decimal(18,4), TotalAmount decimal(18,4), "
-        "Loading string, CurrencyCode string")
+        "LocationKey long, CurrencyKey long, QuantityOrdered decimal(18,4), UnitPrice decimal(18,4), "
+        "TotalAmount decimal(18,4), TaxAmount decimal(18,4), Loading string, CurrencyCode string")
     cust = spark.createDataFrame([(10, "Old", "R", False)],
                                  "CustomerKey long, CustomerName string, Region string, IsCurrent boolean")
     prod = spark.createDataFrame([(20, "P", "C", True)],
                                  "ProductKey long, Name string, Category string, IsCurrent boolean")
     loc = spark.createDataFrame([(-1, "Unknown", True)], "LocationKey long, WarehouseName string, IsCurrent boolean")
-    cur = spark.createDataFrame([(1, "USD")], "CurrencyKey long, CurrencyCode string")
-    assert views.sales_orders_list(fact, cust, prod, loc, cur).count() == 0
-    shown = views.sales_orders_list(fact, cust, prod, loc, cur, current_only=False).first()
-    assert shown.CustomerName == "Old" and shown.WarehouseName == "Unknown" and shown.CurrencyCode == "USD"
+    assert views.sales_orders_list(fact, cust, prod, loc).count() == 0
+    shown = views.sales_orders_list(fact, cust, prod, loc, current_only=False).first()
+    assert shown.CustomerName == "Old" and shown.WarehouseName == "Unknown" and shown.CurrencyCode == "eur" and shown.TaxAmount == 1
 
 
 def test_connected_components_match_union_find(spark):
@@ -141,7 +140,7 @@ def test_connected_components_match_union_find(spark):
 
 
 def test_long_chains_are_one_component(spark):
-    edges = spark.range(300).selectExpr("id * 7 % 301 AS src", "(id + 1) * 7 % 301 AS dst")
-    nodes = spark.range(302).withColumnRenamed("id", "node")
+    edges = spark.range(302).selectExpr("id * 7 % 303 AS src", "(id + 1) * 7 % 303 AS dst")
+    nodes = spark.range(304).withColumnRenamed("id", "node")
     labels = {r.node: r.label for r in entities.connected_components(nodes, edges).collect()}
-    assert labels == {n: 0 if n < 301 else 301 for n in range(302)}
+    assert labels == {n: 0 if n < 303 else 303 for n in range(304)}

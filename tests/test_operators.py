@@ -198,8 +198,8 @@ def test_fold_run_log_prefers_failed_on_ties(spark):
 
 
 def test_hours_crossed_and_staleness(spark):
-    marks = spark.createDataFrame([("s", "t", None, datetime(2024, 1, 1, 10, 59))],
-                                  "source_system string, source_table string, "
+    marks = spark.createDataFrame([("s", "t", "c", None, datetime(2024, 1, 1, 10, 59))],
+                                  "source_system string, source_table string, watermark_column string, "
                                   "last_watermark_value timestamp_ntz, updated_at timestamp_ntz")
     r = diagnostics.watermark_staleness(marks, datetime(2024, 1, 1, 11, 1), 24).first()
     assert r.hours_since_update == 1 and r.status == "OK"
