@@ -5,9 +5,14 @@ lazy plan and writes it with one action per table. Data is always published
 before the control state that depends on it (bronze rows before cursors,
 silver rows before the processed-load marker), so a crash between the two
 repeats work on restart and never loses or doubles rows: bronze skips rows
-already staged under the same load id, silver and facts insert only keys they
-do not hold yet, and dimensions keep the surrogate key of every version they
-already have.
+already staged under the same load id, silver orders insert only numbers they
+do not hold yet, invoices and facts append a new version of each changed row
+(``operators.versions``), and dimensions merge the current masters into their
+stored versions, so a surrogate key never changes its meaning.
+
+A delivery may hold only part of a feed. Feeds without a bronze stage are kept
+whole under ``landing``, and the tables built from them read every row
+delivered so far.
 """
 
 from __future__ import annotations
@@ -19,11 +24,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.dates import ts_ntz
 from ledgerhouse.operators import cdc
-from ledgerhouse.operators.conform import new_rows, select_loads
+from ledgerhouse.operators.conform import new_rows
 from ledgerhouse.operators.deadletters import to_dead_letters
-from ledgerhouse.operators.keys import assign_keys, next_key
-from ledgerhouse.operators.staging import stage
+from ledgerhouse.operators.scd import scd2_merge
+from ledgerhouse.operators.staging import payload, stage
+from ledgerhouse.operators.versions import changed_rows, current_rows
 from ledgerhouse.plans import gold, silver
 from ledgerhouse.plans.star import BUSINESS_DATES
 from ledgerhouse.sources import registry
@@ -54,12 +61,19 @@ def _write_counted(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
+def _record_rejects(wh: Warehouse, letters: DataFrame) -> int:
+    """Append the dead letters whose payload is not recorded yet for their table."""
+    known = wh.read("etl", "dead_letter")
+    if known is not None:
+        letters = new_rows(letters, known, ["source_system", "source_table", "payload"])
+    return _write_counted(letters, lambda d: wh.append("etl", "dead_letter", d))
+
+
 def _dead_letter(wh: Warehouse, rows: DataFrame, source_system, source_table: str,
                  error: str, now: datetime) -> int:
     """Dead-letter staged rows, keeping the landed payload so they can be replayed."""
-    dl = to_dead_letters(rows, source_system, source_table, error, now,
-                         payload_json=F.col("raw_payload"))
-    return _write_counted(dl, lambda d: wh.append("etl", "dead_letter", d))
+    return _record_rejects(wh, to_dead_letters(rows, source_system, source_table, error, now,
+                                               payload_json=F.col("raw_payload")))
 
 
 class _Logged:
@@ -130,25 +144,57 @@ def run_bronze_load(wh: Warehouse, feeds: Feeds, load_id: str, load_seq: int, no
 
 # ---------------------------------------------------------------- silver
 
-def _bronze_as_feed(wh: Warehouse, spec, after_seq) -> DataFrame | None:
+def _bronze_as_feed(wh: Warehouse, spec, upto: int) -> DataFrame | None:
+    """Every staged row of the loads up to ``upto``, under its feed's column names."""
     b = wh.read("bronze", spec.bronze_table)
     if b is None:
         return None
-    b = select_loads(b, after_seq)
-    return b.select("stage_id", "raw_payload", *spec.staged_columns,
-                    F.col("last_modified").alias(spec.cursor))
+    return b.filter(F.col("load_seq") <= upto).select(
+        "stage_id", "load_seq", "raw_payload", *spec.staged_columns,
+        F.col("last_modified").alias(spec.cursor))
 
 
-def _processed_seq(wh: Warehouse):
+def _load_range(wh: Warehouse) -> tuple[int, int]:
+    """(last load processed, newest load staged), fixed once at the start of a
+    run so that a load staged meanwhile is left to the next run."""
     progress = wh.current("etl", "silver_progress")
-    if progress is None:
-        return F.lit(0).cast("long")
-    return F.coalesce(progress.agg(F.max("last_load_seq")).scalar(), F.lit(0)).cast("long")
-
-
-def _insert_new(wh: Warehouse, table: str, rows: DataFrame, key: str) -> int:
-    rows = new_rows(rows, wh.read("silver", table), [key])
-    return _write_counted(rows, lambda d: wh.append("silver", table, d))
+    after = 0 if progress is None else progress.agg(F.max("last_load_seq")).first()[0] or 0
+    staged = [wh.read("bronze", s.bronze_table) for s in registry.BRONZE_FEEDS]
+    staged = [s.select("load_seq") for s in staged if s is not None]
+    upto = _union(staged).agg(F.max("load_seq")).first()[0] if staged else None
+    return after, max(after, upto or 0)
+
+
+def _landed(wh: Warehouse, feeds: Feeds, name: str) -> DataFrame:
+    """Add the feed's rows that were not delivered before to its landing table
+    and return every row delivered so far. Rows are told apart by a digest of
+    their whole content, so only that column of the landing table is compared."""
+    rows = feeds(name)
+    rows = rows.withColumn("row_digest", F.md5(payload(rows)))
+    wh.append("landing", name, new_rows(rows, wh.read("landing", name), ["row_digest"]))
+    return wh.read("landing", name).drop("row_digest")
+
+
+# Grain of the tables stored as row versions. The month is part of a fact's
+# grain, so filters on it prune files; a row that moves to another month is
+# removed from the old one and gets a new key.
+GRAINS = {
+    "silver_invoice": ["invoice_number"],
+    "FactSalesOrder": ["DateMonth", "OrderNumber", "OrderLineNumber"],
+    "FactInventory": ["DateMonth", "ProductSKU", "WarehouseID", "DateKey"],
+    "FactProcurement": ["DateMonth", "PONumber", "POLineNumber"],
+    "FactShipment": ["DateMonth", "ShipmentNumber", "ShipmentLineNumber"],
+}
+SNAPSHOTS = ("silver_customer", "silver_product", "silver_vendor", "silver_location",
+             "silver_shipment", "silver_inventory", "silver_purchase_order", "silver_order_line")
+
+
+def stored_table(wh: Warehouse, layer: str, table: str) -> DataFrame | None:
+    """The current rows of a silver, gold or bronze table (None when never written)."""
+    if table in SNAPSHOTS or table.startswith("Dim"):
+        return wh.current(layer, table)
+    rows = wh.read(layer, table)
+    return current_rows(rows, GRAINS[table]) if rows is not None and table in GRAINS else rows
 
 
 def _replace_if_changed(wh: Warehouse, layer: str, table: str, new: DataFrame) -> int:
@@ -164,43 +210,69 @@ def _replace_if_changed(wh: Warehouse, layer: str, table: str, new: DataFrame) -
     return n
 
 
-def run_silver_transform(wh: Warehouse, feeds: Feeds, now: datetime) -> DataFrame:
+def _merge_rows(wh: Warehouse, layer: str, table: str, new: DataFrame, surrogate: str | None = None,
+                complete: bool = True, partition_by=None) -> int:
+    """Append a new version of every row that differs from the stored one;
+    return how many."""
+    rows = changed_rows(new, wh.read(layer, table), GRAINS[table], surrogate, complete)
+    return _write_counted(rows, lambda d: wh.append(layer, table, d, partition_by))
+
+
+def run_silver_transform(wh: Warehouse, feeds: Feeds, now: datetime,
+                         load_id: str | None = None) -> DataFrame:
     """Silver orders, invoices, customers and products over every unprocessed load.
 
+    Orders are inserted once; a later change of an invoice replaces its row.
+
     Returns (table_name, rows_written, rows_rejected).
     """
-    with _Logged(wh, "silver_transform", now, None) as run:
-        after = _processed_seq(wh)
-        sage_o = _bronze_as_feed(wh, registry.SAGE_ORDERS, after)
-        sap_o = _bronze_as_feed(wh, registry.SAP_ORDERS, after)
-        sage_i = _bronze_as_feed(wh, registry.SAGE_INVOICES, after)
-        sap_i = _bronze_as_feed(wh, registry.SAP_INVOICES, after)
+    with _Logged(wh, "silver_transform", now, load_id) as run:
+        after, upto = _load_range(wh)
+        sage_o, sap_o, sage_i, sap_i = [
+            _bronze_as_feed(wh, s, upto) for s in (registry.SAGE_ORDERS, registry.SAP_ORDERS,
+                                                   registry.SAGE_INVOICES, registry.SAP_INVOICES)]
+        fresh = F.col("load_seq") > after
         out = {}
         rejected = {}
         if sage_o is not None and sap_o is not None:
+            sage_new, sap_new = sage_o.filter(fresh), sap_o.filter(fresh)
             rejected["silver_sales_order"] = (
-                _dead_letter(wh, sage_o.filter(F.col("OrderID").isNull()), "sage", "sales_orders",
+                _dead_letter(wh, sage_new.filter(F.col("OrderID").isNull()), "sage", "sales_orders",
                              "OrderID is null", now)
-                + _dead_letter(wh, sap_o.filter(F.col("VBELN").isNull()), "sap", "sales_orders",
+                + _dead_letter(wh, sap_new.filter(F.col("VBELN").isNull()), "sap", "sales_orders",
                                "VBELN is null", now))
-            orders = silver.silver_orders(sage_o, sap_o, "stage_id")
-            out["silver_sales_order"] = _insert_new(wh, "silver_sales_order", orders, "order_number")
+            orders = new_rows(silver.silver_orders(sage_new, sap_new, "stage_id"),
+                              wh.read("silver", "silver_sales_order"), ["order_number"])
+            out["silver_sales_order"] = _write_counted(
+                orders, lambda d: wh.append("silver", "silver_sales_order", d))
         all_orders = wh.read("silver", "silver_sales_order")
         if sage_i is not None and sap_i is not None and all_orders is not None:
             rejected["silver_invoice"] = _dead_letter(
-                wh, sage_i.filter(F.col("InvoiceID").isNull()), "sage", "invoices",
-                "InvoiceID is null", now)
-            inv = silver.silver_invoices(sage_i, sap_i, all_orders, "stage_id")
-            out["silver_invoice"] = _insert_new(wh, "silver_invoice", inv, "invoice_number")
+                wh, sage_i.filter(fresh & F.col("InvoiceID").isNull()), "sage", "invoices",
+                "InvoiceID is null", now) + _dead_letter(
+                wh, sap_i.filter(fresh & F.col("INVNUM").isNull()), "sap", "invoices",
+                "INVNUM is null", now)
+            # invoices staged by the new loads, and those whose order they brought
+            brought = sage_new.select(F.col("OrderID").alias("_order")).union(sap_new.select("VBELN"))
+            touched = _union([
+                sage_i.filter(fresh).select(F.col("InvoiceID").alias("_invoice")),
+                sap_i.filter(fresh).select(F.col("INVNUM").alias("_invoice")),
+                sage_i.join(brought, F.col("OrderID") == F.col("_order"), "left_semi")
+                      .select(F.col("InvoiceID").alias("_invoice")),
+                sap_i.join(brought, F.col("VBELN") == F.col("_order"), "left_semi")
+                     .select(F.col("INVNUM").alias("_invoice"))])
+            inv = silver.silver_invoices(
+                sage_i.join(touched, F.col("InvoiceID") == F.col("_invoice"), "left_semi"),
+                sap_i.join(touched, F.col("INVNUM") == F.col("_invoice"), "left_semi"),
+                all_orders, "stage_id")
+            out["silver_invoice"] = _merge_rows(wh, "silver", "silver_invoice", inv, complete=False)
         out["silver_customer"] = _replace_if_changed(
-            wh, "silver", "silver_customer", silver.silver_customers(feeds("partner_feed")))
+            wh, "silver", "silver_customer", silver.silver_customers(_landed(wh, feeds, "partner_feed")))
         out["silver_product"] = _replace_if_changed(
-            wh, "silver", "silver_product", silver.silver_products(feeds("product_feed")))
-        seqs = [wh.read("bronze", s.bronze_table) for s in registry.BRONZE_FEEDS]
-        seqs = [s.select("load_seq") for s in seqs if s is not None]
-        if seqs:
+            wh, "silver", "silver_product", silver.silver_products(_landed(wh, feeds, "product_feed")))
+        if upto > after:
             wh.publish("etl", "silver_progress",
-                       _union(seqs).agg(F.max("load_seq").alias("last_load_seq")))
+                       wh.spark.range(1).select(F.lit(upto).cast("long").alias("last_load_seq")))
         run.rows = sum(out.values())
     names = ["silver_sales_order", "silver_invoice", "silver_customer", "silver_product"]
     return wh.spark.createDataFrame(
@@ -210,125 +282,112 @@ def run_silver_transform(wh: Warehouse, feeds: Feeds, now: datetime) -> DataFram
 
 # ---------------------------------------------------------------- gold
 
-def keep_keys(new: DataFrame, old: DataFrame | None, surrogate: str,
-              grain=("NaturalKey", "VersionNumber")) -> DataFrame:
-    """Give rows of the next dimension snapshot the key they already had;
-    rows without one get keys above the current maximum (keys are never reused)."""
-    if old is None:
-        return new
-    old_keys = old.select(*grain, F.col(surrogate).alias("_old"))
-    j = new.drop(surrogate).join(old_keys, list(grain), "left")
-    kept = j.filter(F.col("_old").isNotNull()).withColumn(surrogate, F.col("_old")).drop("_old")
-    fresh = assign_keys(j.filter(F.col("_old").isNull()).drop("_old"), list(grain), surrogate,
-                        next_key(old, surrogate))
-    return kept.unionByName(fresh).select(*new.columns)
-
-
-def _key_mark(wh: Warehouse, table: str):
-    """Largest surrogate key handed out for ``table`` (0 when none), from the
-    small key-mark control table, so appends never scan a fact for its maximum."""
-    marks = wh.current("etl", "key_marks")
-    if marks is None:
-        return F.lit(0).cast("long")
-    return F.coalesce(marks.filter(F.col("table_name") == table).agg(F.max("max_key")).scalar(),
-                      F.lit(0)).cast("long")
-
-
-def _append_fact(wh: Warehouse, table: str, rows: DataFrame, grain: list[str], key: str) -> int:
-    """Append fact rows whose grain is new, partitioned by month of DateKey.
-
-    The guard joins on the month as well as the grain, so Spark can restrict
-    the existing fact to the months present in the new rows."""
-    existing = wh.read("gold", table)
-    rows = rows.withColumn("DateMonth", F.coalesce((F.col("DateKey") / 100).cast("int"), F.lit(0)))
-    if existing is not None:
-        rows = rows.join(existing.select("DateMonth", *grain), ["DateMonth", *grain], "left_anti")
-    rows = assign_keys(rows.drop(key), grain, key, _key_mark(wh, table) + 1)
-    obs = Observation()
-    n_rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(key).alias("top"))
-    wh.append("gold", table, n_rows, ["DateMonth"])
-    n, top = int(obs.get["rows"]), obs.get["top"]
-    if top is not None:
-        marks = wh.current("etl", "key_marks")
-        new = wh.spark.range(1).select(F.lit(table).alias("table_name"), F.lit(int(top)).cast("long").alias("max_key"))
-        wh.publish("etl", "key_marks", new if marks is None else
-                   marks.filter(F.col("table_name") != table).unionByName(new))
-    return n
+def _merge_dimension(wh: Warehouse, table: str, surrogate: str, built: DataFrame, tracked,
+                     now: datetime) -> None:
+    """Load a Type 2 dimension. ``built`` is the dimension made from the whole
+    silver history: the first load stores it; later loads merge only its current
+    rows, so stored versions keep their keys and only close or gain successors."""
+    stored = wh.current("gold", table)
+    if stored is not None:
+        carry = [c for c in built.columns if c not in {
+            surrogate, "NaturalKey", "VersionNumber", "IsCurrent", "ValidFrom", "ValidTo"}]
+        # a version never closes before it opened
+        as_of = F.greatest(ts_ntz(now), F.col("ValidFrom"))
+        built = scd2_merge(stored, built.filter(F.col("IsCurrent") & (F.col(surrogate) > 0)),
+                           "NaturalKey", tracked, as_of, surrogate, carry)
+    _replace_if_changed(wh, "gold", table, built)
+
+
+def _merge_fact(wh: Warehouse, table: str, rows: DataFrame, surrogate: str) -> int:
+    month = F.coalesce((F.col("DateKey") / 100).cast("int"), F.lit(0))
+    return _merge_rows(wh, "gold", table, rows.withColumn("DateMonth", month), surrogate,
+                       partition_by=["DateMonth"])
+
+
+def load_order_lines(wh: Warehouse, feeds: Feeds) -> None:
+    """Silver order lines of the stored orders, over every line delivered so far."""
+    orders = wh.read("silver", "silver_sales_order")
+    if orders is not None:
+        _replace_if_changed(wh, "silver", "silver_order_line",
+                            silver.silver_order_lines(_landed(wh, feeds, "order_lines"), orders))
 
 
 GOLD_TABLES = ["DimDate", "DimCurrency", "DimProduct", "DimCustomer", "DimVendor", "DimLocation",
                "FactSalesOrder", "FactInventory", "FactProcurement", "FactShipment"]
 
 
-def run_gold_load(wh: Warehouse, feeds: Feeds, now: datetime) -> DataFrame:
+def run_gold_load(wh: Warehouse, feeds: Feeds, now: datetime, load_id: str | None = None) -> DataFrame:
     """Calendar, currency and the Type 2 dimensions, then the four facts.
 
-    Returns (table_name, row_count) after the run.
+    After the run each fact holds exactly the rows that its silver tables give,
+    with current dimension keys. Returns (table_name, row_count) after the run.
     """
     spark = wh.spark
-    with _Logged(wh, "gold_load", now, None) as run:
+    with _Logged(wh, "gold_load", now, load_id) as run:
         orders = wh.read("silver", "silver_sales_order")
-        customers_s = wh.current("silver", "silver_customer")
-        products_s = wh.current("silver", "silver_product")
-        # silver tables without a bronze stage are conformed straight from their feeds
-        for table, df in [("silver_vendor", silver.silver_vendors(feeds("partner_feed"))),
-                          ("silver_location", silver.silver_locations(feeds("sites"))),
-                          ("silver_shipment", silver.silver_shipments(feeds("shipments"))),
-                          ("silver_inventory", silver.silver_inventory(feeds("stock_readings"))),
-                          ("silver_purchase_order", silver.silver_purchase_orders(feeds("po_lines")))]:
+        # silver tables without a bronze stage are conformed from their landed rows
+        shipments = _landed(wh, feeds, "shipments")
+        _record_rejects(wh, to_dead_letters(shipments.filter(F.col("order_id").isNull()),
+                                            F.col("source_system"), "shipments",
+                                            "order_id is null", now))
+        for table, df in [
+                ("silver_vendor", silver.silver_vendors(_landed(wh, feeds, "partner_feed"))),
+                ("silver_location", silver.silver_locations(_landed(wh, feeds, "sites"))),
+                ("silver_shipment", silver.silver_shipments(shipments)),
+                ("silver_inventory", silver.silver_inventory(_landed(wh, feeds, "stock_readings"))),
+                ("silver_purchase_order", silver.silver_purchase_orders(_landed(wh, feeds, "po_lines")))]:
             _replace_if_changed(wh, "silver", table, df)
-        if orders is not None:
-            lines = silver.silver_order_lines(feeds("order_lines"), orders)
-            _replace_if_changed(wh, "silver", "silver_order_line", lines)
-        start, end = gold.business_years([(feeds(t), c) for t, c in BUSINESS_DATES.items()])
-        wh.publish("gold", "DimDate", gold.dim_date(spark, start, end))
+        load_order_lines(wh, feeds)
+
+        dated = [(feeds(t), c) for t, c in BUSINESS_DATES.items()]
+        calendar = wh.current("gold", "DimDate")
+        if calendar is not None:
+            dated.append((calendar, ["FullDate"]))  # a calendar only grows
+        _replace_if_changed(wh, "gold", "DimDate", gold.dim_date(spark, *gold.business_years(dated)))
         calendar = wh.current("gold", "DimDate")
-        wh.publish("gold", "DimCurrency", gold.dim_currency(
-            gold.currency_rates(feeds("sap_orders")), wh.current("gold", "DimCurrency")))
-        dims = {
-            "DimProduct": ("ProductKey", gold.dim_product(products_s)),
-            "DimCustomer": ("CustomerKey", gold.dim_customer(customers_s)),
-            "DimVendor": ("VendorKey", gold.dim_vendor(wh.current("silver", "silver_vendor"))),
-            "DimLocation": ("LocationKey", gold.dim_location(wh.current("silver", "silver_location"))),
-        }
-        for name, (key, new) in dims.items():
-            _replace_if_changed(wh, "gold", name, keep_keys(new, wh.current("gold", name), key))
+        rates, currencies = gold.currency_rates(feeds("sap_orders")), wh.current("gold", "DimCurrency")
+        if currencies is not None:
+            newer = currencies.select(F.col("CurrencyCode").alias("_code"), F.col("RateDate").alias("_at"))
+            rates = rates.join(newer, (F.col("CurrencyCode") == F.col("_code"))
+                               & (F.col("_at") > F.col("RateDate")), "left_anti")
+        _replace_if_changed(wh, "gold", "DimCurrency", gold.dim_currency(rates, currencies))
+        silver_rows = {t: wh.current("silver", t) for t in SNAPSHOTS}
+        for table, key, built, tracked in [
+                ("DimProduct", "ProductKey", gold.dim_product(silver_rows["silver_product"]),
+                 gold.PRODUCT_TRACKED),
+                ("DimCustomer", "CustomerKey", gold.dim_customer(silver_rows["silver_customer"]),
+                 gold.CUSTOMER_TRACKED),
+                ("DimVendor", "VendorKey", gold.dim_vendor(silver_rows["silver_vendor"]),
+                 gold.VENDOR_TRACKED),
+                ("DimLocation", "LocationKey", gold.dim_location(silver_rows["silver_location"]), [])]:
+            _merge_dimension(wh, table, key, built, tracked, now)
+
         cur = {n: wh.current("gold", n) for n in GOLD_TABLES[:6]}
-        lines = wh.current("silver", "silver_order_line")
+        lines = silver_rows["silver_order_line"]
         written = 0
         if orders is not None:
-            rejects = gold.sales_fact_rejects(orders, lines, calendar)
-            _write_counted(to_dead_letters(rejects, "gold", "FactSalesOrder",
-                                           "OrderDate is null or outside the calendar", now),
-                           lambda d: wh.append("etl", "dead_letter", d))
-            sales = gold.fact_sales_order(orders, lines, cur["DimCustomer"], cur["DimProduct"],
-                                          cur["DimLocation"], cur["DimCurrency"], calendar)
-            written += _append_fact(wh, "FactSalesOrder", sales, ["OrderNumber", "OrderLineNumber"],
-                                    "SalesOrderKey")
-            ship = gold.fact_shipment(wh.current("silver", "silver_shipment"), orders, lines,
-                                      cur["DimCustomer"], cur["DimProduct"], cur["DimLocation"])
-            written += _append_fact(wh, "FactShipment", ship, ["ShipmentNumber", "ShipmentLineNumber"],
-                                    "ShipmentKey")
-        inv = gold.fact_inventory(wh.current("silver", "silver_inventory"), cur["DimProduct"],
-                                  cur["DimLocation"])
-        written += _append_fact(wh, "FactInventory", inv, ["ProductSKU", "WarehouseID", "DateKey"],
-                                "InventoryKey")
-        proc = gold.fact_procurement(wh.current("silver", "silver_purchase_order"), cur["DimVendor"],
-                                     cur["DimProduct"], cur["DimCurrency"])
-        written += _append_fact(wh, "FactProcurement", proc, ["PONumber", "POLineNumber"],
-                                "ProcurementKey")
+            _record_rejects(wh, to_dead_letters(
+                gold.sales_fact_rejects(orders, lines, calendar), "gold", "FactSalesOrder",
+                "OrderDate is null or outside the calendar", now))
+            written += _merge_fact(wh, "FactSalesOrder", gold.fact_sales_order(
+                orders, lines, cur["DimCustomer"], cur["DimProduct"], cur["DimLocation"],
+                cur["DimCurrency"], calendar), "SalesOrderKey")
+            written += _merge_fact(wh, "FactShipment", gold.fact_shipment(
+                silver_rows["silver_shipment"], orders, lines, cur["DimCustomer"],
+                cur["DimProduct"], cur["DimLocation"]), "ShipmentKey")
+        written += _merge_fact(wh, "FactInventory", gold.fact_inventory(
+            silver_rows["silver_inventory"], cur["DimProduct"], cur["DimLocation"]), "InventoryKey")
+        written += _merge_fact(wh, "FactProcurement", gold.fact_procurement(
+            silver_rows["silver_purchase_order"], cur["DimVendor"], cur["DimProduct"],
+            cur["DimCurrency"]), "ProcurementKey")
         run.rows = written
     return gold_counts(wh)
 
 
-def gold_table(wh: Warehouse, name: str) -> DataFrame | None:
-    return wh.current("gold", name) if name.startswith("Dim") else wh.read("gold", name)
-
-
 def gold_counts(wh: Warehouse) -> DataFrame:
     counts = []
     for name in GOLD_TABLES:
-        t = gold_table(wh, name)
+        t = stored_table(wh, "gold", name)
         counts.append((name, 0 if t is None else t.count()))
     return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -339,8 +398,8 @@ def run_full(wh: Warehouse, feeds: Feeds, load_id: str, load_seq: int, now: date
     """Raw feeds to gold under one load id; returns (step, table_name, rows)."""
     with _Logged(wh, "full_run", now, load_id) as run:
         b = run_bronze_load(wh, feeds, load_id, load_seq, now)
-        s = run_silver_transform(wh, feeds, now)
-        g = run_gold_load(wh, feeds, now)
+        s = run_silver_transform(wh, feeds, now, load_id)
+        g = run_gold_load(wh, feeds, now, load_id)
         run.rows = int(b.agg(F.sum("rows_staged")).first()[0] or 0)
     return _union([
         b.select(F.lit("bronze").alias("step"),
@@ -351,37 +410,40 @@ def run_full(wh: Warehouse, feeds: Feeds, load_id: str, load_seq: int, now: date
     ])
 
 
-RESTART_TABLES = [("bronze", s.bronze_table) for s in registry.BRONZE_FEEDS] + [
-    ("silver", "silver_sales_order"), ("silver", "silver_invoice"),
-    ("silver", "silver_customer"), ("silver", "silver_product")]
+RESTART_TABLES = ["silver_sales_order", "silver_invoice", "silver_customer", "silver_product",
+                  "silver_order_line"]
 
 
-def _table(wh: Warehouse, layer: str, table: str) -> DataFrame:
-    return wh.current(layer, table) if table in ("silver_customer", "silver_product") else wh.read(layer, table)
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 def restart_check(spark: SparkSession, feeds: Feeds, clean_root: str, crash_root: str,
                   load_id: str, load_seq: int, now: datetime) -> DataFrame:
     """Run once cleanly; run again with a stop between staging and cursors and
-    restart with the same load id; compare every bronze and silver table."""
+    restart with the same load id; compare every bronze and silver table. A
+    bronze table matches when its rows and its cursor do."""
     clean, crash = Warehouse(spark, clean_root), Warehouse(spark, crash_root)
-    run_bronze_load(clean, feeds, load_id, load_seq, now)
-    run_silver_transform(clean, feeds, now)
     try:
         run_bronze_load(crash, feeds, load_id, load_seq, now, stop_before_cursors=True)
     except RunStopped:
         pass
-    run_bronze_load(crash, feeds, load_id, load_seq, now)
-    run_silver_transform(crash, feeds, now)
+    for wh in (clean, crash):
+        run_bronze_load(wh, feeds, load_id, load_seq, now)
+        run_silver_transform(wh, feeds, now, load_id)
+        load_order_lines(wh, feeds)
+
+    def cursor(wh: Warehouse, spec):
+        marks = wh.current("etl", "watermarks").filter(
+            (F.col("source_system") == spec.source_system) & (F.col("source_table") == spec.source_table))
+        return [tuple(r) for r in marks.select("watermark_column", "last_watermark_value").collect()]
+
     rows = []
-    for layer, table in RESTART_TABLES:
-        a, b = _table(clean, layer, table), _table(crash, layer, table)
-        cols = [c for c in a.columns if c != "created_at"]
-        same = a.select(*cols).exceptAll(b.select(*cols)).isEmpty() and \
-            b.select(*cols).exceptAll(a.select(*cols)).isEmpty()
-        rows.append((table, b.count(), bool(same)))
-    ma, mb = clean.current("etl", "watermarks"), crash.current("etl", "watermarks")
-    k = ["source_system", "source_table", "watermark_column", "last_watermark_value"]
-    same = ma.select(*k).exceptAll(mb.select(*k)).isEmpty() and mb.select(*k).exceptAll(ma.select(*k)).isEmpty()
-    rows.append(("etl_watermarks", mb.count(), bool(same)))
+    for spec in registry.BRONZE_FEEDS:
+        a, b = [stored_table(w, "bronze", spec.bronze_table).drop("created_at") for w in (clean, crash)]
+        rows.append((spec.bronze_table, b.count(),
+                     _same_rows(a, b) and cursor(clean, spec) == cursor(crash, spec)))
+    for table in RESTART_TABLES:
+        a, b = [stored_table(w, "silver", table) for w in (clean, crash)]
+        rows.append((table, b.count(), _same_rows(a, b)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, matches_clean_run boolean")

@@ -43,7 +43,8 @@ class Warehouse:
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         p = self.path(layer, table)
-        if not self._exists(p) or not self._children(p):
+        # a write that was cut off before its first commit leaves only hidden names
+        if not any(not c.startswith(("_", ".")) for c in self._children(p)):
             return None
         reader = self.spark.read
         if schema is not None:

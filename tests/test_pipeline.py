@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerhouse.plans import pipeline
+from ledgerhouse.plans import gold, pipeline, silver
 from ledgerhouse.sources.feeds import Feeds
 from ledgerhouse.sources.registry import BRONZE_FEEDS
 from ledgerhouse.sources.schemas import FEED_SCHEMAS
@@ -65,7 +65,7 @@ def test_two_loads_and_reruns(spark, sf0001):
     s3 = {r.table_name: r.rows_written for r in pipeline.run_silver_transform(wh, f2, now).collect()}
     assert s3 == {t: 0 for t in s3}
     assert _counts(pipeline.run_gold_load(wh, f2, now)) == g2
-    fact = wh.read("gold", "FactSalesOrder")
+    fact = pipeline.stored_table(wh, "gold", "FactSalesOrder")
     assert fact.select("OrderNumber", "OrderLineNumber").distinct().count() == fact.count()
     assert fact.select("SalesOrderKey").distinct().count() == fact.count()
     assert s2["silver_sales_order"].rows_written >= 0
@@ -73,3 +73,127 @@ def test_two_loads_and_reruns(spark, sf0001):
     log = wh.read("etl", "pipeline_log")
     assert log.filter("status = 'Failed'").count() == 0
     assert log.filter("status = 'Success'").count() == log.filter("status = 'Running'").count()
+
+
+class StopAfter(Warehouse):
+    """A warehouse whose run dies right after the first write to one table."""
+
+    def __init__(self, spark, root, table):
+        super().__init__(spark, root)
+        self.table = table
+
+    def append(self, layer, table, df, partition_by=None):
+        super().append(layer, table, df, partition_by)
+        if table == self.table:
+            raise pipeline.RunStopped(table)
+
+
+def _deliver(spark, src, root, parts=3):
+    """Disjoint deliveries. Feeds with a cursor arrive in cursor order; the
+    others are dealt by a hash of the row, so first order lines, early master
+    versions and parts of the catalogue arrive late. The last delivery moves
+    every site to another region (made up for the test)."""
+    cursors = {s.name: s.cursor for s in BRONZE_FEEDS}
+    for name, schema in FEED_SCHEMAS.items():
+        df = spark.read.schema(schema).parquet(os.path.join(src, f"{name}.parquet"))
+        if name in cursors:
+            c = F.col(cursors[name]).cast("timestamp").cast("double")
+            cuts = df.select(F.percentile_approx(c, [1 / parts, 2 / parts])).first()[0]
+            part = F.when(c <= cuts[0], 0).when(c <= cuts[1], 1).otherwise(2)
+        elif name == "sites":
+            part = F.lit(0)
+        else:
+            part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+        for i in range(parts):
+            rows = df.filter(part == i)
+            if name == "sites" and i == parts - 1:
+                rows = df.withColumn("region", F.lit("Elsewhere")).withColumn(
+                    "modified_at", F.expr("TIMESTAMP_NTZ '2026-01-01 00:00:00'"))
+            rows.write.parquet(f"{root}/{i}/{name}.parquet")
+
+
+def _rows(df, drop=()):
+    return sorted(map(repr, df.drop(*drop).select(*sorted(set(df.columns) - set(drop))).collect()))
+
+
+def test_partial_deliveries_equal_one_build_over_all_rows(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="pipeline-test-")
+    _deliver(spark, sf0001, run)
+    wh = Warehouse(spark, f"{run}/wh")
+    now = spark.range(1).select(F.expr("TIMESTAMP_NTZ '2026-01-01 00:00:00'")).first()[0]
+    dims = {"DimProduct": "ProductKey", "DimCustomer": "CustomerKey", "DimVendor": "VendorKey",
+            "DimLocation": "LocationKey"}
+    meaning = {d: {} for d in dims}
+    sites = None
+    for i in range(3):
+        feeds = Feeds(spark, f"{run}/{i}")
+        pipeline.run_bronze_load(wh, feeds, f"L{i}", i + 1, now)
+        for step, table in [(pipeline.run_silver_transform, "silver_invoice"),
+                            (pipeline.run_gold_load, "FactSalesOrder")]:
+            if i == 1:  # die after the data is written, then start again
+                try:
+                    step(StopAfter(spark, wh.root, table), feeds, now)
+                except pipeline.RunStopped:
+                    pass
+            step(wh, feeds, now)
+        for d, key in dims.items():
+            now_means = {r[key]: (r.NaturalKey, r.VersionNumber, r.ValidFrom)
+                         for r in wh.current("gold", d).collect()}
+            assert len(now_means) == wh.current("gold", d).count()
+            assert meaning[d].items() <= now_means.items()  # no key is lost or changes its meaning
+            meaning[d] = now_means
+        sites = sites or _rows(wh.current("gold", "DimLocation"))
+    assert _rows(wh.current("gold", "DimLocation")) == sites
+
+    every = Feeds(spark, sf0001)
+    orders = pipeline.stored_table(wh, "silver", "silver_sales_order")
+    lines = silver.silver_order_lines(every("order_lines"), orders)
+    assert {r[0] for r in orders.select("order_number").collect()} == {
+        r[0] for r in silver.silver_orders(every("sage_orders").filter("LastModified IS NOT NULL"),
+                                           every("sap_orders").filter("MODIFIED_TS IS NOT NULL"))
+        .select("order_number").collect()}
+    expected = {
+        "silver_invoice": silver.silver_invoices(
+            every("sage_invoices").filter("LastModified IS NOT NULL"),
+            every("sap_invoices").filter("MODIFIED_TS IS NOT NULL"), orders),
+        "silver_order_line": lines,
+        "silver_shipment": silver.silver_shipments(every("shipments")),
+        "silver_inventory": silver.silver_inventory(every("stock_readings")),
+        "silver_purchase_order": silver.silver_purchase_orders(every("po_lines")),
+        "silver_customer": silver.silver_customers(every("partner_feed")),
+        "silver_product": silver.silver_products(every("product_feed")),
+    }
+    for table, want in expected.items():
+        assert _rows(pipeline.stored_table(wh, "silver", table)) == _rows(want), table
+
+    g = {d: wh.current("gold", d) for d in [*dims, "DimCurrency", "DimDate"]}
+    facts = {
+        "FactSalesOrder": gold.fact_sales_order(orders, lines, g["DimCustomer"], g["DimProduct"],
+                                                g["DimLocation"], g["DimCurrency"], g["DimDate"]),
+        "FactShipment": gold.fact_shipment(expected["silver_shipment"], orders, lines, g["DimCustomer"],
+                                           g["DimProduct"], g["DimLocation"]),
+        "FactInventory": gold.fact_inventory(expected["silver_inventory"], g["DimProduct"],
+                                             g["DimLocation"]),
+        "FactProcurement": gold.fact_procurement(expected["silver_purchase_order"], g["DimVendor"],
+                                                 g["DimProduct"], g["DimCurrency"]),
+    }
+    for table, want in facts.items():
+        key = want.columns[0]
+        have = pipeline.stored_table(wh, "gold", table)
+        assert _rows(have, [key, "DateMonth"]) == _rows(want, [key]), table
+        assert have.select(key).distinct().count() == have.count()
+
+    letters = wh.read("etl", "dead_letter").count()
+    written = wh.read("gold", "FactSalesOrder").count()
+    pipeline.run_gold_load(wh, Feeds(spark, f"{run}/2"), now)
+    assert wh.read("etl", "dead_letter").count() == letters
+    assert wh.read("gold", "FactSalesOrder").count() == written
+
+
+def test_restart_equals_a_clean_run(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="pipeline-test-")
+    now = spark.range(1).select(F.expr("TIMESTAMP_NTZ '2026-01-01 00:00:00'")).first()[0]
+    rows = pipeline.restart_check(spark, Feeds(spark, sf0001), f"{run}/a", f"{run}/b", "L1", 1, now).collect()
+    assert {r.table_name for r in rows} == {s.bronze_table for s in BRONZE_FEEDS} | {
+        "silver_sales_order", "silver_invoice", "silver_customer", "silver_product", "silver_order_line"}
+    assert all(r.matches_clean_run and r.row_count > 0 for r in rows)
