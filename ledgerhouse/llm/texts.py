@@ -85,7 +85,8 @@ def labelled_sample(texts: DataFrame, key: str, text: str, labels: DataFrame, la
     so a rerun picks the same ones, and the share taken shrinks as the tables
     grow: what reaches the driver stays within ``per_class`` texts a class
     (give or take chance) of at most ``max_chars`` characters each. Longer
-    texts are passed over whole, never cut. Nulls in any column take no part;
+    texts are passed over whole, never cut. The chosen keys have the same bound
+    and are broadcast, so no text is shuffled. Nulls in any column take no part;
     a key that is labelled twice counts once, with its larger label.
     """
     known = (labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).dropna()
@@ -97,6 +98,6 @@ def labelled_sample(texts: DataFrame, key: str, text: str, labels: DataFrame, la
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_class / n))])
     chosen = known.filter(draw < share[F.col("_label")])
     rows = (texts.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-            .filter(F.length("_text") <= max_chars).join(chosen, "_key")
+            .filter(F.length("_text") <= max_chars).join(F.broadcast(chosen), "_key")
             .select("_key", "_text", "_label").collect())
     return [(r["_text"], r["_label"]) for r in sorted(rows, key=lambda r: (r["_key"], r["_text"]))]
