@@ -218,9 +218,14 @@ BRONZE_OUT = ["stage_id", "source_system", "load_id", "last_modified", "is_delet
 
 
 def _bronze(spark: SparkSession, root: str, spec) -> DataFrame:
-    s = _star(spark, root)
-    staged = stage(s.feeds(spec.name), spec, DEFAULT_LOAD_ID, DEFAULT_LOAD_SEQ,
-                   feed_clock(s.feeds, [spec.name]))
+    """Load one feed into a new warehouse: append its bronze table, advance the
+    cursor, log the run. Returns the rows of the table."""
+    feeds = _star(spark, root).feeds
+    wh, now = Warehouse(spark, new_run_dir(spark, spec.bronze_table)), run_clock(feeds, [spec.name])
+    pipeline.run_bronze_load(wh, feeds, DEFAULT_LOAD_ID, DEFAULT_LOAD_SEQ, now, specs=[spec])
+    staged = wh.read("bronze", spec.bronze_table)
+    if staged is None:  # the feed has no rows
+        staged = stage(feeds(spec.name), spec, DEFAULT_LOAD_ID, DEFAULT_LOAD_SEQ, now)
     return staged.select(*BRONZE_OUT, *spec.staged_columns)
 
 
@@ -606,9 +611,17 @@ def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
 # checkpoint folder and return its summary tables.
 
 
-# Fields and labels of the sales-orders screen.
+# Fields and labels of each screen.
 SALES_SCREEN = [("OrderNumber", "Order #"), ("CustomerName", "Customer"),
                 ("OrderDate", "Order Date"), ("TotalAmount", "Total")]
+INVOICE_SCREEN = [("InvoiceNumber", "Invoice #"), ("CustomerName", "Customer"),
+                  ("InvoiceDate", "Date"), ("Amount", "Amount")]
+SHIPMENT_SCREEN = [("ShipmentNumber", "Shipment #"), ("CustomerName", "Customer"),
+                   ("ShipDate", "Ship Date"), ("Carrier", "Carrier")]
+PURCHASE_SCREEN = [("PONumber", "PO #"), ("VendorName", "Vendor"), ("PODate", "Date"),
+                   ("TotalAmount", "Total"), ("Status", "Status")]
+STOCK_SCREEN = [("ProductName", "Product"), ("WarehouseName", "Warehouse"),
+                ("QuantityOnHand", "On Hand"), ("QuantityAvailable", "Available")]
 
 
 def run_clock(feeds, names=None):
@@ -657,6 +670,26 @@ def screen_export_run(spark: SparkSession, root: str) -> DataFrame:
     return export_screen(view, SALES_SCREEN, new_run_dir(spark, "sales-orders-screen"), "csv")
 
 
+def invoice_screen_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the invoices screen as CSV and return its rows."""
+    return export_screen(invoices_list(spark, root), INVOICE_SCREEN, new_run_dir(spark, "invoices-screen"))
+
+
+def shipment_screen_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the shipments screen as CSV and return its rows."""
+    return export_screen(shipment_tracking(spark, root), SHIPMENT_SCREEN, new_run_dir(spark, "shipments-screen"))
+
+
+def purchase_screen_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the purchase-orders screen as CSV and return its rows."""
+    return export_screen(procurement_summary(spark, root), PURCHASE_SCREEN, new_run_dir(spark, "purchases-screen"))
+
+
+def stock_screen_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the inventory-levels screen as CSV and return its rows."""
+    return export_screen(inventory_summary(spark, root), STOCK_SCREEN, new_run_dir(spark, "stock-screen"))
+
+
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Conformed order lines whose order is not a silver order of the same source."""
     from ledgerhouse.plans.silver import orphan_order_lines as _orphans

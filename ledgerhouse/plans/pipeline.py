@@ -105,15 +105,16 @@ class _Logged:
 # ---------------------------------------------------------------- bronze
 
 def run_bronze_load(wh: Warehouse, feeds: Feeds, load_id: str, load_seq: int, now: datetime,
-                    stop_before_cursors: bool = False) -> DataFrame:
-    """Stage all five feeds under one load id, then advance each cursor.
+                    stop_before_cursors: bool = False, specs=registry.BRONZE_FEEDS) -> DataFrame:
+    """Stage the feeds (all five by default) under one load id, then advance each cursor.
 
     Returns (source_system, source_table, rows_staged, new_watermark).
     """
     with _Logged(wh, "bronze_load", now, load_id) as run:
         marks = wh.current("etl", "watermarks")
         counts: dict[str, int] = {}
-        for spec in registry.BRONZE_FEEDS:
+        loads: dict[str, DataFrame] = {}
+        for spec in specs:
             stored = None
             if marks is not None:
                 stored = marks.filter((F.col("source_system") == spec.source_system)
@@ -121,21 +122,24 @@ def run_bronze_load(wh: Warehouse, feeds: Feeds, load_id: str, load_seq: int, no
                     F.max("last_watermark_value")).scalar()
             existing = wh.read("bronze", spec.bronze_table)
             batch = stage(feeds(spec.name), spec, load_id, load_seq, now, stored, existing)
+            loads[spec.bronze_table] = batch
             counts[spec.bronze_table] = _write_counted(
                 batch, lambda d, s=spec: wh.append("bronze", s.bronze_table, d, ["load_seq"]))
         if stop_before_cursors:
             raise RunStopped("stopped after staging, before cursors moved")
         batches = []
-        for spec in registry.BRONZE_FEEDS:
+        for spec in specs:
             staged = wh.read("bronze", spec.bronze_table)
-            this_load = staged.filter((F.col("load_seq") == load_seq) & (F.col("load_id") == load_id))
+            # a feed that never had a row has no bronze table yet
+            this_load = loads[spec.bronze_table] if staged is None else staged.filter(
+                (F.col("load_seq") == load_seq) & (F.col("load_id") == load_id))
             batches.append(cdc.batch_watermarks(this_load, spec.source_system, spec.source_table,
                                                 spec.cursor))
         wh.publish("etl", "watermarks", cdc.advance_watermarks(marks, _union(batches), now))
         run.rows = sum(counts.values())
     marks = wh.current("etl", "watermarks")
     summary = wh.spark.createDataFrame(
-        [(s.source_system, s.source_table, counts[s.bronze_table]) for s in registry.BRONZE_FEEDS],
+        [(s.source_system, s.source_table, counts[s.bronze_table]) for s in specs],
         "source_system string, source_table string, rows_staged bigint")
     return summary.join(marks, ["source_system", "source_table"], "left").select(
         "source_system", "source_table", "rows_staged",

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -197,3 +198,22 @@ def test_restart_equals_a_clean_run(spark, sf0001):
     assert {r.table_name for r in rows} == {s.bronze_table for s in BRONZE_FEEDS} | {
         "silver_sales_order", "silver_invoice", "silver_customer", "silver_product", "silver_order_line"}
     assert all(r.matches_clean_run and r.row_count > 0 for r in rows)
+
+
+def test_one_feed_is_appended_logged_and_its_cursor_advanced(spark, sf0001):
+    wh, feeds = Warehouse(spark, tempfile.mkdtemp(prefix="one-feed-")), Feeds(spark, sf0001)
+    spec, now = BRONZE_FEEDS[0], datetime(2025, 6, 30)
+    pipeline.run_bronze_load(wh, feeds, "L1", 1, now, specs=[spec])
+    feed = feeds(spec.name).filter(F.col(spec.cursor).isNotNull())
+    assert wh.read("bronze", spec.bronze_table).count() == feed.count()
+    marks = wh.current("etl", "watermarks").collect()
+    assert [(m.source_system, m.source_table, m.last_watermark_value) for m in marks] == [
+        (spec.source_system, spec.source_table, feed.agg(F.max(spec.cursor)).first()[0])]
+    assert {r.status for r in wh.read("etl", "pipeline_log").collect()} == {"Running", "Success"}
+
+
+def test_feed_without_rows_loads_nothing(spark, sf0001):
+    wh, feeds = Warehouse(spark, tempfile.mkdtemp(prefix="no-rows-")), Feeds(spark, sf0001)
+    spec = BRONZE_FEEDS[0]
+    got = pipeline.run_bronze_load(wh, lambda name: feeds(name).limit(0), "L1", 1, datetime(2025, 6, 30), specs=[spec])
+    assert [r.rows_staged for r in got.collect()] == [0]
