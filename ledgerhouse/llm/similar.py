@@ -34,7 +34,7 @@ from ledgerhouse.session import shared_dir
 
 TREES = 16
 DEPTH = 8  # hashes in a tree's full signature
-BLOCK = 96  # classes in a block
+BLOCK = 256  # classes in a block
 BLOCK_GRAMS = 1_000_000  # n-grams in a block
 ODD = (mix(np.arange(TREES * DEPTH, dtype=np.uint64), 1) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 TURN = (mix(np.arange(TREES * DEPTH, dtype=np.uint64), 2) >> np.uint64(32)).astype(np.uint32)

@@ -31,7 +31,7 @@ def brute_classes(rows, threshold=0.8):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block", [96, 7])
+@pytest.mark.parametrize("block", [256, 96, 7])
 def test_near_duplicates_equal_brute_force(make_docs, monkeypatch, block):
     monkeypatch.setattr(similar, "BLOCK", block)  # small blocks make groups span several tiles
     r, rows = random.Random(4), []
