@@ -73,9 +73,9 @@ def form_of(text: Column) -> Column:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """Documents with their probability in a mix of tempered source, language and topic shares."""
+    """Documents with their probability in a mix of tempered source, language and topic shares, of 60 % of all tokens."""
     return mixing.mix_documents(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": form_of(F.col("text"))},
-                                mixing.word_count(F.col("text")), power=0.9)
+                                mixing.word_count(F.col("text")), power=0.9, keep=0.6)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -168,3 +168,15 @@ def test_mixing_draws_by_probability_and_runs_in_the_jvm(spark, make_docs):
     assert out.filter("mix.tokens = 0 and mix.drawn").count() == 0
     assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
     assert mixing.mix_documents(docs.limit(0), {"source": F.col("source")}, F.lit(1)).count() == 0
+
+
+def test_a_tiny_source_does_not_thin_out_the_others(spark, make_docs):
+    docs = make_docs(["word " * 50] * 2000 + ["three short words"])
+    source = F.when(F.col("doc_id") == 2000, "tiny").when(F.col("doc_id") % 4 == 0, "small").otherwise("big")
+    mixed = mixing.mix_documents(docs, {"source": source}, mixing.word_count(F.col("text")), power=0.5, keep=0.6)
+    shares = {r.source: (r.p, r.n) for r in mixed.groupBy("mix.source").agg(
+        F.avg("mix.probability").alias("p"), F.sum("mix.tokens").alias("n")).collect()}
+    assert shares["tiny"][0] == 1 and shares["big"][0] < shares["small"][0] <= 1
+    assert sum(p * n for p, n in shares.values()) == pytest.approx(0.6 * sum(n for _, n in shares.values()))
+    whole = mixing.mix_documents(docs, {"source": source}, F.lit(5), keep=1.0)
+    assert whole.filter("mix.drawn").count() == 2001
