@@ -5,8 +5,9 @@ classes (insult, threat, target, negation, reporting verb), and small
 transducers read a clause word by word: one for who is addressed, one for
 negation, one for reported speech. Composed, they form one machine that gives
 every insult or threat of a clause a factor: more when someone is addressed,
-less when it is denied or only reported. A text is judged by its matched
-clauses, turned into a probability by a logistic curve fitted to the labels.
+less when it is denied or only reported. A text is judged by how far the weight
+of its matched clauses passes what chance explains at its length, turned into a
+probability by a logistic curve fitted to the labels.
 
 Defined results: null and empty texts score like texts without any match,
 texts of any length are read whole, and equal texts get equal scores.
@@ -24,7 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.texts import labelled_sample, model_column
+from ledgerhouse.llm.texts import model_column
 
 # Word classes in English, German, Spanish and French.
 CLASSES = {
@@ -34,6 +35,9 @@ CLASSES = {
     "threat": "kill hurt destroy punish töten schlagen vernichten matar golpear destruir tuer frapper détruire",
 }
 THREAT_WEIGHT = 3.0
+CLEAN_PER_TOXIC = 3  # in training samples: clean texts show which words are ordinary
+STEM_CHARS = 20_000  # longer texts teach no stems
+LANGUAGE_GROUPS = 256
 
 # Transducers: (state, word class) -> (next state, factor for this word). What is not listed
 # changes nothing. All start in state 0.
@@ -103,6 +107,7 @@ class ClauseGrammar:
         self.kinds = {w: kind for kind, words in CLASSES.items() for w in words.split()}
         self.machine = compose(ADDRESSED, DENIED, REPORTED)
         self.curve = np.array([-4.0, 1.0])
+        self.chance = 0.001  # clause weight per character that does not count
         self._index()
 
     def _index(self) -> None:
@@ -137,38 +142,93 @@ class ClauseGrammar:
         scored = ((c.strip(), self.clause(WORD.findall(c))) for c in CLAUSE.split(low))
         return [(c, w) for c, w in scored if w > 0]
 
-    def feature(self, text: str | None) -> float:
-        return math.sqrt(sum(w for _, w in self.matches(text)))
-
-    def fit(self, texts: list[str], labels: list[int], rounds: int = 30) -> None:
-        """Logistic curve over the root of the summed clause weights, by Newton steps with a small penalty."""
-        x = np.column_stack([np.ones(len(texts)), [self.feature(t) for t in texts]])
-        y, b = np.array(labels, float), np.zeros(2)
+    def measure(self, texts: list[str | None]) -> tuple[list[float], list[int], list[int]]:
+        """Summed clause weight of each text, its number of matched clauses and its length."""
+        found = [self.matches(t) for t in texts]
+        return [sum(w for _, w in m) for m in found], [len(m) for m in found], [len(t or "") for t in texts]
+
+    def surplus(self, weights: list[float], chars: list[int]) -> np.ndarray:
+        """How far the root of the clause weight passes that of chance hits in a text of this length."""
+        return np.maximum(0, np.sqrt(weights) - np.sqrt(self.chance * np.array(chars, float)))
+
+    def fit(self, weights: list[float], chars: list[int], labels: list[int], rounds: int = 30) -> None:
+        """Logistic curve over the surplus, by Newton steps with a small penalty; both labels weigh the same.
+
+        The weight per character that passes as chance lies midway, in
+        proportion, between those of clean and of toxic texts.
+        """
+        w, n, y = (np.array(v, float) for v in (weights, chars, labels))
+        clean, toxic = ((w[y == k].sum() + THREAT_WEIGHT) / (n[y == k].sum() + 1) for k in (0, 1))
+        self.chance = math.sqrt(clean * toxic)
+        x, b = np.column_stack([np.ones(len(y)), self.surplus(w, n)]), np.zeros(2)
+        even = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
         for _ in range(rounds):
             p = 1 / (1 + np.exp(-x @ b))
-            b += np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(2), x.T @ (y - p) - 0.1 * b)
+            b += np.linalg.solve((x.T * (even * p * (1 - p))) @ x + 0.1 * np.eye(2), x.T @ (even * (y - p)) - 0.1 * b)
         self.curve = b
 
     def judge(self, texts: list[str | None]) -> tuple[list[float], list[int]]:
         """Probability that a text is toxic, and how many of its clauses matched."""
-        found = [self.matches(t) for t in texts]
-        roots = np.sqrt([sum(w for _, w in m) for m in found])
-        return (1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * roots)))).tolist(), [len(m) for m in found]
+        weights, clauses, chars = self.measure(texts)
+        return (1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * self.surplus(weights, chars))))).tolist(), clauses
 
 
-def train_toxicity_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                           label: str = "toxic", per_class: int = 1500, seed: int = 0) -> ClauseGrammar:
-    """Learn stems and the curve from about ``per_class`` toxic and as many clean labelled texts.
+def even_shares(sizes: dict[int, int], total: int) -> dict[int, float]:
+    """The share to take of each group for ``total`` rows: small groups whole, the others in equal numbers."""
+    shares, left = {}, float(total)
+    for i, (group, n) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        take = min(n, left / (len(sizes) - i))
+        shares[group], left = take / n, left - take
+    return shares
+
 
-    Without labelled rows of both kinds the grammar knows threats only.
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, language: str,
+                   per_class: int, seed: int) -> DataFrame | None:
+    """About ``per_class`` toxic and ``CLEAN_PER_TOXIC`` times as many clean texts: (_text, _toxic, _group).
+
+    Languages (groups of them, where there are very many) take part in equal
+    numbers as far as they have labels, so rare ones are covered. Only keys and
+    groups are shuffled; the chosen keys are broadcast. None if a label is missing.
+    """
+    group = F.pmod(F.xxhash64(language), F.lit(LANGUAGE_GROUPS)) if language in docs.columns else F.lit(0)
+    known = (labels.select(F.col(key).alias("_key"), (F.col(label) > 0).cast("int").alias("_toxic")).dropna()
+             .groupBy("_key").agg(F.max("_toxic").alias("_toxic"))
+             .join(docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("_key"), group.alias("_group")), "_key"))
+    sizes = {0: {}, 1: {}}
+    for r in known.groupBy("_toxic", "_group").agg(F.count("*").alias("n")).collect():
+        sizes[r["_toxic"]][r["_group"]] = r["n"]
+    if not sizes[0] or not sizes[1]:
+        return None
+    shares = {2 * g + toxic: x for toxic, total in ((0, CLEAN_PER_TOXIC * per_class), (1, per_class))
+              for g, x in even_shares(sizes[toxic], total).items()}
+    draw = F.pmod(F.xxhash64("_key", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
+    chosen = known.filter(draw < share[(2 * F.col("_group") + F.col("_toxic")).cast("int")]).distinct()
+    return (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).dropna()
+            .join(F.broadcast(chosen), "_key").select("_text", "_toxic", "_group"))
+
+
+def train_toxicity_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                           label: str = "toxic", per_class: int = 1500, seed: int = 0,
+                           language: str = "lang") -> ClauseGrammar:
+    """Learn stems and the curve from a sample of labelled texts that covers all languages.
+
+    ``language`` names a column of ``docs``; without it all texts count as one
+    language. The curve is fitted to texts of any length, of which only the
+    measures reach the driver. Without labelled rows of both kinds the grammar
+    knows threats only.
     """
-    sample = labelled_sample(docs, key, text, labels, label, per_class, seed=seed)
+    sample = labelled_texts(docs, labels, key, text, label, language, per_class, seed)
+    if sample is None:
+        return ClauseGrammar({})
     sets = {1: [], 0: []}
-    for t, y in sample:
-        sets[int(y > 0)].append(set(WORD.findall(t.lower())))
-    model = ClauseGrammar(learn_stems(sets[1], sets[0]) if sets[1] and sets[0] else {})
-    if sets[1] and sets[0]:
-        model.fit([t for t, _ in sample], [int(y > 0) for _, y in sample])
+    for r in sorted(sample.filter(F.length("_text") <= STEM_CHARS).collect()):
+        sets[r["_toxic"]].append((r["_group"], set(WORD.findall(r["_text"].lower()))))
+    model = ClauseGrammar(learn_stems(*([words for _, words in sets[k]] for k in (1, 0))))
+    measure = model_column(docs.sparkSession, model, "measure", "weight double, clauses int, chars long")
+    rows = sorted(sample.select(measure("_text").alias("m"), "_toxic").select("m.weight", "m.chars", "_toxic").collect())
+    if len({r["_toxic"] for r in rows}) == 2:
+        model.fit(*zip(*rows))
     return model
 
 

@@ -58,6 +58,19 @@ def test_toxic_stems_are_learned_with_their_endings(spark, make_docs, toxic_rows
     assert len(set(scores)) == 1 and 0 <= scores[0] < 0.5
 
 
+def test_long_clean_texts_stay_clean(make_docs, spark, toxic_rows):
+    """A few chance matches in a very long text do not make it toxic; the usual rate of them does."""
+    docs = make_docs([(i, t) for i, t, _ in toxic_rows])
+    model = toxicity.train_toxicity_grammar(docs, spark.createDataFrame([(i, y) for i, _, y in toxic_rows],
+                                                                        "doc_id long, toxic int"))
+    r = random.Random(11)
+    filler = [words("aa", r, 60) for _ in range(500)]
+    clean = " ".join(t + " groblen." * (i % 100 == 0) for i, t in enumerate(filler))
+    toxic = " ".join(t + " groblen." for t in filler)
+    scores, clauses = model.judge([clean, toxic, filler[0] + " groblen."])
+    assert scores[0] < 0.5 < min(scores[1:]) and clauses == [5, 500, 1]
+
+
 def test_clauses_weigh_targets_negation_and_reports():
     model = toxicity.ClauseGrammar({"grobl": 4.0})
     plain, addressed, denied, reported = (model.clause(c.split()) for c in (
