@@ -65,25 +65,40 @@ def compose(*machines: dict) -> dict:
     return out
 
 
-def learn_stems(bad: list[set[str]], good: list[set[str]], share: float = 0.015,
-                ratio: float = 20.0) -> dict[str, float]:
-    """Stems that mark texts as toxic, with their log odds, from the word sets of both kinds of text.
-
-    Near copies among the texts count once. A prefix counts if it stands in at
-    least four and a ``share`` of the toxic texts, and is ``ratio`` times as
-    frequent in them. From the
-    shortest such prefix the search goes on to longer ones as long as few
-    letters can follow; where many can, a stem ends and endings begin.
+def learn_stems(bad: list[tuple[object, set[str]]], good: list[tuple[object, set[str]]], least: int = 4,
+                ratio: float = 20.0, error: float = 0.05) -> dict[str, float]:
+    """Stems that mark texts as toxic, with their log odds, from (language, words) of both kinds of text.
+
+    Near copies among the texts count once. A prefix counts if it stands in
+    ``least`` toxic texts, is ``ratio`` times as frequent in them as the toxic
+    shares of its languages explain, and if chance would give even one such
+    prefix with a probability of at most ``error``. So a language needs only a
+    few toxic texts, however many the others have, and its ordinary words do
+    not count as marks. From the shortest such prefix the search goes on to
+    longer ones as long as few letters can follow; where many can, a stem ends
+    and endings begin.
     """
-    def prefixes(texts: list[set[str]]) -> Counter:
-        return Counter(p for words in texts for p in {w[:k] for w in words for k in range(3, min(len(w), 16) + 1)})
+    def prefixes(words: set[str]) -> set[str]:
+        return {w[:k] for w in words for k in range(3, min(len(w), 16) + 1)}
 
     # Near copies mostly agree in the two words of smallest checksum.
-    bad, good = ([*{tuple(sorted(w, key=lambda x: crc32(x.encode()))[:2]): w for w in texts}.values()]
+    bad, good = ([*{tuple(sorted(w, key=lambda x: crc32(x.encode()))[:2]): (k, w) for k, w in texts}.values()]
                  for texts in (bad, good))
-    in_bad, in_good, least = prefixes(bad), prefixes(good), max(4, share * len(bad))
-    odds = {p: math.log((n + 0.5) / (in_good[p] + 0.5) * (len(good) + 1) / (len(bad) + 1))
-            for p, n in in_bad.items() if n >= least}
+    in_bad = Counter(p for _, words in bad for p in prefixes(words))
+    in_bad = {p: n for p, n in in_bad.items() if n >= least}
+    toxic, texts = Counter(k for k, _ in bad), Counter(k for k, _ in bad + good)
+    in_all, expected = Counter(), defaultdict(float)
+    for k, words in bad + good:
+        for p in prefixes(words) & in_bad.keys():
+            in_all[p] += 1
+            expected[p] += toxic[k] / texts[k]
+    odds = {}
+    for p, n in in_bad.items():
+        rest, e = in_all[p] - n, expected[p]
+        if n > e + 1e-6:
+            surprise = n * math.log(n / e) + (rest * math.log(rest / (in_all[p] - e)) if rest else 0.0)
+            if surprise >= math.log(len(in_bad) / error):
+                odds[p] = math.log((n + 0.5) / (rest + 0.5) * (in_all[p] - e) / e)
     marks = {p for p, x in odds.items() if x >= math.log(ratio)}
     longer = defaultdict(list)
     for p in marks:
@@ -224,7 +239,7 @@ def train_toxicity_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_i
     sets = {1: [], 0: []}
     for r in sorted(sample.filter(F.length("_text") <= STEM_CHARS).collect()):
         sets[r["_toxic"]].append((r["_group"], set(WORD.findall(r["_text"].lower()))))
-    model = ClauseGrammar(learn_stems(*([words for _, words in sets[k]] for k in (1, 0))))
+    model = ClauseGrammar(learn_stems(sets[1], sets[0]))
     measure = model_column(docs.sparkSession, model, "measure", "weight double, clauses int, chars long")
     rows = sorted(sample.select(measure("_text").alias("m"), "_toxic").select("m.weight", "m.chars", "_toxic").collect())
     if len({r["_toxic"] for r in rows}) == 2:

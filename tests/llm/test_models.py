@@ -71,6 +71,20 @@ def test_long_clean_texts_stay_clean(make_docs, spark, toxic_rows):
     assert scores[0] < 0.5 < min(scores[1:]) and clauses == [5, 500, 1]
 
 
+def test_stems_of_rare_languages_are_learned(spark, make_docs):
+    """Made-up texts: one language has 600 toxic texts, the other 12, with an insult of its own."""
+    r, rows = random.Random(12), []
+    for i in range(1500):
+        rows.append((i, "aa", words("aa", r, 40) + " groblen" * (i < 600), int(i < 600)))
+    for i in range(1500, 1600):
+        rows.append((i, "bb", words("bb", r, 40) + " fnarpig" * (i < 1512), int(i < 1512)))
+    docs = make_docs([(i, t) for i, _, t, _ in rows]).withColumn("lang", F.when(F.col("doc_id") < 1500, "aa").otherwise("bb"))
+    labels = spark.createDataFrame([(i, y) for i, _, _, y in rows], "doc_id long, toxic int")
+    model = toxicity.train_toxicity_grammar(docs, labels, per_class=300)
+    assert {s[:3] for s in model.stems} == {"gro", "fna"}
+    assert min(model.judge(["ung fnarpig ver", "ka groblen lo"])[0]) > 0.5 > model.judge(["ung ver ka lo"])[0][0]
+
+
 def test_clauses_weigh_targets_negation_and_reports():
     model = toxicity.ClauseGrammar({"grobl": 4.0})
     plain, addressed, denied, reported = (model.clause(c.split()) for c in (
