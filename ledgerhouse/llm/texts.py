@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Bytes that belong to words: ASCII letters and digits and every byte of a non-ASCII character.
-WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+# Scripts written without spaces, as ranges of characters: Thai and Lao, Burmese, Khmer, Kana, Chinese characters.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+            (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF)]
 
 
 def model_column(spark: SparkSession, model, method: str, fields: str) -> Callable[..., Column]:
@@ -46,13 +49,29 @@ def mix(h: np.ndarray, seed: int = 0) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each maximal run of bytes where ``inside`` holds, in order."""
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
+@cache
+def word_characters() -> tuple[np.ndarray, np.ndarray]:
+    """For every character, whether it is a letter or digit, and whether it is one that makes a word by itself."""
+    inside = np.fromiter((chr(c).isalnum() for c in range(sys.maxunicode + 1)), bool)
+    alone = np.zeros_like(inside)
+    for first, last in UNSPACED:
+        alone[first:last + 1] = inside[first:last + 1]
+    return inside, alone
+
+
+def span_hashes(data: np.ndarray, inside: np.ndarray, alone: np.ndarray | None = None) -> np.ndarray:
+    """One 64-bit hash for each maximal run of characters where ``inside`` holds, in order.
+
+    Characters where ``alone`` holds too are runs of their own.
+    """
+    edge = np.diff(inside, prepend=False, append=False)
+    if alone is not None:
+        edge[:-1] |= alone
+        edge[1:] |= alone
+    starts = np.flatnonzero(edge[:-1] & inside)
     if not len(starts):
         return np.zeros(0, np.uint64)
-    lengths = ends - starts
+    lengths = np.diff(np.cumsum(inside)[starts], append=np.count_nonzero(inside) + 1)
     powers = np.cumprod(np.full(lengths.max(), 0x100000001B3, np.uint64))
     kept = data[inside].astype(np.uint64) + np.uint64(1)
     first = np.cumsum(lengths) - lengths
@@ -61,9 +80,16 @@ def span_hashes(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the lower-cased words of a text; punctuation and white space only separate."""
-    data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8)
-    return span_hashes(data, WORD_BYTE[data])
+    """Hashes of the lower-cased words of a text: runs of letters and digits of any script.
+
+    Everything else only separates. In scripts without spaces each character is a word.
+    """
+    low, (inside, alone) = (text or "").lower(), word_characters()
+    if low.isascii():
+        data = np.frombuffer(low.encode(), np.uint8)
+        return span_hashes(data, inside[data])
+    data = np.frombuffer(low.encode("utf-32-le", "replace"), np.uint32)
+    return span_hashes(data, inside[data], alone[data])
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -10,7 +10,7 @@ from ledgerhouse.llm import fingerprints, mixing, search, similar, urls
 
 
 def grams(text):
-    w = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+    w = "".join(f" {c} " if "\u3040" <= c <= "\u9fff" else c if c.isalnum() else " " for c in (text or "").lower()).split()
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
@@ -48,6 +48,19 @@ def test_near_duplicates_equal_brute_force(make_docs, monkeypatch, block):
     assert got == brute_classes(rows)
 
 
+def test_marks_beyond_ascii_separate_words(make_docs):
+    """Copies that differ only in no-break spaces, quotes and dashes are linked, and so are edited Chinese texts."""
+    r = random.Random(10)
+    plain = [f"été{r.randint(0, 5000)}" for _ in range(120)]
+    marked = [w + ("\u00a0»" if i % 12 == 0 else "\u2014" if i % 12 == 6 else " ") for i, w in enumerate(plain)]
+    signs = [chr(r.randint(0x4E00, 0x9FFF)) for _ in range(400)]
+    edited = [*signs[:200], "\uff0c", *signs[200:390], *signs[:10]]
+    rows = [*enumerate([" ".join(plain), "\u201c" + "".join(marked), "".join(signs),
+                        "".join(edited), "été", "ete"])]
+    got = sorted(map(tuple, similar.near_duplicates(make_docs(rows)).collect()))
+    assert got == brute_classes(rows) == [(0, 0, 1), (1, 0, 1), (2, 2, 1), (3, 2, 1), (4, 4, 0), (5, 5, 0)]
+
+
 def test_near_duplicates_of_odd_tables(make_docs):
     assert similar.near_duplicates(make_docs([(0, "x")]).limit(0)).count() == 0
     rows = similar.near_duplicates(make_docs([(5, "same text"), (5, "same text"), (None, "other words")])).collect()
