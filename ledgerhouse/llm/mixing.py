@@ -9,7 +9,7 @@ more than it has: a rare one is kept whole and the others make up for it.
 Everything is DataFrame work; only cells are iterated.
 
 Defined results: nulls of an attribute form one category with the empty string;
-a text that is null or empty has no tokens and is never drawn; the draw depends
+a text that is null or without a word has no tokens and is never drawn; the draw depends
 on the key and seed alone, so repeated rows share their fate.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerhouse.llm.texts import UNSPACED
 from ledgerhouse.session import shared_dir
 
 CELLS_PER_TASK = 100_000
@@ -29,8 +30,12 @@ SWEEPS = 4  # between two looks at the error
 
 
 def word_count(text: Column) -> Column:
-    """Words between single spaces, as a cheap measure of tokens."""
-    return F.when(F.length(text) > 0, F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).otherwise(0)
+    """Words between white space of any kind, as a cheap measure of tokens.
+
+    In scripts without spaces each character counts.
+    """
+    signs = "".join(f"\\x{{{first:X}}}-\\x{{{last:X}}}" for first, last in UNSPACED)
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[^\s\p{{Z}}{signs}]+|[{signs}]")), F.lit(0))
 
 
 def tempered(cells: DataFrame, attribute: str, power: float) -> DataFrame:

@@ -193,3 +193,9 @@ def test_a_tiny_source_does_not_thin_out_the_others(spark, make_docs):
     assert sum(p * n for p, n in shares.values()) == pytest.approx(0.6 * sum(n for _, n in shares.values()))
     whole = mixing.mix_documents(docs, {"source": source}, F.lit(5), keep=1.0)
     assert whole.filter("mix.drawn").count() == 2001
+
+
+def test_words_are_counted_between_any_white_space(make_docs):
+    texts = ["one two", "one\ntwo\tthree", " one  two ", "one\u00a0two", "\u4e2d\u6587 abc", "", " \n", None]
+    counts = make_docs(texts).select("doc_id", mixing.word_count(F.col("text"))).orderBy("doc_id").collect()
+    assert [n for _, n in counts] == [2, 3, 2, 2, 3, 0, 0, 0]
