@@ -7,7 +7,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm import (counts, fingerprints, language, mixing, pieces, quality, search, similar, toxicity, urls)
+from ledgerhouse.llm import (counts, fingerprints, language, lattice, mixing, pieces, quality, resampling, search, similar,
+                             toxicity, urls)
 from ledgerhouse.llm.texts import model_column
 
 # Allow and block rules for crawled pages: (verdict, host, start of the path).
@@ -122,3 +123,17 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.count_tokens(docs, counts.load_counter(), budget=512).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "tokens.n_tokens",
         (F.col("tokens.n_tokens") > 512).alias("over_limit"), "tokens.fit_chars")
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Likelihood of each document, learned from nine of ten folds with languages as groups; ``held_out`` marks the tenth."""
+    docs = table(spark, root, "documents")
+    model = lattice.train_text_model(docs.filter(~in_fold("doc_id", 10, 0)), lattice.load_pieces(), group="lang")
+    return lattice.score_texts(docs, model).select(
+        "doc_id", in_fold("doc_id", 10, 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of each document for reading like the benchmark texts, and a draw of one in twenty by it."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
