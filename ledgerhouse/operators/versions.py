@@ -31,31 +31,36 @@ def current_rows(versions: DataFrame, grain) -> DataFrame:
 
 
 def changed_rows(new: DataFrame, versions: DataFrame | None, grain, surrogate: str | None = None,
-                 complete: bool = True) -> DataFrame:
+                 complete: bool = True, scope: DataFrame | None = None, seq: int | None = None) -> DataFrame:
     """Versions to append so that the current rows of the table equal ``new``.
 
     ``new`` has one row per ``grain`` (nulls compare equal). With ``complete``
     a stored row missing from ``new`` is removed; without it ``new`` holds only
     some rows and the others stay. A changed row keeps its ``surrogate`` key;
     rows without one get keys above every key ever stored.
+
+    ``scope`` lists the values of some grain columns that ``new`` covers: only
+    stored rows with these values are compared, and removed if missing. ``seq``
+    numbers the versions, so that the rows of one load can be read back; it must
+    not fall from load to load.
     """
     columns = [c for c in new.columns if c != surrogate]
     values = [c for c in columns if c not in grain]
     if versions is None:
-        out = new.select(*columns, F.lit(1).cast("long").alias("change_seq"),
+        out = new.select(*columns, F.lit(seq or 1).cast("long").alias("change_seq"),
                          F.lit(False).alias("is_removed"))
         return out if surrogate is None else assign_keys(out, grain, surrogate)
-    stored = current_rows(versions, grain)
+    stored = current_rows(versions if scope is None else versions.join(scope, scope.columns, "left_semi"), grain)
     n = new.select(*grain, F.struct(*values).alias("_new"))
     o = stored.select(*[F.col(g).alias(f"_o_{g}") for g in grain], F.struct(*values).alias("_old"),
                       *([F.col(surrogate).alias("_key")] if surrogate else []))
     same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in grain])
     changed = n.join(o, same, "full_outer" if complete else "left").filter("NOT (_new <=> _old)")
     row = F.coalesce("_new", "_old")
-    seq = F.coalesce(versions.select(F.max("change_seq")).scalar(), F.lit(0)) + 1
+    number = F.lit(seq) if seq else F.coalesce(versions.select(F.max("change_seq")).scalar(), F.lit(0)) + 1
     out = changed.select(
         *[F.when(F.col("_new").isNull(), F.col(f"_o_{g}")).otherwise(F.col(g)).alias(g) for g in grain],
-        *[row.getField(v).alias(v) for v in values], seq.cast("long").alias("change_seq"),
+        *[row.getField(v).alias(v) for v in values], number.cast("long").alias("change_seq"),
         F.col("_new").isNull().alias("is_removed"), *(["_key"] if surrogate else []))
     if surrogate is None:
         return out

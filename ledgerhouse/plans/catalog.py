@@ -11,7 +11,7 @@ from ledgerhouse.plans import views
 from ledgerhouse.plans.silver import (INVENTORY_COLUMNS, INVOICE_COLUMNS, LINE_COLUMNS,
                                       ORDER_COLUMNS, PO_COLUMNS, SHIPMENT_COLUMNS)
 from ledgerhouse.plans.star import Star
-from ledgerhouse.plans import pipeline
+from ledgerhouse.plans import deliveries, pipeline
 from ledgerhouse.session import new_run_dir
 from ledgerhouse.sources.sinks import Warehouse, export_screen
 from ledgerhouse.functions.dates import ts_ntz
@@ -509,7 +509,8 @@ def state_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def role_filter(spark: SparkSession, root: str) -> DataFrame:
-    return visible_to(_transitions(_star(spark, root)), REPORTING_ROLE).select("workflow")
+    """The status steps that the reporting role may see, with all their columns."""
+    return visible_to(_transitions(_star(spark, root)), REPORTING_ROLE)
 
 
 # ---------------------------------------------------------------- dedup and entities
@@ -707,3 +708,32 @@ def shipment_lead_time(spark: SparkSession, root: str) -> DataFrame:
     """Shipment lead time and early shipments per carrier."""
     s = _star(spark, root)
     return reports.shipment_lead_time(s.silver_shipments, s.silver_orders)
+
+
+# ---------------------------------------------------------------- later deliveries
+
+DELIVERY_DATES = ["2024-01-01", "2024-07-01"]  # rows landed from each date on belong to the next delivery
+
+
+def etl_successive_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and amounts of the stored tables after each of three deliveries of all feeds."""
+    feeds = _star(spark, root).feeds
+    wh, now = Warehouse(spark, new_run_dir(spark, "deliveries")), run_clock(feeds)
+    place = F.lit(1)
+    for date in DELIVERY_DATES:
+        place = place + (F.col("landed_at") >= ts_ntz(f"{date} 00:00:00")).cast("int")
+    for seq in range(1, len(DELIVERY_DATES) + 2):
+        def part(name: str, seq: int = seq) -> DataFrame:
+            rows = feeds(name)  # a feed without landing times comes whole with the first delivery
+            return rows.filter(place == seq) if "landed_at" in rows.columns else rows.filter(F.lit(seq == 1))
+        deliveries.Delivery(wh, part, seq, now).load()
+    return _union([deliveries.totals(wh, seq) for seq in range(1, len(DELIVERY_DATES) + 2)])
+
+
+def scd2_second_load(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of customers, vendors and products after a second delivery, with their keys before and after."""
+    wh, feeds = Warehouse(spark, new_run_dir(spark, "masters")), _star(spark, root).feeds
+    now = run_clock(feeds, ["partner_feed_second", "product_feed_second"])
+    deliveries.Delivery(wh, feeds, 1, now).load_masters()
+    deliveries.Delivery(wh, lambda name: feeds(f"{name}_second"), 2, now).load_masters()
+    return deliveries.compare_masters(wh, before=1)

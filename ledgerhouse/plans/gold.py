@@ -175,18 +175,21 @@ def type2_dimension(history: DataFrame, surrogate: str, mapping: dict[str, str],
     return dim.select(*columns).unionByName(unknown.select(*columns))
 
 
+# ``carry`` adds silver columns to a dimension; these are the ones that are not strings.
+CARRIED_TYPES = {"OpenedAt": "timestamp_ntz"}
+
 CUSTOMER_MAP = {"customer_name": "CustomerName", "region": "Region", "segment": "Segment",
                 "customer_address": "CustomerAddress", "customer_city": "CustomerCity",
                 "customer_postal_code": "CustomerPostalCode"}
 CUSTOMER_TRACKED = ["CustomerAddress", "CustomerCity", "CustomerPostalCode", "Region"]
 
 
-def dim_customer(silver_customers: DataFrame) -> DataFrame:
+def dim_customer(silver_customers: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
     """Type 2 customers: address, city, postal code and region are tracked."""
     prio = priority_sql(SOURCE_PRIORITY, "source_system")
-    return type2_dimension(silver_customers, "CustomerKey", CUSTOMER_MAP, CUSTOMER_TRACKED,
+    return type2_dimension(silver_customers, "CustomerKey", CUSTOMER_MAP | (carry or {}), CUSTOMER_TRACKED,
                            [prio], {"CustomerName": UNKNOWN, "Region": UNKNOWN,
-                                    "Segment": UNKNOWN})
+                                    "Segment": UNKNOWN}, CARRIED_TYPES)
 
 
 PRODUCT_MAP = {"product_name": "Name", "category": "Category", "subcategory": "Subcategory",
@@ -195,11 +198,11 @@ PRODUCT_MAP = {"product_name": "Name", "category": "Category", "subcategory": "S
 PRODUCT_TRACKED = ["Name", "StandardCost", "Category"]
 
 
-def dim_product(silver_products: DataFrame) -> DataFrame:
+def dim_product(silver_products: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
     """Type 2 products: name, standard cost and category are tracked."""
-    return type2_dimension(silver_products, "ProductKey", PRODUCT_MAP, PRODUCT_TRACKED, [],
+    return type2_dimension(silver_products, "ProductKey", PRODUCT_MAP | (carry or {}), PRODUCT_TRACKED, [],
                            {"Name": UNKNOWN, "Category": UNKNOWN},
-                           {"StandardCost": "decimal(18,4)"})
+                           {"StandardCost": "decimal(18,4)"} | CARRIED_TYPES)
 
 
 VENDOR_MAP = {"vendor_name": "VendorName", "category": "Category",
@@ -207,10 +210,10 @@ VENDOR_MAP = {"vendor_name": "VendorName", "category": "Category",
 VENDOR_TRACKED = ["VendorName", "PaymentTerms"]
 
 
-def dim_vendor(silver_vendors: DataFrame) -> DataFrame:
+def dim_vendor(silver_vendors: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
     """Type 2 vendors: name and payment terms are tracked."""
-    return type2_dimension(silver_vendors, "VendorKey", VENDOR_MAP, VENDOR_TRACKED, [],
-                           {"VendorName": UNKNOWN})
+    return type2_dimension(silver_vendors, "VendorKey", VENDOR_MAP | (carry or {}), VENDOR_TRACKED, [],
+                           {"VendorName": UNKNOWN}, CARRIED_TYPES)
 
 
 LOCATION_MAP = {"warehouse_id": "WarehouseID", "location_name": "WarehouseName",

@@ -61,7 +61,7 @@ def _write_counted(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
-def _record_rejects(wh: Warehouse, letters: DataFrame) -> int:
+def record_rejects(wh: Warehouse, letters: DataFrame) -> int:
     """Append the dead letters whose payload is not recorded yet for their table."""
     known = wh.read("etl", "dead_letter")
     if known is not None:
@@ -72,11 +72,11 @@ def _record_rejects(wh: Warehouse, letters: DataFrame) -> int:
 def _dead_letter(wh: Warehouse, rows: DataFrame, source_system, source_table: str,
                  error: str, now: datetime) -> int:
     """Dead-letter staged rows, keeping the landed payload so they can be replayed."""
-    return _record_rejects(wh, to_dead_letters(rows, source_system, source_table, error, now,
+    return record_rejects(wh, to_dead_letters(rows, source_system, source_table, error, now,
                                                payload_json=F.col("raw_payload")))
 
 
-class _Logged:
+class Logged:
     """Context manager logging Running, then Success or Failed (with a dead letter)."""
 
     def __init__(self, wh: Warehouse, job_name: str, now: datetime, load_id: str | None):
@@ -110,7 +110,7 @@ def run_bronze_load(wh: Warehouse, feeds: Feeds, load_id: str, load_seq: int, no
 
     Returns (source_system, source_table, rows_staged, new_watermark).
     """
-    with _Logged(wh, "bronze_load", now, load_id) as run:
+    with Logged(wh, "bronze_load", now, load_id) as run:
         marks = wh.current("etl", "watermarks")
         counts: dict[str, int] = {}
         loads: dict[str, DataFrame] = {}
@@ -230,7 +230,7 @@ def run_silver_transform(wh: Warehouse, feeds: Feeds, now: datetime,
 
     Returns (table_name, rows_written, rows_rejected).
     """
-    with _Logged(wh, "silver_transform", now, load_id) as run:
+    with Logged(wh, "silver_transform", now, load_id) as run:
         after, upto = _load_range(wh)
         sage_o, sap_o, sage_i, sap_i = [
             _bronze_as_feed(wh, s, upto) for s in (registry.SAGE_ORDERS, registry.SAP_ORDERS,
@@ -327,11 +327,11 @@ def run_gold_load(wh: Warehouse, feeds: Feeds, now: datetime, load_id: str | Non
     with current dimension keys. Returns (table_name, row_count) after the run.
     """
     spark = wh.spark
-    with _Logged(wh, "gold_load", now, load_id) as run:
+    with Logged(wh, "gold_load", now, load_id) as run:
         orders = wh.read("silver", "silver_sales_order")
         # silver tables without a bronze stage are conformed from their landed rows
         shipments = _landed(wh, feeds, "shipments")
-        _record_rejects(wh, to_dead_letters(shipments.filter(F.col("order_id").isNull()),
+        record_rejects(wh, to_dead_letters(shipments.filter(F.col("order_id").isNull()),
                                             F.col("source_system"), "shipments",
                                             "order_id is null", now))
         for table, df in [
@@ -370,7 +370,7 @@ def run_gold_load(wh: Warehouse, feeds: Feeds, now: datetime, load_id: str | Non
         lines = silver_rows["silver_order_line"]
         written = 0
         if orders is not None:
-            _record_rejects(wh, to_dead_letters(
+            record_rejects(wh, to_dead_letters(
                 gold.sales_fact_rejects(orders, lines, calendar), "gold", "FactSalesOrder",
                 "OrderDate is null or outside the calendar", now))
             written += _merge_fact(wh, "FactSalesOrder", gold.fact_sales_order(
@@ -400,7 +400,7 @@ def gold_counts(wh: Warehouse) -> DataFrame:
 
 def run_full(wh: Warehouse, feeds: Feeds, load_id: str, load_seq: int, now: datetime) -> DataFrame:
     """Raw feeds to gold under one load id; returns (step, table_name, rows)."""
-    with _Logged(wh, "full_run", now, load_id) as run:
+    with Logged(wh, "full_run", now, load_id) as run:
         b = run_bronze_load(wh, feeds, load_id, load_seq, now)
         s = run_silver_transform(wh, feeds, now, load_id)
         g = run_gold_load(wh, feeds, now, load_id)

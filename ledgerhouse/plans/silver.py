@@ -180,6 +180,7 @@ def orphan_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 # Master-data columns each version table carries; reading only these keeps the
 # scans pruned, and ordering ties on them keeps the result deterministic.
+# ``keep`` names further columns of each version's opening row.
 CUSTOMER_FIELDS = ["source_system", "partner_id", "partner_name", "region", "segment", "address",
                    "city", "postal_code", "country", "modified_at", "is_deleted"]
 VENDOR_FIELDS = ["source_system", "partner_id", "partner_name", "partner_type", "category",
@@ -200,7 +201,7 @@ def _versions(df: DataFrame, keys, tracked, extra_order=()) -> DataFrame:
 CUSTOMER_TRACKED = ["address", "city", "postal_code", "region"]
 
 
-def silver_customers(partners: DataFrame) -> DataFrame:
+def silver_customers(partners: DataFrame, keep=()) -> DataFrame:
     """Customer versions per (source_system, partner_id); address, city, postal code
     and region open versions, a deletion closes the open one."""
     rows = partners.filter(F.col("partner_role") == "customer").select(*CUSTOMER_FIELDS)
@@ -210,10 +211,10 @@ def silver_customers(partners: DataFrame) -> DataFrame:
         F.col("partner_name").alias("customer_name"), "region", "segment",
         F.col("address").alias("customer_address"), F.col("city").alias("customer_city"),
         F.col("postal_code").alias("customer_postal_code"),
-        F.col("country").alias("customer_country"), "valid_from", "valid_to", "is_current")
+        F.col("country").alias("customer_country"), "valid_from", "valid_to", "is_current", *keep)
 
 
-def silver_vendors(partners: DataFrame) -> DataFrame:
+def silver_vendors(partners: DataFrame, keep=()) -> DataFrame:
     """Vendor versions per partner_id; name and payment terms open versions."""
     rows = partners.filter(F.col("partner_role") == "vendor").select(*VENDOR_FIELDS)
     v = _versions(rows, ["partner_id"], ["partner_name", "payment_terms"],
@@ -222,10 +223,10 @@ def silver_vendors(partners: DataFrame) -> DataFrame:
         F.col("partner_id").alias("natural_key"), "version_number", "source_system",
         F.col("partner_name").alias("vendor_name"), F.col("partner_type").alias("vendor_type"),
         "category", "payment_terms", "contact_name", F.col("phone").alias("contact_phone"),
-        F.col("email").alias("contact_email"), "valid_from", "valid_to", "is_current")
+        F.col("email").alias("contact_email"), "valid_from", "valid_to", "is_current", *keep)
 
 
-def silver_products(products: DataFrame) -> DataFrame:
+def silver_products(products: DataFrame, keep=()) -> DataFrame:
     """Product versions per product_code across sources (Sage first on equal times);
     standard cost and list price open versions, a deletion closes the open one."""
     prio = priority_sql(SOURCE_PRIORITY, "source_system")
@@ -234,7 +235,7 @@ def silver_products(products: DataFrame) -> DataFrame:
     return v.select(
         F.col("product_code").alias("natural_key"), "version_number", "source_system",
         "product_name", "category", "subcategory", "unit_of_measure", "standard_cost",
-        "list_price", "supplier_id", "reorder_point", "valid_from", "valid_to", "is_current")
+        "list_price", "supplier_id", "reorder_point", "valid_from", "valid_to", "is_current", *keep)
 
 
 def silver_locations(sites: DataFrame) -> DataFrame:
