@@ -15,15 +15,20 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerhouse.llm.texts import model_column
 
 SPACE = "▁"  # how pieces write a space
+AT_ONCE = 1 << 20  # bytes of text that are encoded at the same time
 
 
 def read_message(data: bytes) -> dict[int, object]:
@@ -156,8 +161,13 @@ class PieceCodec:
             source = source[kept]
         return ids, source[stops - widths], source[stops]
 
-    def encode(self, texts: list[str | None]) -> tuple[list, list, list]:
-        return tuple(zip(*map(self.encode_one, texts))) if texts else ([], [], [])
+    def encode(self, texts: list[str | None]) -> pa.StructArray:
+        """Ids and source bytes of every text as one struct of lists of 32-bit integers."""
+        columns = list(zip(*map(self.encode_one, texts)))
+        offsets = pa.array(np.cumsum([0, *map(len, columns[0])]), pa.int32())
+        return pa.StructArray.from_arrays([
+            pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c).astype(np.int32))) for c in columns],
+            names=["ids", "starts", "stops"])
 
     def decode_one(self, ids) -> str:
         return self.library.decode([int(i) for i in ids])
@@ -173,9 +183,29 @@ def load_codec(path: str | None = None) -> PieceCodec:
 
 
 def encode(df: DataFrame, codec: PieceCodec, text: str = "text", to: str = "pieces") -> DataFrame:
-    """Add a struct column: ``ids`` with begin and end ids, and the source bytes ``starts`` to ``stops``."""
-    ids = model_column(df.sparkSession, codec, "encode", "ids array<int>, starts array<int>, stops array<int>")
-    return df.withColumn(to, ids(F.col(text)))
+    """Add a struct column: ``ids`` with begin and end ids, and the source bytes ``starts`` to ``stops``.
+
+    The three lists take several times the memory of their text, so rows are
+    encoded and handed on a few at a time. An existing column ``to`` is replaced.
+    """
+    held = df.sparkSession.sparkContext.broadcast(codec)
+    columns = df.columns
+    kept, place = [c for c in columns if c != to], columns.index(text)
+    schema = StructType([*df.select(*kept).schema, *StructType.fromDDL(
+        f"`{to}` struct<ids: array<int>, starts: array<int>, stops: array<int>>")])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch[place]), 0).to_numpy()
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // AT_ONCE)) + 1
+            for first, last in zip([0, *cuts], [*cuts, len(batch)]):
+                part = batch.slice(first, last - first)
+                if len(part):
+                    yield pa.RecordBatch.from_arrays(
+                        [*[part[i] for i, c in enumerate(columns) if c != to], held.value.encode(part[place].to_pylist())],
+                        names=[*kept, to])
+
+    return df.mapInArrow(encoded, schema)
 
 
 def decode(df: DataFrame, codec: PieceCodec, ids: str = "ids", to: str = "text") -> DataFrame:
