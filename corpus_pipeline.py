@@ -49,7 +49,8 @@ def draw_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document with the source bytes each token covers."""
-    return pieces.encode(docs, pieces.load_codec()).select("doc_id", "lang", "source", "pieces.*")
+    return pieces.encode(docs.select("doc_id", "lang", "source", "text"), pieces.load_codec()).select(
+        "doc_id", "lang", "source", "pieces.*")
 
 
 STAGES = [
