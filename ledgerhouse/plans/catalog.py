@@ -11,7 +11,8 @@ from ledgerhouse.plans import views
 from ledgerhouse.plans.silver import (INVENTORY_COLUMNS, INVOICE_COLUMNS, LINE_COLUMNS,
                                       ORDER_COLUMNS, PO_COLUMNS, SHIPMENT_COLUMNS)
 from ledgerhouse.plans.star import Star
-from ledgerhouse.plans import deliveries, pipeline
+from ledgerhouse.plans import deliveries, lookback, mapping, pipeline
+from ledgerhouse.plans.gold import readable_rates
 from ledgerhouse.session import new_run_dir
 from ledgerhouse.sources.sinks import Warehouse, export_screen
 from ledgerhouse.functions.dates import ts_ntz
@@ -737,3 +738,46 @@ def scd2_second_load(spark: SparkSession, root: str) -> DataFrame:
     deliveries.Delivery(wh, feeds, 1, now).load_masters()
     deliveries.Delivery(wh, lambda name: feeds(f"{name}_second"), 2, now).load_masters()
     return deliveries.compare_masters(wh, before=1)
+
+
+def lookback_load(spark: SparkSession, root: str) -> DataFrame:
+    """New, late and missed rows of every monthly run over the cursor feeds."""
+    wh, feeds = Warehouse(spark, new_run_dir(spark, "lookback")), _star(spark, root).feeds
+    return _union([lookback.catch_up(wh, feeds(spec.name), spec.name, spec.cursor) for spec in registry.BRONZE_FEEDS]).select(
+        "source_table", "run_at", "cursor_before", "rows_new", "rows_late", "rows_missed")
+
+
+def config_source_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the configured source tables in canonical columns."""
+    return mapping.map_sources(_star(spark, root).feeds, mapping.read_mapping())
+
+
+# ---------------------------------------------------------------- more reports
+
+def revenue_in_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly order value per source in US dollars, at the rate known on each order's date."""
+    s = _star(spark, root)
+    return reports.revenue_in_usd(s.silver_orders, readable_rates(s.feeds("sap_orders")))
+
+
+def order_tax_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Tax on each order's lines beside the tax invoiced for it."""
+    s = _star(spark, root)
+    return reports.order_tax_reconciliation(s.silver_orders, s.silver_order_lines, s.silver_invoices)
+
+
+def stock_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """What the available stock covers of each open order line, oldest orders first."""
+    s = _star(spark, root)
+    return reports.stock_allocation(s.silver_orders, s.silver_order_lines, s.silver_shipments, s.feeds("stock_readings"))
+
+
+def screen_export_all(spark: SparkSession, root: str) -> DataFrame:
+    """Write every screen as CSV under its labels, and return the cells of all rows as text."""
+    screens = {"sales_orders": (sales_orders_list, SALES_SCREEN), "invoices": (invoices_list, INVOICE_SCREEN),
+               "shipments": (shipment_tracking, SHIPMENT_SCREEN), "purchase_orders": (procurement_summary, PURCHASE_SCREEN),
+               "inventory_levels": (inventory_summary, STOCK_SCREEN)}
+    folder = new_run_dir(spark, "screens")
+    return _union([export_screen(view(spark, root), fields, f"{folder}/{name}").select(
+        F.lit(name).alias("screen_id"), F.array(*[F.col(f).cast("string") for f, _ in fields]).alias("cells"))
+        for name, (view, fields) in screens.items()])

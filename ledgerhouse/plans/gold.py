@@ -71,13 +71,17 @@ CURRENCY_COLUMNS = ["CurrencyKey", "CurrencyCode", "CurrencyName", "ExchangeRate
                     "IsCurrent"]
 
 
-def currency_rates(sap_orders: DataFrame) -> DataFrame:
-    """Latest readable rate per upper-cased code from the rates SAP orders carry."""
+def readable_rates(sap_orders: DataFrame) -> DataFrame:
+    """The rates that SAP orders carry under their upper-cased code, without unreadable ones."""
     rows = sap_orders.filter((F.trim("WAERS") != "") & (F.trim("WKURS") != "")).select(
         F.upper("WAERS").alias("CurrencyCode"), parse_rate(F.col("WKURS")).alias("ExchangeRate"),
         F.to_date("AUDAT").alias("RateDate"), "AUDAT", "MODIFIED_TS")
-    rows = rows.filter(F.col("ExchangeRate").isNotNull())
-    best = latest_per_key(rows, ["CurrencyCode"], ["AUDAT", "MODIFIED_TS", "ExchangeRate"])
+    return rows.filter(F.col("ExchangeRate").isNotNull())
+
+
+def currency_rates(sap_orders: DataFrame) -> DataFrame:
+    """Latest readable rate per code."""
+    best = latest_per_key(readable_rates(sap_orders), ["CurrencyCode"], ["AUDAT", "MODIFIED_TS", "ExchangeRate"])
     return best.select("CurrencyCode", "ExchangeRate", "RateDate")
 
 

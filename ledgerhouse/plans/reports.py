@@ -7,9 +7,12 @@ partial aggregates are combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.dedup import latest_per_key
+from ledgerhouse.operators.running import total_before
+
 
 def revenue_by_month_region(fact: DataFrame, customers: DataFrame, currencies: DataFrame
                             ) -> DataFrame:
@@ -166,3 +169,64 @@ def shipment_lead_time(shipments: DataFrame, orders: DataFrame) -> DataFrame:
         F.count_distinct("source_system", "order_natural_key").cast("long").alias("orders"),
         F.avg(days).cast("double").alias("avg_days_to_ship"),
         F.count_if(days < 0).cast("long").alias("early_shipments"))
+
+
+def revenue_in_usd(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly order value per source in US dollars, at the rate known on each order's date.
+
+    A rate holds for a whole day, so the history is worked out for distinct days
+    and currencies: one running maximum over (date, change time, rate) per
+    currency. Orders then find their rate by an equality join.
+    """
+    dated = orders.filter("order_date IS NOT NULL").select(
+        "order_date", "source_system", "total_amount", F.coalesce(F.upper("currency_code"), F.lit("USD")).alias("currency"))
+    days = rates.filter("RateDate IS NOT NULL").groupBy(F.col("CurrencyCode").alias("_code"), F.col("RateDate").alias("_day")).agg(
+        F.max(F.struct("AUDAT", "MODIFIED_TS", "ExchangeRate")).alias("_rate"))
+    asked = dated.filter("currency <> 'USD'").select(F.col("currency").alias("_code"), F.col("order_date").alias("_day")).distinct()
+    known = F.max("_rate").over(Window.partitionBy("_code").orderBy("_day"))
+    history = days.unionByName(asked, allowMissingColumns=True).select("_code", "_day", known["ExchangeRate"].alias("_found")).distinct()
+    priced = dated.join(history, (F.col("currency") == F.col("_code")) & (F.col("order_date") == F.col("_day")), "left")
+    rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("_found"))
+    value = F.round(F.col("total_amount") * rate, 4)
+    return priced.groupBy(F.trunc("order_date", "month").alias("order_month"), "source_system").agg(
+        F.count("*").alias("order_count"), F.count_if(value.isNull()).alias("unconverted_count"),
+        F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,4)").alias("amount_usd"))
+
+
+def order_tax_reconciliation(orders: DataFrame, lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Tax on the lines of each order beside the tax invoiced for it."""
+    taxed = lines.groupBy("source_system", F.col("order_id").alias("order_number")).agg(F.sum("tax_amount").alias("_lines"))
+    billed = invoices.groupBy("source_system", F.col("order_natural_key").alias("order_number")).agg(
+        F.count("*").alias("_count"), F.sum("tax_amount").alias("_billed"))
+    keys = ["source_system", "order_number"]
+    money = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(38,4)")
+    out = orders.select(*keys).join(taxed, keys, "left").join(billed, keys, "left").select(
+        "order_number", "source_system", money("_lines").alias("line_tax"),
+        F.coalesce("_count", F.lit(0)).alias("invoice_count"), money("_billed").alias("invoiced_tax"))
+    gap = (F.col("line_tax") - F.col("invoiced_tax")).cast("decimal(38,4)")
+    return out.withColumn("difference", gap).withColumn(
+        "status", F.when(F.col("invoice_count") == 0, "not_invoiced").when(gap == 0, "equal").otherwise("different"))
+
+
+def stock_allocation(orders: DataFrame, lines: DataFrame, shipments: DataFrame, readings: DataFrame) -> DataFrame:
+    """What the available stock covers of each order line that is not fully shipped, oldest orders first."""
+    plain = lambda c: F.upper(F.trim(c))
+    latest = latest_per_key(
+        readings.select(plain("product_sku").alias("sku"), plain("warehouse_code").alias("site"), "last_updated", "updated_at",
+                        "inventory_id", "quantity_available").filter("sku IS NOT NULL AND site IS NOT NULL"),
+        ["sku", "site"], ["last_updated", "updated_at", "inventory_id"])
+    stock = latest.groupBy(F.col("sku").alias("_sku")).agg(F.sum(F.coalesce("quantity_available", F.lit(0))).alias("_stock"))
+    line = ["source_system", "order_id", "source_line_number"]
+    sent = shipments.groupBy("source_system", F.col("order_natural_key").alias("order_id"),
+                             F.col("line_number").alias("source_line_number")).agg(F.sum("quantity_shipped").alias("_sent"))
+    dates = orders.select("source_system", F.col("order_number").alias("order_id"), "order_date")
+    waiting = lines.join(sent, line, "left").join(dates, ["source_system", "order_id"], "left").select(
+        "source_system", "order_id", "line_number", plain("product_sku").alias("product_sku"), "order_date",
+        (F.col("quantity") - F.coalesce("_sent", F.lit(0))).cast("decimal(18,4)").alias("open_quantity")
+    ).filter("open_quantity > 0 AND product_sku <> ''")
+    turn = [F.asc_nulls_last("order_date"), F.asc("source_system"), F.asc("order_id"), F.asc("line_number")]
+    served = total_before(waiting, "product_sku", turn, "open_quantity", "_earlier")
+    left = F.coalesce("_stock", F.lit(0)) - F.col("_earlier")
+    return served.join(stock, F.col("product_sku") == F.col("_sku"), "left").select(
+        "source_system", "order_id", "line_number", "product_sku", "open_quantity",
+        F.greatest(F.lit(0), F.least("open_quantity", left)).cast("decimal(18,4)").alias("allocated_quantity"))

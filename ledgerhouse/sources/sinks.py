@@ -85,12 +85,15 @@ def write_layer(df: DataFrame, path: str, partition_by=None) -> None:
 def export_screen(view: DataFrame, fields: list[tuple[str, str]], path: str,
                   fmt: str = "csv") -> DataFrame:
     """Project a view to a screen's fields, write the rows headed by the labels,
-    and return the projected rows (field names, values unchanged)."""
-    projected = view.select(*[f for f, _ in fields])
+    and return the projected rows (field names, values unchanged).
+
+    The view is computed once: its rows are stored beside the export, under
+    ``<path>-rows``, and both the files and the result are read from there."""
+    view.select(*[f for f, _ in fields]).write.mode("errorifexists").parquet(f"{path}-rows")
+    projected = view.sparkSession.read.parquet(f"{path}-rows")
     labelled = projected.select(*[projected[f].alias(label) for f, label in fields])
     if fmt == "csv":
         labelled.write.mode("errorifexists").option("header", "true").csv(path)
     else:
         labelled.write.mode("errorifexists").json(path)
     return projected
-
