@@ -24,7 +24,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import date_key
@@ -32,7 +32,7 @@ from ledgerhouse.operators.conform import new_rows
 from ledgerhouse.operators.deadletters import to_dead_letters
 from ledgerhouse.operators.staging import payload
 from ledgerhouse.operators.versions import changed_rows, current_rows
-from ledgerhouse.plans import gold, silver
+from ledgerhouse.plans import gold, reports, silver
 from ledgerhouse.plans.pipeline import Logged, record_rejects
 from ledgerhouse.sources.sinks import Warehouse
 
@@ -51,6 +51,7 @@ GRAINS = {
     "FactShipment": ["ShipmentNumber", "ShipmentLineNumber"],
     "FactProcurement": ["PONumber", "POLineNumber"],
     "FactInventory": ["ProductSKU", "WarehouseID", "DateKey"],
+    "OrderToCash": ["order_number"],
 }
 SURROGATES = {
     "DimCustomer": "CustomerKey", "DimVendor": "VendorKey", "DimProduct": "ProductKey", "DimLocation": "LocationKey",
@@ -118,48 +119,67 @@ class Delivery:
         return stored(self.wh, table)
 
     # ------------------------------------------------------------ silver
-    def load_documents(self) -> None:
-        """Orders, their lines and invoices, shipments, purchase orders and stock."""
-        for name in ("sage_orders", "sap_orders", "order_lines", "sage_invoices", "sap_invoices", "shipments", "po_lines",
-                     "stock_readings"):
-            self.land(name)
-        sage, sap = self.landed("sage_orders"), self.landed("sap_orders")
-        orders = values(self.landed("sage_orders", True).select(F.col("OrderID").alias("order_number")),
-                        self.landed("sap_orders", True).select("VBELN"))
-        self.store("silver_orders", silver.silver_orders(within(sage, orders, "OrderID"), within(sap, orders, "VBELN")), orders)
-
-        # lines wait for their order, and leave with it when the other source takes over its number
-        moved = self.changed("silver_orders", "order_number")
-        lines = values(self.landed("order_lines", True).select("order_id"), moved)
+    def load_orders(self) -> None:
+        self.land("sage_orders")
+        self.land("sap_orders")
+        touched = values(self.landed("sage_orders", True).select(F.col("OrderID").alias("order_number")),
+                         self.landed("sap_orders", True).select("VBELN"))
+        self.store("silver_orders", silver.silver_orders(
+            within(self.landed("sage_orders"), touched, "OrderID"), within(self.landed("sap_orders"), touched, "VBELN")), touched)
+        self.reject("sage_orders", "OrderID", F.lit("sage"), "sales_orders")
+        self.reject("sap_orders", "VBELN", F.lit("sap"), "sales_orders")
+
+    def load_order_lines(self) -> None:
+        """Lines wait for their order, and leave with it when the other source takes over its number."""
+        self.land("order_lines")
+        touched = values(self.landed("order_lines", True).select("order_id"), self.changed("silver_orders", "order_number"))
         self.store("silver_order_lines", silver.silver_order_lines(
-            within(self.landed("order_lines"), lines, "order_id"), within(self.table("silver_orders"), lines, "order_number")), lines)
-
-        # invoices carry their order's customer
-        sage, sap = self.landed("sage_invoices"), self.landed("sap_invoices")
-        invoices = values(self.landed("sage_invoices", True).select(F.col("InvoiceID").alias("invoice_number")),
-                          self.landed("sap_invoices", True).select("INVNUM"),
-                          within(sage, moved, "OrderID").select("InvoiceID"), within(sap, moved, "VBELN").select("INVNUM"))
+            within(self.landed("order_lines"), touched, "order_id"),
+            within(self.table("silver_orders"), touched, "order_number")), touched)
+
+    def load_invoices(self) -> None:
+        """Invoices carry their order's customer, so they follow changed orders too."""
+        self.land("sage_invoices")
+        self.land("sap_invoices")
+        sage, sap, moved = self.landed("sage_invoices"), self.landed("sap_invoices"), self.changed("silver_orders", "order_number")
+        touched = values(self.landed("sage_invoices", True).select(F.col("InvoiceID").alias("invoice_number")),
+                         self.landed("sap_invoices", True).select("INVNUM"),
+                         within(sage, moved, "OrderID").select("InvoiceID"), within(sap, moved, "VBELN").select("INVNUM"))
         self.store("silver_invoices", silver.silver_invoices(
-            within(sage, invoices, "InvoiceID"), within(sap, invoices, "INVNUM"), self.table("silver_orders")), invoices)
-
-        for table, feed, key, build in [
-                ("silver_shipments", "shipments", "shipment_number", silver.silver_shipments),
-                ("silver_purchase_orders", "po_lines", "po_number", silver.silver_purchase_orders)]:
-            touched = values(self.landed(feed, True).select(key))
-            self.store(table, build(within(self.landed(feed), touched, key)), touched)
-
+            within(sage, touched, "InvoiceID"), within(sap, touched, "INVNUM"), self.table("silver_orders")), touched)
+        self.reject("sage_invoices", "InvoiceID", F.lit("sage"), "invoices")
+
+    def load_shipments(self) -> None:
+        self.land("shipments")
+        touched = values(self.landed("shipments", True).select("shipment_number"))
+        self.store("silver_shipments", silver.silver_shipments(within(self.landed("shipments"), touched, "shipment_number")), touched)
+        self.reject("shipments", "order_id", F.col("source_system"), "shipments")
+
+    def load_purchases_and_stock(self) -> None:
+        self.land("po_lines")
+        touched = values(self.landed("po_lines", True).select("po_number"))
+        self.store("silver_purchase_orders", silver.silver_purchase_orders(
+            within(self.landed("po_lines"), touched, "po_number")), touched)
+
+        self.land("stock_readings")
         day = F.to_date("last_updated").alias("snapshot_date")
         touched = values(self.landed("stock_readings", True).select("product_sku", "warehouse_code", day))
         readings = self.landed("stock_readings").select("*", day)
         self.store("silver_inventory", silver.silver_inventory(
             within(readings, touched, *touched.columns).drop("snapshot_date")), touched)
 
-        for feed, key, source, name in [("sage_orders", "OrderID", F.lit("sage"), "sales_orders"),
-                                        ("sap_orders", "VBELN", F.lit("sap"), "sales_orders"),
-                                        ("sage_invoices", "InvoiceID", F.lit("sage"), "invoices"),
-                                        ("shipments", "order_id", F.col("source_system"), "shipments")]:
-            record_rejects(self.wh, to_dead_letters(self.landed(feed, True).filter(F.col(key).isNull()), source, name,
-                                                    f"{key} is null", self.now))
+    def reject(self, feed: str, key: str, source: Column, table: str) -> None:
+        """Record the rows of this delivery that lack their key."""
+        record_rejects(self.wh, to_dead_letters(self.landed(feed, True).filter(F.col(key).isNull()), source, table,
+                                                f"{key} is null", self.now))
+
+    def load_documents(self) -> None:
+        """All silver documents; lines and invoices after their orders."""
+        self.load_orders()
+        self.load_order_lines()
+        self.load_invoices()
+        self.load_shipments()
+        self.load_purchases_and_stock()
 
     # ------------------------------------------------------------ dimensions
     def load_masters(self) -> None:
@@ -230,6 +250,21 @@ class Delivery:
             F.col("product_sku").alias("ProductSKU"), F.col("warehouse_code").alias("WarehouseID"),
             date_key(F.col("snapshot_date")).alias("DateKey")))
 
+    def load_order_to_cash(self) -> None:
+        """Totals of the orders that changed, or whose invoices or shipments did.
+
+        A document that moved to another order changes both: the versions of
+        its table name the old order as well as the new one."""
+        scope = [self.changed("silver_orders", "order_number")]
+        for table in ("silver_invoices", "silver_shipments"):
+            key, versions = GRAINS[table][0], self.wh.read("silver", table)
+            scope.append(within(versions, self.changed(table, key).distinct(), key).select("order_natural_key"))
+        touched = values(*scope)
+        self.store("OrderToCash", reports.order_to_cash(
+            within(self.table("silver_orders"), touched, "order_number"),
+            within(self.table("silver_invoices"), touched, "order_natural_key"),
+            within(self.table("silver_shipments"), touched, "order_natural_key")), touched)
+
     def load(self) -> None:
         """Load everything, silver first and facts last, and log the run."""
         with Logged(self.wh, "delivery", self.now, f"delivery-{self.seq:05d}"):

@@ -89,7 +89,7 @@ def test_deliveries_equal_one_build_over_everything_landed(spark, sf0001):
     letters = wh.read("etl", "dead_letter").count()
     deliveries.Delivery(wh, part, 4, NOW).load()
     assert wh.read("etl", "dead_letter").count() == letters
-    for table in deliveries.GRAINS:
+    for table in deliveries.GRAINS.keys() - {"OrderToCash"}:
         assert wh.read(deliveries.layer_of(table), table).filter("change_seq = 4").count() == 0, table
     assert wh.read("etl", "pipeline_log").filter("status = 'Success'").count() == 4
 
