@@ -1,11 +1,10 @@
 """Near-duplicate documents: all pairs whose word n-gram sets are alike, as classes and link counts.
 
 Texts with the same n-grams are one class from the start, so exact copies cost
-nothing further. Candidates come from a forest of MinHash prefix tries: every
-tree orders the classes by a signature of its own, and classes that share a
-prefix are compared. The prefix starts at full length and is shortened until
-the trees together find a pair at the threshold with the target recall. Groups
-of candidates are then verified with their whole n-gram sets.
+nothing further. Candidates come from several MinHash signatures of each class:
+classes that share the beginning of one are compared. How long that beginning
+is follows from the threshold and the target recall, and is the same for all
+classes. Groups of candidates are then verified with their whole n-gram sets.
 
 No pair is ever written out. Large buckets and large groups are cut into blocks
 and compared block against block, so each task holds a bounded number of texts,
@@ -14,7 +13,8 @@ a group of n different near copies that comes to n * n / ``BLOCK`` moved rows.
 
 Defined results: documents without a word have no links and are their own
 class; texts shorter than n words have one n-gram of all their words; repeated
-rows of one id are copies of each other.
+rows of one id are copies of each other, and documents without an id are linked
+like all others.
 """
 
 from __future__ import annotations
@@ -160,9 +160,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     signatures = Signatures(words, prefix_length(threshold, recall))
     sign = model_column(spark, signatures, "sign", "digest binary, size int, prefixes array<long>, marks binary")
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = rows.select("id", sign("text").alias("s")).select("id", "s.*").checkpoint()
+    rows = rows.withColumn("place", F.coalesce("id", F.xxhash64("text")))  # where to find the text of a class again
+    signed = rows.select("id", "place", sign("text").alias("s")).select("id", "place", "s.*").checkpoint()
     classes = signed.filter("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("size").alias("size"),
+        F.min("id").alias("first"), F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("size").alias("size"),
         F.any_value("prefixes").alias("prefixes"), F.any_value("marks").alias("marks")).checkpoint()
 
     # Candidates: classes that share a prefix and whose whole signatures agree well enough.
@@ -179,14 +180,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     groups = connected_components(ends, links, "digest").withColumnRenamed("label", "group")
 
     # Verification with whole n-gram sets, one text for each class.
-    members = groups.join(classes.select("digest", "first", "copies", "size"), "digest").checkpoint()
+    members = groups.join(classes.select("digest", "first", "place", "copies", "size"), "digest").checkpoint()
     sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("size").alias("grams"))
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("grams") / BLOCK_GRAMS))
     digest = model_column(spark, signatures, "digest", "digest binary")
-    texts = (rows.join(members.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-             .select("id", "text", digest("text")["digest"].alias("digest")).dropDuplicates(["id", "digest"]))
+    texts = (rows.join(members.select("place").distinct(), "place", "left_semi")
+             .select("place", "text", digest("text")["digest"].alias("digest")).dropDuplicates(["place", "digest"]))
     whole = (members.join(sizes.select("group", blocks.alias("blocks")), "group")
-             .join(texts.withColumnRenamed("id", "first"), ["first", "digest"]))
+             .join(texts, ["place", "digest"]))
 
     def verify(table: pa.Table) -> pa.Table:
         sets = [signatures.grams(t) for t in table["text"].to_pylist()]

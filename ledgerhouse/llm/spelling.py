@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from ledgerhouse.session import new_run_dir
 
 LARGEST_RANGE = 20_000  # words that one range of the list may hold while it can still be halved
-ROOT_ROUNDS = 6  # a form has ten times the count of its word, so 2 ** 6 steps lead from any word to its root
 
 RANGE = ["short", "first", "last", "fixed"]
 
@@ -197,10 +196,15 @@ def group_spellings(occurrences: DataFrame, word: str = "word", least_letters: i
         F.when(lead, -F.col("best.col1")).alias("form_n")).write.parquet(f"{folder}/forms")
     forms = spark.read.parquet(f"{folder}/forms")
 
-    # Each round doubles the steps from a word towards its root. Words that lead nowhere take no part.
-    steps = forms.filter("form IS NOT NULL").select("word", F.col("form").alias("root"))
-    for _ in range(ROOT_ROUNDS):
+    # Each round doubles the steps from a word towards its root, until none leads further.
+    steps, round_ = forms.filter("form IS NOT NULL").select("word", F.col("form").alias("root")), 0
+    while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        steps = steps.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
+        steps.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col(
+            "further").isNotNull().alias("moved")).write.parquet(f"{folder}/roots-{round_}")
+        found = spark.read.parquet(f"{folder}/roots-{round_}")
+        steps, round_ = found.select("word", "root"), round_ + 1
+        if found.filter("moved").isEmpty():
+            break
     return forms.join(steps, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -199,3 +199,10 @@ def test_words_are_counted_between_any_white_space(make_docs):
     texts = ["one two", "one\ntwo\tthree", " one  two ", "one\u00a0two", "\u4e2d\u6587 abc", "", " \n", None]
     counts = make_docs(texts).select("doc_id", mixing.word_count(F.col("text"))).orderBy("doc_id").collect()
     assert [n for _, n in counts] == [2, 3, 2, 2, 3, 0, 0, 0]
+
+
+def test_near_copies_without_an_id_are_linked(spark, make_docs):
+    words = [f"w{i}" for i in range(200)]
+    docs = make_docs([(None, " ".join(words)), (5, " ".join(words[1:])), (6, "something else")])
+    assert sorted((r.doc_id or 0, r.class_id, r.n_links) for r in similar.near_duplicates(docs).collect()) == [
+        (0, 5, 1), (5, 5, 1), (6, 6, 0)]

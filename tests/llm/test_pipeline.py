@@ -23,3 +23,11 @@ def test_stages_on_odd_rows(spark, sf001, make_docs):
         assert stage(spark, odd.limit(0), sf001).count() == 0, name
     kept = dict(corpus_pipeline.STAGES)["near_copies"](spark, odd, sf001)
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect())[-1] == (2, "the same words")
+
+
+def test_near_copies_are_decided_by_row(spark, sf001, make_docs):
+    docs = make_docs([(1, "one text of its own"), (1, "quite another text"), (None, "a copy without id"), (None, "a copy without id"),
+                      (7, "seven words that are here twice over"), (8, "seven words that are here twice over")])
+    kept = dict(corpus_pipeline.STAGES)["near_copies"](spark, docs, sf001).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, "a copy without id"), (1, "one text of its own"), (1, "quite another text"), (7, "seven words that are here twice over")]
