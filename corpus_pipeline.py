@@ -33,13 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document of smallest id in each class of near duplicates.
+    """Keep one document of each class of near duplicates, the one of smallest id.
 
-    Documents without an id are kept, and so is one row of each repeated id.
+    Rows are told apart by their whole content: different texts under one id are
+    different documents, and copies without an id are copies.
     """
-    heads = similar.near_duplicates(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.filter("doc_id is not null").join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    found = similar.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id").distinct(), "_row")
+    heads = found.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("head"))
+    return rows.join(heads.select("head._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
