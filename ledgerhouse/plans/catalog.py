@@ -38,12 +38,21 @@ def _star(spark: SparkSession, root: str) -> Star:
 
 # ---------------------------------------------------------------- silver
 
+def _loaded(spark: SparkSession, root: str, table: str, feed: str, *steps: str) -> DataFrame:
+    """Run the steps of a delivery into a new warehouse, dead letters included; returns the stored table."""
+    wh, feeds = Warehouse(spark, new_run_dir(spark, table)), _star(spark, root).feeds
+    delivery = deliveries.Delivery(wh, feeds, DEFAULT_LOAD_SEQ, run_clock(feeds, [feed]))
+    for step in steps:
+        getattr(delivery, step)()
+    return delivery.table(table)
+
+
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).silver_orders.select(*ORDER_COLUMNS)
+    return _loaded(spark, root, "silver_orders", "sage_orders", "load_orders").select(*ORDER_COLUMNS)
 
 
 def silver_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).silver_invoices.select(*INVOICE_COLUMNS)
+    return _loaded(spark, root, "silver_invoices", "sage_invoices", "load_orders", "load_invoices").select(*INVOICE_COLUMNS)
 
 
 def silver_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +78,7 @@ def silver_locations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_shipments(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).silver_shipments.select(*SHIPMENT_COLUMNS)
+    return _loaded(spark, root, "silver_shipments", "shipments", "load_shipments").select(*SHIPMENT_COLUMNS)
 
 
 def silver_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +124,8 @@ def dim_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_sales_order(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).fact_sales_order.select(
+    return _loaded(spark, root, "FactSalesOrder", "order_lines", "load_orders", "load_order_lines", "load_masters",
+                   "load_small_dimensions", "load_sales_fact").select(
         "OrderNumber", "OrderLineNumber", "DateKey", "OrderDate", "CustomerNaturalKey",
         "ProductSKU", "QuantityOrdered", "UnitPrice", "TotalAmount", "DiscountAmount", "Loading",
         "CurrencyCode")

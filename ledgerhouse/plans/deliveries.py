@@ -210,24 +210,34 @@ class Delivery:
         self.store("DimCurrency", gold.dim_currency(gold.currency_rates(within(sap, codes, "_code"))), codes)
 
     # ------------------------------------------------------------ facts
-    def load_facts(self) -> None:
-        """Fact rows of changed documents, and of those whose current dimension rows changed."""
-        orders, lines, shipments = (self.table(f"silver_{t}") for t in ("orders", "order_lines", "shipments"))
-        customers, products, places, vendors, currencies = (
-            self.table(t) for t in ("DimCustomer", "DimProduct", "DimLocation", "DimVendor", "DimCurrency"))
-        moved = {t: self.changed(t, GRAINS[t][0]).distinct() for t in GRAINS if t.startswith("Dim")}
+    def moved(self, dimension: str) -> DataFrame:
+        """Natural keys whose rows in a dimension changed."""
+        return self.changed(dimension, GRAINS[dimension][0]).distinct()
 
+    def load_sales_fact(self) -> DataFrame:
+        """Sales rows of changed orders, and of those whose current dimension rows changed; returns their numbers."""
+        orders, lines = self.table("silver_orders"), self.table("silver_order_lines")
         scope = values(self.changed("silver_orders", F.col("order_number").alias("OrderNumber")),
                        self.changed("silver_order_lines", "order_id"),
-                       within(orders, moved["DimCustomer"], "customer_natural_key").select("order_number"),
-                       within(orders, moved["DimLocation"], "warehouse_code").select("order_number"),
-                       within(orders, moved["DimCurrency"], "currency_code").select("order_number"),
-                       within(lines, moved["DimProduct"], "product_sku").select("order_id"))
+                       within(orders, self.moved("DimCustomer"), "customer_natural_key").select("order_number"),
+                       within(orders, self.moved("DimLocation"), "warehouse_code").select("order_number"),
+                       within(orders, self.moved("DimCurrency"), "currency_code").select("order_number"),
+                       within(lines, self.moved("DimProduct"), "product_sku").select("order_id"))
         calendar = gold.dim_date(self.wh.spark, *gold.business_years([(orders, ["order_date"])]))
         sold, parts = within(orders, scope, "order_number"), within(lines, scope, "order_id")
-        self.store("FactSalesOrder", gold.fact_sales_order(sold, parts, customers, products, places, currencies, calendar), scope)
+        self.store("FactSalesOrder", gold.fact_sales_order(
+            sold, parts, *(self.table(t) for t in ("DimCustomer", "DimProduct", "DimLocation", "DimCurrency")), calendar), scope)
         record_rejects(self.wh, to_dead_letters(gold.sales_fact_rejects(sold, parts, calendar), "gold", "FactSalesOrder",
                                                 "OrderDate is null or outside the calendar", self.now))
+        return scope
+
+    def load_facts(self) -> None:
+        """Rows of changed documents, and of those whose current dimension rows changed."""
+        orders, lines, shipments = (self.table(f"silver_{t}") for t in ("orders", "order_lines", "shipments"))
+        customers, products, places, vendors, currencies = (
+            self.table(t) for t in ("DimCustomer", "DimProduct", "DimLocation", "DimVendor", "DimCurrency"))
+        moved = {t: self.moved(t) for t in GRAINS if t.startswith("Dim")}
+        scope = self.load_sales_fact()
 
         sent = values(self.changed("silver_shipments", F.col("shipment_number").alias("ShipmentNumber")),
                       within(shipments, scope, "order_natural_key").select("shipment_number"),

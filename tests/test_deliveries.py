@@ -94,5 +94,17 @@ def test_deliveries_equal_one_build_over_everything_landed(spark, sf0001):
     assert wh.read("etl", "pipeline_log").filter("status = 'Success'").count() == 4
 
 
+def test_loads_record_dead_letters_once(spark, sf0001):
+    feeds, wh = Feeds(spark, sf0001), Warehouse(spark, tempfile.mkdtemp(prefix="letters-test-"))
+    for _ in range(2):  # a rerun adds nothing
+        load = deliveries.Delivery(wh, feeds, 1, NOW)
+        load.load_orders()
+        load.load_shipments()
+    bad = [feeds(f).filter(F.col(k).isNull()).distinct().count() for f, k in [
+        ("sage_orders", "OrderID"), ("sap_orders", "VBELN"), ("shipments", "order_id")]]
+    assert wh.read("etl", "dead_letter").select("source_system", "source_table", "payload").distinct().count() == sum(bad)
+    assert wh.read("silver", "silver_orders").count() == load.table("silver_orders").count()
+
+
 def test_role_filter_keeps_all_columns(spark, sf0001):
     assert catalog.role_filter(spark, sf0001).columns == catalog.state_transitions(spark, sf0001).columns
