@@ -11,7 +11,7 @@ from ledgerhouse.plans import views
 from ledgerhouse.plans.silver import (INVENTORY_COLUMNS, INVOICE_COLUMNS, LINE_COLUMNS,
                                       ORDER_COLUMNS, PO_COLUMNS, SHIPMENT_COLUMNS)
 from ledgerhouse.plans.star import Star
-from ledgerhouse.plans import deliveries, lookback, mapping, pipeline
+from ledgerhouse.plans import accounts, deliveries, lookback, mapping, parking, pipeline, repair, trends
 from ledgerhouse.plans.gold import readable_rates
 from ledgerhouse.session import new_run_dir
 from ledgerhouse.sources.sinks import Warehouse, export_screen
@@ -790,3 +790,55 @@ def screen_export_all(spark: SparkSession, root: str) -> DataFrame:
     return _union([export_screen(view(spark, root), fields, f"{folder}/{name}").select(
         F.lit(name).alias("screen_id"), F.array(*[F.col(f).cast("string") for f, _ in fields]).alias("cells"))
         for name, (view, fields) in screens.items()])
+
+
+def sales_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gross margin per product category in US dollars."""
+    s = _star(spark, root)
+    return accounts.sales_margin(s.silver_orders, s.silver_order_lines, s.silver_products, readable_rates(s.feeds("sap_orders")))
+
+
+def company_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """One account per company across both ERPs: orders, their value and open receivables."""
+    s = _star(spark, root)
+    return accounts.company_accounts(s.feeds("partner_feed"), s.silver_orders, s.silver_invoices,
+                                     readable_rates(s.feeds("sap_orders")))
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and their value in each status at every month's end."""
+    feeds = _star(spark, root).feeds
+    return trends.order_status_history(feeds("sage_orders"), feeds("sap_orders"))
+
+
+def stock_movement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly stock changes that receipts and shipments explain, and the rest."""
+    s = _star(spark, root)
+    return trends.stock_movement_audit(s.feeds("stock_readings"), s.feeds("shipments"), s.feeds("po_lines"), s.silver_purchase_orders)
+
+
+def gold_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Order changes that reached gold within four hours, later, or not yet."""
+    feeds = _star(spark, root).feeds
+    return trends.gold_freshness(feeds("sage_orders"), feeds("sap_orders"), runs.fold_run_log(feeds("job_runs")))
+
+
+def job_duration_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Duration percentiles of each job over the last 30 days, from stored daily summaries."""
+    wh = Warehouse(spark, new_run_dir(spark, "durations"))
+    wh.publish("etl", "job_durations", runs.summarise_durations(_runs(spark, root)[1]))
+    return runs.duration_trend(wh.current("etl", "job_durations"))
+
+
+def dead_letter_reprocess(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that came before their order, and what became of them at later loads."""
+    found = parking.catch_up(Warehouse(spark, new_run_dir(spark, "parking")), _star(spark, root).feeds)
+    if found is None:  # the feeds have no rows
+        return spark.createDataFrame([], parking.LETTER_SCHEMA)
+    return found.select(*parking.LETTER)
+
+
+def warehouse_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that cursor loads left missing or outdated; all are reloaded."""
+    wh, feeds = Warehouse(spark, new_run_dir(spark, "repair")), _star(spark, root).feeds
+    return _union([repair.load_and_repair(wh, feeds(name), name, registry.FEEDS_BY_NAME[name].cursor) for name in repair.DOCUMENT_KEYS])

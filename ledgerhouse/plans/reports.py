@@ -171,24 +171,30 @@ def shipment_lead_time(shipments: DataFrame, orders: DataFrame) -> DataFrame:
         F.count_if(days < 0).cast("long").alias("early_shipments"))
 
 
-def revenue_in_usd(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Monthly order value per source in US dollars, at the rate known on each order's date.
+def with_usd_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ``usd_rate``: the rate into US dollars known on each order's date, null if there was none.
 
     A rate holds for a whole day, so the history is worked out for distinct days
     and currencies: one running maximum over (date, change time, rate) per
     currency. Orders then find their rate by an equality join.
     """
-    dated = orders.filter("order_date IS NOT NULL").select(
-        "order_date", "source_system", "total_amount", F.coalesce(F.upper("currency_code"), F.lit("USD")).alias("currency"))
+    asking = orders.withColumn("_currency", F.coalesce(F.upper("currency_code"), F.lit("USD")))
     days = rates.filter("RateDate IS NOT NULL").groupBy(F.col("CurrencyCode").alias("_code"), F.col("RateDate").alias("_day")).agg(
         F.max(F.struct("AUDAT", "MODIFIED_TS", "ExchangeRate")).alias("_rate"))
-    asked = dated.filter("currency <> 'USD'").select(F.col("currency").alias("_code"), F.col("order_date").alias("_day")).distinct()
+    asked = asking.filter("_currency <> 'USD' AND order_date IS NOT NULL").select(
+        F.col("_currency").alias("_code"), F.col("order_date").alias("_day")).distinct()
     known = F.max("_rate").over(Window.partitionBy("_code").orderBy("_day"))
     history = days.unionByName(asked, allowMissingColumns=True).select("_code", "_day", known["ExchangeRate"].alias("_found")).distinct()
-    priced = dated.join(history, (F.col("currency") == F.col("_code")) & (F.col("order_date") == F.col("_day")), "left")
-    rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("_found"))
-    value = F.round(F.col("total_amount") * rate, 4)
-    return priced.groupBy(F.trunc("order_date", "month").alias("order_month"), "source_system").agg(
+    rate = F.when(F.col("_currency") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("_found"))
+    return asking.join(history, (F.col("_currency") == F.col("_code")) & (F.col("order_date") == F.col("_day")), "left").select(
+        *orders.columns, rate.alias("usd_rate"))
+
+
+def revenue_in_usd(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly order value per source in US dollars, at the rate known on each order's date."""
+    value = F.round(F.col("total_amount") * F.col("usd_rate"), 4)
+    return with_usd_rate(orders.filter("order_date IS NOT NULL"), rates).groupBy(
+        F.trunc("order_date", "month").alias("order_month"), "source_system").agg(
         F.count("*").alias("order_count"), F.count_if(value.isNull()).alias("unconverted_count"),
         F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,4)").alias("amount_usd"))
 

@@ -80,14 +80,18 @@ def _by_priority(frames: list[DataFrame], key: str, stage_order: str | None) ->
     return best.drop("_prio", "_cursor", *[t for t in tie if t != key])
 
 
+def order_changes(sage: DataFrame, sap: DataFrame, tie=("landed_at",)) -> list[DataFrame]:
+    """Every landed change of an order in canonical columns, its change time as ``_cursor``: Sage rows, then SAP rows."""
+    extra = [(t, quote(t)) for t in tie]
+    return [project(sage, [*SAGE_ORDER_MAP.items(), ("_cursor", "LastModified"), *extra]),
+            project(sap, [*SAP_ORDER_MAP.items(), ("_cursor", "MODIFIED_TS"), *extra])]
+
+
 def silver_orders(sage: DataFrame, sap: DataFrame, stage_order: str | None = None) -> DataFrame:
     """One canonical row per non-null order number: newest change per source,
     Sage over SAP on equal numbers. Values are not trimmed; deletions are kept."""
-    tie = [stage_order] if stage_order else ["landed_at"]
-    extra = [(t, quote(t)) for t in tie]
-    s = project(sage, [*SAGE_ORDER_MAP.items(), ("_cursor", "LastModified"), *extra])
-    p = project(sap, [*SAP_ORDER_MAP.items(), ("_cursor", "MODIFIED_TS"), *extra])
-    merged = _by_priority([s, p], "order_number", stage_order)
+    changes = order_changes(sage, sap, [stage_order] if stage_order else ["landed_at"])
+    merged = _by_priority(changes, "order_number", stage_order)
     return merged.select(
         F.col("order_number").alias("natural_key"), "source_system",
         F.col("order_number").alias("source_id"), "order_number", "customer_natural_key",
