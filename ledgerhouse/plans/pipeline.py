@@ -31,7 +31,7 @@ from ledgerhouse.operators.deadletters import to_dead_letters
 from ledgerhouse.operators.scd import scd2_merge
 from ledgerhouse.operators.staging import payload, stage
 from ledgerhouse.operators.versions import changed_rows, current_rows
-from ledgerhouse.plans import gold, silver
+from ledgerhouse.plans import gold, silver, views
 from ledgerhouse.plans.star import BUSINESS_DATES
 from ledgerhouse.sources import registry
 from ledgerhouse.sources.feeds import Feeds
@@ -396,14 +396,33 @@ def gold_counts(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+# ---------------------------------------------------------------- views
+
+def publish_views(wh: Warehouse) -> DataFrame:
+    """Store the serving views of the present warehouse as new snapshots; returns (table_name, row_count)."""
+    table = lambda name: stored_table(wh, "gold", name)
+    customers, products, places = table("DimCustomer"), table("DimProduct"), table("DimLocation")
+    built = {
+        "sales_orders_list": views.sales_orders_list(table("FactSalesOrder"), customers, products, places),
+        "invoices_list": views.invoices_list(stored_table(wh, "silver", "silver_invoice"), customers),
+        "inventory_summary": views.inventory_summary(table("FactInventory"), products, places, table("DimDate")),
+        "customer_orders": views.customer_orders(table("FactSalesOrder"), customers, products),
+        "procurement_summary": views.procurement_summary(table("FactProcurement"), table("DimVendor"), products, table("DimCurrency")),
+        "shipment_tracking": views.shipment_tracking(table("FactShipment"), customers, products, places),
+    }
+    counts = [(name, wh.spark.read.parquet(wh.publish("views", name, view)).count()) for name, view in built.items()]
+    return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 # ---------------------------------------------------------------- whole chain
 
 def run_full(wh: Warehouse, feeds: Feeds, load_id: str, load_seq: int, now: datetime) -> DataFrame:
-    """Raw feeds to gold under one load id; returns (step, table_name, rows)."""
+    """Raw feeds to gold and the serving views under one load id; returns (step, table_name, rows)."""
     with Logged(wh, "full_run", now, load_id) as run:
         b = run_bronze_load(wh, feeds, load_id, load_seq, now)
         s = run_silver_transform(wh, feeds, now, load_id)
         g = run_gold_load(wh, feeds, now, load_id)
+        v = publish_views(wh)
         run.rows = int(b.agg(F.sum("rows_staged")).first()[0] or 0)
     return _union([
         b.select(F.lit("bronze").alias("step"),
@@ -411,6 +430,7 @@ def run_full(wh: Warehouse, feeds: Feeds, load_id: str, load_seq: int, now: date
                  F.col("rows_staged").alias("rows")),
         s.select(F.lit("silver").alias("step"), "table_name", F.col("rows_written").alias("rows")),
         g.select(F.lit("gold").alias("step"), "table_name", F.col("row_count").alias("rows")),
+        v.select(F.lit("views").alias("step"), "table_name", F.col("row_count").alias("rows")),
     ])
 
 

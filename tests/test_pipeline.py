@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from ledgerhouse.plans import gold, pipeline, silver
+from ledgerhouse.plans import catalog, gold, pipeline, silver
+from ledgerhouse.session import new_run_dir
 from ledgerhouse.sources.feeds import Feeds
 from ledgerhouse.sources.registry import BRONZE_FEEDS
 from ledgerhouse.sources.schemas import FEED_SCHEMAS
@@ -217,3 +218,16 @@ def test_feed_without_rows_loads_nothing(spark, sf0001):
     spec = BRONZE_FEEDS[0]
     got = pipeline.run_bronze_load(wh, lambda name: feeds(name).limit(0), "L1", 1, datetime(2025, 6, 30), specs=[spec])
     assert [r.rows_staged for r in got.collect()] == [0]
+
+
+def test_full_run_ends_with_the_views(spark, sf0001):
+    wh, feeds = Warehouse(spark, new_run_dir(spark, "full")), Feeds(spark, sf0001)
+    steps = pipeline.run_full(wh, feeds, "load-00001", 1, catalog.run_clock(feeds))
+    rows = {r.table_name: r.rows for r in steps.filter("step = 'views'").collect()}
+    assert len(rows) == 6
+    for name in ("sales_orders_list", "invoices_list", "shipment_tracking"):
+        want = getattr(catalog, name)(spark, sf0001)
+        got = wh.current("views", name)
+        fields = [c for c in want.columns if c != "RowCreatedDate"]
+        assert rows[name] == want.count()
+        assert got.select(fields).exceptAll(want.select(fields)).isEmpty()

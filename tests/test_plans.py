@@ -8,7 +8,8 @@ from ledgerhouse.plans import catalog
 # queries that run the pipeline or write files while they are built
 EAGER = {"bronze_load_run", "silver_transform_run", "gold_load_run", "etl_full_run",
          "etl_restart_after_stop", "screen_export_run", "invoice_screen_export", "shipment_screen_export",
-         "purchase_screen_export", "stock_screen_export", "partner_clusters"}
+         "purchase_screen_export", "stock_screen_export", "partner_clusters",
+         "dead_letter_reprocess", "warehouse_repair"}
 LAZY = sorted(n for n in dir(catalog) if not n.startswith("_") and callable(getattr(catalog, n))
               and getattr(getattr(catalog, n), "__module__", "") == catalog.__name__
               and n not in EAGER and n not in {"latest", "feed_clock", "run_clock"})
