@@ -124,7 +124,12 @@ def dim_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_sales_order(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).fact_sales_order.select(
+    """Load the sales fact into a new warehouse, dead letters included; returns the stored rows."""
+    s, wh = _star(spark, root), Warehouse(spark, new_run_dir(spark, "fact_sales_order"))
+    pipeline.load_sales_fact(wh, s.silver_orders, s.silver_order_lines, s.dim_customer, s.dim_product, s.dim_location,
+                             s.dim_currency, s.order_calendar, run_clock(s.feeds, ["sage_orders", "sap_orders"]))
+    stored = pipeline.stored_table(wh, "gold", "FactSalesOrder")
+    return (s.fact_sales_order if stored is None else stored).select(
         "OrderNumber", "OrderLineNumber", "DateKey", "OrderDate", "CustomerNaturalKey",
         "ProductSKU", "QuantityOrdered", "UnitPrice", "TotalAmount", "DiscountAmount", "Loading",
         "CurrencyCode")
@@ -579,7 +584,7 @@ def point_in_time_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_month_region(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return reports.revenue_by_month_region(s.fact_sales_order, s.dim_customer, s.dim_currency)
+    return reports.revenue_by_month_region(s.fact_sales_order, s.dim_customer)
 
 
 def inventory_value_by_site(spark: SparkSession, root: str) -> DataFrame:

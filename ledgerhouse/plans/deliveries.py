@@ -207,7 +207,8 @@ class Delivery:
         sap = self.landed("sap_orders").withColumn("_code", F.upper("WAERS"))
         codes = values(self.landed("sap_orders", True).select(F.upper("WAERS").alias("CurrencyCode")),
                        self.wh.spark.range(1).select(F.lit("USD")))
-        self.store("DimCurrency", gold.dim_currency(gold.currency_rates(within(sap, codes, "_code"))), codes)
+        rates = gold.currency_rates(within(sap, codes, "_code"))
+        self.store("DimCurrency", gold.dim_currency(rates).filter("CurrencyKey > 0"), codes)
 
     # ------------------------------------------------------------ facts
     def load_facts(self) -> None:

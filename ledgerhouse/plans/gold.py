@@ -86,7 +86,9 @@ def currency_rates(sap_orders: DataFrame) -> DataFrame:
 
 
 def seed_currency(spark: SparkSession) -> DataFrame:
-    return literal_rows(spark, [(1, "USD", "US Dollar", 1, None, True)],
+    """US dollars, and the Unknown member that facts with an unmatched currency refer to."""
+    return literal_rows(spark, [(1, "USD", "US Dollar", 1, None, True),
+                                (UNKNOWN_KEY, UNKNOWN, UNKNOWN, None, None, True)],
                         "CurrencyKey long, CurrencyCode string, CurrencyName string, "
                         "ExchangeRate decimal(18,8), RateDate date, IsCurrent boolean")
 

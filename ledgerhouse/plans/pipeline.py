@@ -308,6 +308,16 @@ def _merge_fact(wh: Warehouse, table: str, rows: DataFrame, surrogate: str) -> i
                        partition_by=["DateMonth"])
 
 
+def load_sales_fact(wh: Warehouse, orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame,
+                    locations: DataFrame, currencies: DataFrame, calendar: DataFrame, now: datetime) -> int:
+    """Store the sales fact; rows without a date in the calendar become dead
+    letters. A rerun adds neither twice. Returns the number of rows written."""
+    record_rejects(wh, to_dead_letters(gold.sales_fact_rejects(orders, lines, calendar), "gold", "FactSalesOrder",
+                                       "OrderDate is null or outside the calendar", now))
+    return _merge_fact(wh, "FactSalesOrder", gold.fact_sales_order(
+        orders, lines, customers, products, locations, currencies, calendar), "SalesOrderKey")
+
+
 def load_order_lines(wh: Warehouse, feeds: Feeds) -> None:
     """Silver order lines of the stored orders, over every line delivered so far."""
     orders = wh.read("silver", "silver_sales_order")
@@ -370,12 +380,8 @@ def run_gold_load(wh: Warehouse, feeds: Feeds, now: datetime, load_id: str | Non
         lines = silver_rows["silver_order_line"]
         written = 0
         if orders is not None:
-            record_rejects(wh, to_dead_letters(
-                gold.sales_fact_rejects(orders, lines, calendar), "gold", "FactSalesOrder",
-                "OrderDate is null or outside the calendar", now))
-            written += _merge_fact(wh, "FactSalesOrder", gold.fact_sales_order(
-                orders, lines, cur["DimCustomer"], cur["DimProduct"], cur["DimLocation"],
-                cur["DimCurrency"], calendar), "SalesOrderKey")
+            written += load_sales_fact(wh, orders, lines, cur["DimCustomer"], cur["DimProduct"],
+                                       cur["DimLocation"], cur["DimCurrency"], calendar, now)
             written += _merge_fact(wh, "FactShipment", gold.fact_shipment(
                 silver_rows["silver_shipment"], orders, lines, cur["DimCustomer"],
                 cur["DimProduct"], cur["DimLocation"]), "ShipmentKey")

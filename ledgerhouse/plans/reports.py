@@ -14,20 +14,16 @@ from ledgerhouse.operators.dedup import latest_per_key
 from ledgerhouse.operators.running import total_before
 
 
-def revenue_by_month_region(fact: DataFrame, customers: DataFrame, currencies: DataFrame
-                            ) -> DataFrame:
+def revenue_by_month_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly totals by the current region of each fact row's customer and by
     order currency; different currencies are never added."""
     version = customers.select(F.col("CustomerKey").alias("_ck"), F.col("NaturalKey").alias("_nk"))
     current = customers.filter("IsCurrent").select(F.col("NaturalKey").alias("_cnk"),
                                                    F.col("Region").alias("region"))
-    cur = F.broadcast(currencies.select(F.col("CurrencyKey").alias("_xk"),
-                                        F.col("CurrencyCode").alias("_xcode")))
     j = (fact.join(version, fact["CustomerKey"] == version["_ck"], "left")
-         .join(current, F.col("_nk") == current["_cnk"], "left")
-         .join(cur, fact["CurrencyKey"] == cur["_xk"], "left"))
+         .join(current, F.col("_nk") == current["_cnk"], "left"))
     return (j.groupBy(F.trunc("OrderDate", "month").alias("order_month"), "region",
-                      F.coalesce(F.col("_xcode"), F.col("CurrencyCode")).alias("currency_code"))
+                      F.col("CurrencyCode").alias("currency_code"))
             .agg(F.count_distinct("OrderNumber").cast("long").alias("order_count"),
                  F.sum("TotalAmount").cast("decimal(38,4)").alias("total_amount")))
 

@@ -1,4 +1,4 @@
--- Type 1 currencies upserted from the SAP order rates onto the seeded USD row.
+-- Type 1 currencies upserted from the SAP order rates onto the seeded USD row, and the Unknown member.
 WITH rates AS (
   SELECT CurrencyCode, ExchangeRate, RateDate FROM (
     SELECT *, row_number() OVER (PARTITION BY CurrencyCode
@@ -20,3 +20,4 @@ currency AS (
                CAST(1 AS DECIMAL(18,8)) AS ExchangeRate, CAST(NULL AS DATE) AS RateDate) s
   FULL OUTER JOIN rates r ON s.CurrencyCode = r.CurrencyCode)
 SELECT * FROM currency
+UNION ALL SELECT 'Unknown', 'Unknown', NULL, NULL, true

@@ -85,6 +85,15 @@ def test_currency_name_never_overwritten(spark):
     assert got["EUR"].CurrencyName == "Euro" and got["EUR"].CurrencyKey != got["USD"].CurrencyKey
 
 
+def test_unknown_currency_is_seeded_once_and_takes_no_rate(spark):
+    rates = spark.createDataFrame([("UNKNOWN", Decimal("2"), date(2024, 1, 1))],
+                                  "CurrencyCode string, ExchangeRate decimal(18,8), RateDate date")
+    first = gold.dim_currency(rates)
+    again = {r.CurrencyCode: r for r in gold.dim_currency(rates, first).collect()}
+    assert again["Unknown"].CurrencyKey == -1 and again["Unknown"].ExchangeRate is None and again["Unknown"].RateDate is None
+    assert len(again) == 3 and again["UNKNOWN"].CurrencyKey > 1
+
+
 def test_rate_parsing(spark):
     from ledgerhouse.functions.text import parse_rate
     df = spark.createDataFrame([("1,0845",), ("1.5",), ("",), ("abc",), (None,)], "r string")

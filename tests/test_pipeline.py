@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from ledgerhouse.plans import catalog, gold, pipeline, silver
+from ledgerhouse.plans.star import Star
 from ledgerhouse.session import new_run_dir
 from ledgerhouse.sources.feeds import Feeds
 from ledgerhouse.sources.registry import BRONZE_FEEDS
@@ -31,6 +32,22 @@ def _counts(df):
     return {r.table_name: r.row_count for r in df.collect()}
 
 
+def test_sales_fact_load_records_undated_orders_and_repeats_nothing(spark, sf0001):
+    star, wh, now = Star(spark, sf0001), Warehouse(spark, new_run_dir(spark, "sales-fact")), datetime(2025, 6, 30)
+    # One order in seven loses its date for the test.
+    orders = star.silver_orders.withColumn("order_date", F.when(F.crc32("order_number") % 7 > 0, F.col("order_date")))
+    load = lambda: pipeline.load_sales_fact(wh, orders, star.silver_order_lines, star.dim_customer, star.dim_product,
+                                            star.dim_location, star.dim_currency, star.order_calendar, now)
+    written = load()
+    rows = gold.sales_fact_rows(orders, star.silver_order_lines)
+    undated = rows.filter("OrderDate IS NULL").count()
+    letters = lambda: wh.read("etl", "dead_letter").filter("source_table = 'FactSalesOrder'").count()
+    assert undated > 0 and letters() == undated and written == rows.count() - undated
+    assert load() == 0 and letters() == undated
+    fact = pipeline.stored_table(wh, "gold", "FactSalesOrder")
+    assert fact.count() == written == fact.select("SalesOrderKey").distinct().count()
+
+
 def test_two_loads_and_reruns(spark, sf0001):
     run = tempfile.mkdtemp(prefix="pipeline-test-")
     first, second = f"{run}/land1", f"{run}/land2"
