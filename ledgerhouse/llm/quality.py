@@ -1,51 +1,80 @@
 """Quality scores: logistic regression over hashed word n-grams.
 
-Every white-space separated word counts twice: as written, and as a shape that
-keeps case, digits and punctuation but not the letters (``Hello!!`` is ``Aa!``).
-A word that repeats the one before has a shape of its own. Single words, shapes
-and runs of two and three shapes are hashed into a fixed number of slots.
-Weights are learned one text at a time by follow-the-regularised-leader
-updates, which leave most of them at exactly zero, and a text's score is a
-sparse dot product.
+Words are separated by white space; in scripts written without spaces each
+character is a word. Single words and pairs of neighbours count as written. All
+words also count as shapes, which keep case, digits and punctuation but not the
+letters (``Hello!!`` is ``Aa!``), alone and in runs of two and three; a word that
+repeats the one before has a shape of its own. All are hashed into a fixed
+number of slots. Weights are learned one text at a time by
+follow-the-regularised-leader updates, which leave most of them at exactly zero,
+and a text's score is a sparse dot product.
 
 Defined results: null and empty texts get the score of no evidence at all, texts
-of any length are read whole, and equal texts get equal scores.
+of any length are read whole, and equal texts get equal scores. A column that
+has the name of the result is replaced; all others stay.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.texts import labelled_sample, model_column, span_hashes
+from ledgerhouse.llm.texts import labelled_sample, model_column, span_hashes, word_characters
 
 SLOTS = 1 << 20
 SHIFT = np.uint64(64 - 20)
-SCALE = 4.0  # a text's shares of each slot, summed over the four kinds of n-gram, add up to four times this
+KINDS = 5
+SCALE = 4.0  # what a text's shares of the slots add up to, for each kind of n-gram
+
+
+@cache
+def shapes() -> tuple[np.ndarray, np.ndarray]:
+    """For every character its shape, and whether it is part of a word.
+
+    Letters and their marks are ``a``, capitals ``A``, digits ``0``, and the rest stands for itself.
+    """
+    kinds = [unicodedata.category(chr(c)) for c in range(sys.maxunicode + 1)]
+    stands = {"Lu": "A", "Lt": "A"}
+    shape = np.fromiter((ord(stands.get(k) or {"L": "a", "M": "a", "N": "0"}.get(k[0]) or chr(c))
+                         for c, k in enumerate(kinds)), np.uint32)
+    return shape, np.fromiter((k[0] != "Z" and k != "Cc" for k in kinds), bool)
+
 
-# Shape of each byte: lower-case letters (and all non-ASCII bytes) a, capitals A, digits 0, the rest itself.
-SHAPE = np.array([ord("A" if 65 <= b <= 90 else "a" if 97 <= b <= 122 or b >= 128 else "0" if 48 <= b <= 57 else chr(b))
-                  for b in range(256)], np.uint8)
+def runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of two and of three words that begin at each word."""
+    after = np.append(words[1:], np.uint64(0))
+    pairs = words * np.uint64(31) + after
+    return pairs, pairs * np.uint64(31) + np.append(after[1:], np.uint64(0))
 
 
 def features(text: str | None) -> np.ndarray:
-    """Slots of a text's n-grams, one row for each kind: words, shapes, pairs and triples of shapes."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    word = data > 32
-    words = span_hashes(data, word)
+    """Slots of a text's n-grams, one row for each kind: words, their pairs, shapes, pairs and triples of shapes."""
+    text, (shape_of, inside), alone = text or "", shapes(), None
+    if text.isascii():
+        data = np.frombuffer(text.encode(), np.uint8)
+    else:
+        data = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        alone = word_characters()[1][data]
+    word = inside[data]
+    words = span_hashes(data, word, alone)
     if not len(words):
-        return np.zeros((4, 0), np.int64)
-    shape = SHAPE[data]
+        return np.zeros((KINDS, 0), np.int64)
+    shape = shape_of[data]
     kept = np.ones(len(data), bool)
     kept[1:] = shape[1:] != shape[:-1]  # runs of one kind count once
-    shapes = span_hashes(shape[kept], word[kept])
-    shapes[1:][words[1:] == words[:-1]] ^= np.uint64(1)
-    after = np.append(shapes[1:], np.uint64(0))
-    pairs = shapes * np.uint64(31) + after
-    triples = pairs * np.uint64(31) + np.append(after[1:], np.uint64(0))
-    kinds = np.arange(1, 5, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
-    return ((np.stack([words, shapes, pairs, triples]) ^ kinds) * np.uint64(0x94D049BB133111EB) >> SHIFT).astype(np.int64)
+    if alone is not None:
+        kept[1:] |= alone[1:] | alone[:-1]
+        alone = alone[kept]
+    forms = span_hashes(shape[kept], word[kept], alone)
+    forms[1:][words[1:] == words[:-1]] ^= np.uint64(1)
+    rows = np.stack([words, runs(words)[0], forms, *runs(forms)])
+    kinds = np.arange(1, KINDS + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    return ((rows ^ kinds) * np.uint64(0x94D049BB133111EB) >> SHIFT).astype(np.int64)
 
 
 class FollowTheLeader:

@@ -119,3 +119,23 @@ def test_quality_is_learned_from_shapes_and_repeats(spark, make_docs):
     assert odd[0].quality == odd[1].quality and all(0 <= r.quality <= 1 for r in odd)
     blank = quality.train_quality_model(docs, labels.limit(0))
     assert quality.score_quality(docs, blank).first().quality == 0.5
+
+
+@pytest.mark.parametrize("pairs, gap", [((("ka", "lo"), ("mi", "ra")), " "), ((("天", "地"), ("山", "水")), "")])
+def test_quality_sees_the_order_of_words(pairs, gap):
+    """Made-up texts of equal words: good ones have them in one order, poor ones in the other. The second
+    script has no spaces, so each character is a word."""
+    r, texts, labels = random.Random(4), [], []
+    for i in range(400):
+        chosen = [p if i % 2 else p[::-1] for p in r.choices(pairs, k=r.randint(5, 30))]
+        texts.append((gap + "。" + gap).join(gap.join(p) for p in chosen))
+        labels.append(i % 2)
+    model = quality.FollowTheLeader()
+    model.learn(texts[:300], labels[:300])
+    assert [int(s >= 0.5) for s in model.score(texts[300:])[0]] == labels[300:]
+
+
+def test_quality_has_one_feature_of_each_kind_for_every_word():
+    for text, n in [(None, 0), (" 　\n", 0), ("Hello world", 2), ("Héllo wörld", 2), ("很好很好", 4), ("ok 很好", 3)]:
+        assert quality.features(text).shape == (quality.KINDS, n)
+    assert (quality.features("plain words")[2:] == quality.features("pläin wörds")[2:]).all()
