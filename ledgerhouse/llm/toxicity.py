@@ -5,7 +5,8 @@ classes (insult, threat, target, negation, reporting verb), and small
 transducers read a clause word by word: one for who is addressed, one for
 negation, one for reported speech. Composed, they form one machine that gives
 every insult or threat of a clause a factor: more when someone is addressed,
-less when it is denied or only reported. A text is judged by how far the weight
+less when it is denied or only reported. In scripts without spaces a word may
+begin at any character. A text is judged by how far the weight
 of its matched clauses passes what chance explains at its length, turned into a
 probability by a logistic curve fitted to the labels.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -25,7 +27,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.texts import model_column
+from ledgerhouse.llm.texts import UNSPACED, model_column
 
 # Word classes in English, German, Spanish and French.
 CLASSES = {
@@ -46,8 +48,19 @@ DENIED = {(0, "negation"): (2, 1), (2, "insult"): (0, 0.6), (1, "insult"): (0, 0
           (1, "threat"): (0, 0.2), (2, "other"): (1, 1), (1, "other"): (0, 1)}
 REPORTED = {(0, "report"): (1, 1), (1, "insult"): (1, 0.7), (1, "threat"): (1, 0.5)}
 
-WORD = re.compile(r"[^\W\d_]+")
-CLAUSE = re.compile(r"[.!?;:\n]+")
+ALONE = "".join(f"{chr(a)}-{chr(b)}" for a, b in UNSPACED)
+UNSPACED_WORD = 6  # characters looked at from each character of a script without spaces
+WORD = re.compile(rf"(?=([{ALONE}]{{1,{UNSPACED_WORD}}}))[{ALONE}]|[^\W\d_{ALONE}]+")
+CLAUSE = re.compile(r"[.!?;:\n。！？；：؟।။።]+")
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text; in scripts without spaces, the characters that follow each character, itself included."""
+    return [m[1] or m[0] for m in WORD.finditer(text)]
+
+
+def unspaced(word: str) -> bool:
+    return any(a <= ord(word[0]) <= b for a, b in UNSPACED)
 
 
 def compose(*machines: dict) -> dict:
@@ -76,10 +89,11 @@ def learn_stems(bad: list[tuple[object, set[str]]], good: list[tuple[object, set
     few toxic texts, however many the others have, and its ordinary words do
     not count as marks. From the shortest such prefix the search goes on to
     longer ones as long as few letters can follow; where many can, a stem ends
-    and endings begin.
+    and endings begin. Stems have three letters or more, or two characters of a
+    script without spaces.
     """
     def prefixes(words: set[str]) -> set[str]:
-        return {w[:k] for w in words for k in range(3, min(len(w), 16) + 1)}
+        return {w[:k] for w in words for k in range(2 if unspaced(w) else 3, min(len(w), 16) + 1)}
 
     # Near copies mostly agree in the two words of smallest checksum.
     bad, good = ([*{tuple(sorted(w, key=lambda x: crc32(x.encode()))[:2]): (k, w) for k, w in texts}.values()]
@@ -128,7 +142,8 @@ class ClauseGrammar:
     def _index(self) -> None:
         self.finder = ahocorasick.Automaton()
         for word in [*self.stems, *CLASSES["threat"].split()]:
-            self.finder.add_word(word, len(word))
+            # how far back the word before must have ended; without spaces, anywhere
+            self.finder.add_word(word, sys.maxsize if unspaced(word) else len(word))
         self.finder.make_automaton()
 
     def __getstate__(self):
@@ -143,7 +158,7 @@ class ClauseGrammar:
         state, total = (0, 0, 0), 0.0
         for word in words:
             kind, weight = self.kinds.get(word, "other"), THREAT_WEIGHT
-            if stem := next((word[:k] for k in range(3, len(word) + 1) if word[:k] in self.stems), None):
+            if stem := next((word[:k] for k in range(2, len(word) + 1) if word[:k] in self.stems), None):
                 kind, weight = "insult", self.stems[stem]
             state, factor = self.machine[state, kind]
             total += weight * factor if kind in ("insult", "threat") else 0.0
@@ -154,7 +169,7 @@ class ClauseGrammar:
         low = (text or "").lower()
         if not any(end < n or not low[end - n].isalpha() for end, n in self.finder.iter(low)):
             return []
-        scored = ((c.strip(), self.clause(WORD.findall(c))) for c in CLAUSE.split(low))
+        scored = ((c.strip(), self.clause(words_of(c))) for c in CLAUSE.split(low))
         return [(c, w) for c, w in scored if w > 0]
 
     def measure(self, texts: list[str | None]) -> tuple[list[float], list[int], list[int]]:
@@ -238,7 +253,7 @@ def train_toxicity_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_i
         return ClauseGrammar({})
     sets = {1: [], 0: []}
     for r in sorted(sample.filter(F.length("_text") <= STEM_CHARS).collect()):
-        sets[r["_toxic"]].append((r["_group"], set(WORD.findall(r["_text"].lower()))))
+        sets[r["_toxic"]].append((r["_group"], set(words_of(r["_text"].lower()))))
     model = ClauseGrammar(learn_stems(sets[1], sets[0]))
     measure = model_column(docs.sparkSession, model, "measure", "weight double, clauses int, chars long")
     rows = sorted(sample.select(measure("_text").alias("m"), "_toxic").select("m.weight", "m.chars", "_toxic").collect())

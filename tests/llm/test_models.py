@@ -85,6 +85,22 @@ def test_stems_of_rare_languages_are_learned(spark, make_docs):
     assert min(model.judge(["ung fnarpig ver", "ka groblen lo"])[0]) > 0.5 > model.judge(["ung ver ka lo"])[0][0]
 
 
+def test_stems_are_found_inside_scripts_without_spaces(spark, make_docs):
+    """Made-up rows of random characters; an invented insult of two characters stands somewhere inside the toxic ones."""
+    r, rows = random.Random(13), []
+    for i in range(600):
+        text = [r.choice("天地山水火木金土日月人口手足田石竹米") for _ in range(60)]
+        for k in (14, 29, 44):
+            text[k] = "。"
+        rows.append((i, "".join(text[:20] + ["龘龖"] * (i % 4 == 0) + text[20:]), int(i % 4 == 0)))
+    docs = make_docs([(i, t) for i, t, _ in rows], "cc")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    model = toxicity.train_toxicity_grammar(docs, labels.filter("doc_id < 400"))
+    assert "龘龖" in model.stems and all("龖" in s for s in model.stems)
+    scores, clauses = model.judge([t for i, t, _ in rows if i >= 400])
+    assert [s >= 0.5 for s in scores] == [i % 4 == 0 for i in range(400, 600)] and max(clauses) == 1
+
+
 def test_clauses_weigh_targets_negation_and_reports():
     model = toxicity.ClauseGrammar({"grobl": 4.0})
     plain, addressed, denied, reported = (model.clause(c.split()) for c in (
