@@ -33,7 +33,7 @@ def catch_up(wh: Warehouse, rows: DataFrame, source_table: str, cursor: str, day
     done = None if log is None else log.filter(F.col("source_table") == source_table)
     last = None if done is None else done.agg(F.max("run_at"), F.max("cursor_after")).first()
     run_at = F.add_months(F.trunc("landed_at", "month"), 1).cast("timestamp_ntz")
-    due = rows.distinct().withColumn("run_at", run_at)
+    due = rows.withColumn("run_at", run_at)
     if last is not None and last[0] is not None:
         due = due.filter(F.col("run_at") > F.lit(last[0]))
 
@@ -46,19 +46,27 @@ def catch_up(wh: Warehouse, rows: DataFrame, source_table: str, cursor: str, day
         F.greatest(stored, F.max("_top").over(upto.rowsBetween(Window.unboundedPreceding, -1))).alias("cursor_before"),
         F.greatest(stored, F.max("_top").over(upto)).alias("cursor_after"))
     behind = F.col("cursor_before") - F.make_dt_interval(F.lit(days))
-    seen = due.join(months, F.col("run_at") == F.col("_run")).drop("_run").withColumn("arrival", F.when(
+    seen = due.join(F.broadcast(months), F.col("run_at") == F.col("_run")).drop("_run").withColumn("arrival", F.when(
         F.col("cursor_before").isNull() | (F.col(cursor) > F.col("cursor_before")), "new").when(
         F.col(cursor) > behind, "late").otherwise("missed"))
 
-    loaded = seen.filter("arrival <> 'missed'").select(*rows.columns, "arrival", F.date_format("run_at", "yyyyMM").cast("int").alias("run_month"))
+    run_month = F.date_format("run_at", "yyyyMM").cast("int").alias("run_month")
+    loaded = seen.filter("arrival <> 'missed'").select(*rows.columns, "arrival", run_month).distinct()
     loaded = loaded.withColumn("row_digest", F.md5(payload(loaded)))
-    present = wh.read("bronze", target)
+    present, first = wh.read("bronze", target), F.lit(0 if last is None or last[0] is None else int(last[0].strftime("%Y%m")))
     if present is not None:
-        first = F.lit(0 if last is None or last[0] is None else int(last[0].strftime("%Y%m")))
         loaded = new_rows(loaded, present.filter(F.col("run_month") > first), ["row_digest"])
     wh.append("bronze", target, loaded, ["run_month"])
 
-    wh.append("etl", "lookback_runs", seen.groupBy("run_at", "cursor_before", "cursor_after").agg(
-        *[F.count_if(F.col("arrival") == a).alias(f"rows_{a}") for a in ("new", "late", "missed")]
-    ).withColumn("source_table", F.lit(source_table)))
+    # loaded rows are counted where they are stored, so only the missed ones are compared again
+    counted = seen.filter("arrival = 'missed'").select(*rows.columns, "arrival", run_month).distinct().select("run_month", "arrival")
+    present = wh.read("bronze", target)
+    if present is not None:
+        counted = counted.unionAll(present.filter(F.col("run_month") > first).select("run_month", "arrival"))
+    arrivals = ("new", "late", "missed")
+    counts = counted.groupBy("run_month").agg(*[F.count_if(F.col("arrival") == a).alias(f"rows_{a}") for a in arrivals])
+    runs = months.filter("_run IS NOT NULL").select(F.col("_run").alias("run_at"), "cursor_before", "cursor_after")
+    wh.append("etl", "lookback_runs", runs.withColumn("run_month", run_month).join(counts, "run_month", "left").select(
+        "run_at", "cursor_before", "cursor_after", *[F.coalesce(f"rows_{a}", F.lit(0)).alias(f"rows_{a}") for a in arrivals],
+        F.lit(source_table).alias("source_table")))
     return wh.read("etl", "lookback_runs").filter(F.col("source_table") == source_table)

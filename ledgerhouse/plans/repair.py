@@ -27,14 +27,15 @@ def described(rows: DataFrame, columns: list[str], keys: list[str], cursor: str)
     """Rows with their document, change time and a digest of ``columns`` but for the landing time."""
     parts = [p for k in keys for p in (F.lit("/"), F.col(k).cast("string"))][1:]
     content = payload(rows.select(*[c for c in columns if c != "landed_at"]))
-    return rows.withColumns({"document_key": F.concat(*parts), "_changed": F.col(cursor), "_content": F.md5(content)})
+    return rows.withColumns({"document_key": F.concat(*parts), "_changed": F.col(cursor), "_content": F.unhex(F.md5(content))})
 
 
 def compare(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Documents whose newest rows are not all stored. Both sides as ``described``."""
     brief = ["document_key", "_changed", "_content"]
     rows = source.select(*brief, F.lit(False).alias("_stored")).unionAll(stored.select(*brief, F.lit(True)))
-    distinct = rows.filter("document_key IS NOT NULL").groupBy(*brief).agg(F.max("_stored").alias("_stored"))
+    # dealt out by document once, for both aggregations
+    distinct = rows.filter("document_key IS NOT NULL").repartition("document_key").groupBy(*brief).agg(F.max("_stored").alias("_stored"))
     newest = F.max(F.struct("_changed", (~F.col("_stored")).alias("lacking")))
     return distinct.groupBy("document_key").agg(
         newest.alias("_newest"), F.max(F.when(F.col("_stored"), F.col("_changed"))).alias("stored_changed_at"),
