@@ -38,14 +38,13 @@ def follow(spark: SparkSession, folders: dict[str, str], wh: Warehouse, checkpoi
         stream = rows if stream is None else stream.unionByName(rows)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # not cached: each feed is read from its own files, in pieces that do not grow with the batch
         delivery = Delivery(wh, lambda name: replay(batch.filter(F.col("feed") == name), FEED_SCHEMAS[name], keep=()),
                             batch_id + 1, now)
         delivery.load_orders()
         delivery.load_invoices()
         delivery.load_shipments()
         delivery.load_order_to_cash()
-        batch.unpersist()
 
     query = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
