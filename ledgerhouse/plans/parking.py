@@ -86,12 +86,17 @@ def catch_up(wh: Warehouse, feeds: Callable[[str], DataFrame]) -> DataFrame | No
 
     parked, placed = letters(wh), {}
     for name, (source, order, number, _) in DOCUMENTS.items():
-        rows = feeds(name).filter(due).distinct().withColumn("created_at", next_load())
+        # dealt out by order once, to drop copies and to find the order
+        rows = feeds(name).filter(due).repartition(*[c for c in (source, order) if "'" not in c]).distinct()
+        rows = rows.withColumn("created_at", next_load())
         if parked is not None:
             waiting = parked.filter((F.col("state") == "open") & (F.col("source_table") == name))
             rows = rows.unionByName(replay(waiting, FEED_SCHEMAS[name], ["created_at"]))
         parkable = f"{order} IS NOT NULL" + (f" AND {number} IS NOT NULL" if "invoices" in name else "")
-        placed[name] = settle(rows.selectExpr("*", f"{source} AS _source", f"{order} AS _order", f"{parkable} AS _parkable"), known, last)
+        settled = settle(rows.selectExpr("*", f"{source} AS _source", f"{order} AS _order", f"{parkable} AS _parkable"), known, last)
+        # stored, because both the delivery and the letters read it
+        wh.publish("etl", f"settled_{name}", settled.drop("_source", "_order", "_parkable"))
+        placed[name] = wh.current("etl", f"settled_{name}")
 
     def accepted(name: str) -> DataFrame:
         if name in ORDERS:
@@ -103,11 +108,11 @@ def catch_up(wh: Warehouse, feeds: Callable[[str], DataFrame]) -> DataFrame | No
     for step in (delivery.load_orders, delivery.load_order_lines, delivery.load_invoices, delivery.load_shipments):
         step()
 
-    for name, (_, _, number, line) in DOCUMENTS.items():
+    for name, (source, order, number, line) in DOCUMENTS.items():
         late = placed[name].filter("state IS NOT NULL")
         late = late.withColumn("raw_payload", payload(late.select(*feeds(name).columns)))
         wh.append("etl", "parked_documents", late.select(
-            F.lit(name).alias("source_table"), F.col("_source").alias("source_system"), F.col("_order").alias("order_number"),
+            F.lit(name).alias("source_table"), F.expr(source).alias("source_system"), F.expr(order).alias("order_number"),
             F.expr(number).alias("document_number"), F.expr(line).alias("line_number"), *LETTER[5:], "raw_payload",
             F.md5("raw_payload").alias("row_digest"), ts_ntz(last).alias("as_of")))
 
