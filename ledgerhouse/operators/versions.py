@@ -20,9 +20,10 @@ from ledgerhouse.operators.keys import assign_keys, next_key
 BOOKKEEPING = ("change_seq", "is_removed")
 
 
-def current_rows(versions: DataFrame, grain) -> DataFrame:
-    """The newest version of every row that has not been removed."""
-    columns = [c for c in versions.columns if c not in BOOKKEEPING]
+def current_rows(versions: DataFrame, grain, only=None) -> DataFrame:
+    """The newest version of every row that has not been removed. ``only`` names
+    the columns to return beside the grain; the others are not shuffled."""
+    columns = [c for c in versions.columns if c not in BOOKKEEPING and (only is None or c in grain or c in only)]
     rest = [c for c in columns if c not in grain]
     newest = versions.groupBy(*grain).agg(
         F.max(F.struct("change_seq", "is_removed", *rest)).alias("_v"))
@@ -31,7 +32,8 @@ def current_rows(versions: DataFrame, grain) -> DataFrame:
 
 
 def changed_rows(new: DataFrame, versions: DataFrame | None, grain, surrogate: str | None = None,
-                 complete: bool = True, scope: DataFrame | None = None, seq: int | None = None) -> DataFrame:
+                 complete: bool = True, scope: DataFrame | None = None, seq: int | None = None,
+                 in_place: bool = False) -> DataFrame:
     """Versions to append so that the current rows of the table equal ``new``.
 
     ``new`` has one row per ``grain`` (nulls compare equal). With ``complete``
@@ -42,13 +44,17 @@ def changed_rows(new: DataFrame, versions: DataFrame | None, grain, surrogate: s
     ``scope`` lists the values of some grain columns that ``new`` covers: only
     stored rows with these values are compared, and removed if missing. ``seq``
     numbers the versions, so that the rows of one load can be read back; it must
-    not fall from load to load.
+    not fall from load to load. ``in_place`` numbers new rows where they are,
+    without a shuffle: their keys are unique, but differ if they are worked out
+    again, so it is for rows that are written once and read back.
     """
     columns = [c for c in new.columns if c != surrogate]
     values = [c for c in columns if c not in grain]
     if versions is None:
         out = new.select(*columns, F.lit(seq or 1).cast("long").alias("change_seq"),
                          F.lit(False).alias("is_removed"))
+        if in_place and surrogate:
+            return out.withColumn(surrogate, F.monotonically_increasing_id() + 1)
         return out if surrogate is None else assign_keys(out, grain, surrogate)
     stored = current_rows(versions if scope is None else versions.join(scope, scope.columns, "left_semi"), grain)
     n = new.select(*grain, F.struct(*values).alias("_new"))
@@ -64,5 +70,6 @@ def changed_rows(new: DataFrame, versions: DataFrame | None, grain, surrogate: s
         F.col("_new").isNull().alias("is_removed"), *(["_key"] if surrogate else []))
     if surrogate is None:
         return out
-    keyed = assign_keys(out, grain, "_fresh", next_key(versions, surrogate))
+    start = next_key(versions, surrogate)
+    keyed = out.withColumn("_fresh", F.monotonically_increasing_id() + start) if in_place else assign_keys(out, grain, "_fresh", start)
     return keyed.withColumn(surrogate, F.coalesce("_key", "_fresh")).drop("_key", "_fresh")

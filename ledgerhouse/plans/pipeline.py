@@ -30,7 +30,7 @@ from ledgerhouse.operators.conform import new_rows
 from ledgerhouse.operators.deadletters import to_dead_letters
 from ledgerhouse.operators.scd import scd2_merge
 from ledgerhouse.operators.staging import payload, stage
-from ledgerhouse.operators.versions import changed_rows, current_rows
+from ledgerhouse.operators.versions import BOOKKEEPING, changed_rows, current_rows
 from ledgerhouse.plans import gold, silver, views
 from ledgerhouse.plans.star import BUSINESS_DATES
 from ledgerhouse.sources import registry
@@ -193,12 +193,18 @@ SNAPSHOTS = ("silver_customer", "silver_product", "silver_vendor", "silver_locat
              "silver_shipment", "silver_inventory", "silver_purchase_order", "silver_order_line")
 
 
-def stored_table(wh: Warehouse, layer: str, table: str) -> DataFrame | None:
-    """The current rows of a silver, gold or bronze table (None when never written)."""
+def stored_table(wh: Warehouse, layer: str, table: str, columns: list[str] | None = None) -> DataFrame | None:
+    """The current rows of a silver, gold or bronze table (None when never written).
+    Tables of row versions can be read with some ``columns`` beside their grain only."""
     if table in SNAPSHOTS or table.startswith("Dim"):
         return wh.current(layer, table)
     rows = wh.read(layer, table)
-    return current_rows(rows, GRAINS[table]) if rows is not None and table in GRAINS else rows
+    if rows is None or table not in GRAINS:
+        return rows
+    writes = rows.agg(F.min("change_seq"), F.max("change_seq")).first()
+    if writes[0] == writes[1]:  # each write has its own number, so no row has a second version yet
+        return rows.filter("NOT is_removed").drop(*BOOKKEEPING)
+    return current_rows(rows, GRAINS[table], columns)
 
 
 def _replace_if_changed(wh: Warehouse, layer: str, table: str, new: DataFrame) -> int:
@@ -218,7 +224,7 @@ def _merge_rows(wh: Warehouse, layer: str, table: str, new: DataFrame, surrogate
                 complete: bool = True, partition_by=None) -> int:
     """Append a new version of every row that differs from the stored one;
     return how many."""
-    rows = changed_rows(new, wh.read(layer, table), GRAINS[table], surrogate, complete)
+    rows = changed_rows(new, wh.read(layer, table), GRAINS[table], surrogate, complete, in_place=True)
     return _write_counted(rows, lambda d: wh.append(layer, table, d, partition_by))
 
 
@@ -397,7 +403,7 @@ def run_gold_load(wh: Warehouse, feeds: Feeds, now: datetime, load_id: str | Non
 def gold_counts(wh: Warehouse) -> DataFrame:
     counts = []
     for name in GOLD_TABLES:
-        t = stored_table(wh, "gold", name)
+        t = stored_table(wh, "gold", name, [])
         counts.append((name, 0 if t is None else t.count()))
     return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
