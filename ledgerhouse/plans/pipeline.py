@@ -451,7 +451,9 @@ RESTART_TABLES = ["silver_sales_order", "silver_invoice", "silver_customer", "si
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two tables hold the same rows equally often; only digests of the rows are shuffled."""
+    digests = [rows.select(F.unhex(F.md5(payload(a))).alias("row"), F.lit(side).alias("side")) for rows, side in ((a, 1), (b, -1))]
+    return digests[0].unionAll(digests[1]).groupBy("row").agg(F.sum("side").alias("more")).filter("more <> 0").isEmpty()
 
 
 def restart_check(spark: SparkSession, feeds: Feeds, clean_root: str, crash_root: str,

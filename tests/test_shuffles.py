@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.operators.dedup import latest_per_key
 from ledgerhouse.operators.keys import rank_within
 from ledgerhouse.operators.versions import changed_rows, current_rows
-from ledgerhouse.plans import lookback, parking, repair
+from ledgerhouse.plans import lookback, parking, pipeline, repair
 from ledgerhouse.sources.feeds import Feeds
 from ledgerhouse.sources.schemas import FEED_SCHEMAS
 from ledgerhouse.sources.sinks import Warehouse
@@ -72,3 +72,8 @@ def test_parked_documents_are_settled_once(spark, sf0001):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="parking-test-"))
     parking.catch_up(wh, Feeds(spark, sf0001))
     assert all(wh.current("etl", f"settled_{name}") is not None for name in parking.DOCUMENTS)
+
+
+def test_tables_are_compared_as_multisets(spark):
+    once, twice = (spark.createDataFrame([(1, None)] * n + [(2, "b")], "k int, v string") for n in (1, 2))
+    assert pipeline._same_rows(twice, twice) and not pipeline._same_rows(once, twice) and not pipeline._same_rows(twice, once)
