@@ -98,7 +98,8 @@ class Delivery:
             known = known.filter(F.col("landed_month").between(*span))
             if not known.isEmpty():
                 rows = new_rows(rows, known, ["row_digest"])
-        self.wh.append("landing", name, rows, ["delivery", "landed_month"])
+        # not one folder for each month: a task would have to sort all its rows to write them
+        self.wh.append("landing", name, rows)
 
     def landed(self, name: str, fresh: bool = False) -> DataFrame:
         """Every row landed so far, or only the rows this delivery brought."""
@@ -162,8 +163,10 @@ class Delivery:
 
     def load_shipments(self) -> None:
         self.land("shipments")
-        touched = values(self.landed("shipments", True).select("shipment_number"))
-        self.store("silver_shipments", silver.silver_shipments(within(self.landed("shipments"), touched, "shipment_number")), touched)
+        rows, touched = self.landed("shipments"), values(self.landed("shipments", True).select("shipment_number"))
+        first = self.wh.read("silver", "silver_shipments") is None  # then all shipments are built, not only some
+        rows = rows.dropna(subset=["shipment_number"]) if first else within(rows, touched, "shipment_number")
+        self.store("silver_shipments", silver.silver_shipments(rows, whole=first), touched)
         self.reject("shipments", "order_id", F.col("source_system"), "shipments")
 
     def load_purchases_and_stock(self) -> None:
@@ -295,7 +298,8 @@ def layer_of(table: str) -> str:
 
 def stored(wh: Warehouse, table: str, upto: int | None = None, only=None) -> DataFrame:
     """Current rows of a table, or its rows as they were after delivery ``upto``."""
-    versions = wh.read(layer_of(table), table)
+    # versions of a row lie in different files: they are dealt out first, as a task has nothing to combine before
+    versions = wh.read(layer_of(table), table).repartition(*GRAINS[table])
     return current_rows(versions if upto is None else versions.filter(F.col("change_seq") <= upto), GRAINS[table], only)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.plans import catalog, deliveries, gold, silver
 from ledgerhouse.plans.star import Star
 from ledgerhouse.sources.feeds import Feeds
+from ledgerhouse.sources.schemas import FEED_SCHEMAS
 from ledgerhouse.sources.sinks import Warehouse
 
 NOW = datetime(2025, 6, 30)
@@ -108,3 +109,16 @@ def test_loads_record_dead_letters_once(spark, sf0001):
 
 def test_role_filter_keeps_all_columns(spark, sf0001):
     assert catalog.role_filter(spark, sf0001).columns == catalog.state_transitions(spark, sf0001).columns
+
+
+def test_shipment_tasks_sort_only_their_share(spark):
+    wh, at = Warehouse(spark, tempfile.mkdtemp(prefix="shipments-test-")), datetime(2024, 1, 5)
+    rows = [("S1", "sage", "1", 1, sku, *[None] * 10, changed, at) for sku, changed in (("old", datetime(2024, 1, 1)), ("new", at))]
+    feed = spark.createDataFrame(rows, FEED_SCHEMAS["shipments"])
+    load = deliveries.Delivery(wh, lambda _: feed, 1, at)
+    load.load_shipments()
+    assert [r.product_sku for r in load.table("silver_shipments").collect()] == ["new"]
+    assert not [f for f in os.listdir(wh.path("landing", "shipments")) if "=" in f]  # such folders are written in sorted order
+    for built in (silver.silver_shipments(feed), load.table("silver_shipments")):
+        plan = built._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("Aggregate") < plan.index("Exchange")  # read upwards: first dealt out, then sorted and compared
