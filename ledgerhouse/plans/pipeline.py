@@ -172,11 +172,14 @@ def _load_range(wh: Warehouse) -> tuple[int, int]:
 def _landed(wh: Warehouse, feeds: Feeds, name: str) -> DataFrame:
     """Add the feed's rows that were not delivered before to its landing table
     and return every row delivered so far. Rows are told apart by a digest of
-    their whole content, so only that column of the landing table is compared."""
-    rows = feeds(name)
-    rows = rows.withColumn("row_digest", F.md5(payload(rows)))
-    wh.append("landing", name, new_rows(rows, wh.read("landing", name), ["row_digest"]))
-    return wh.read("landing", name).drop("row_digest")
+    their whole content, so only digests of the landing table are shuffled. They
+    are not stored, because they would take up half as much as the rows."""
+    rows, known = feeds(name), wh.read("landing", name)
+    if known is not None:
+        digest = F.unhex(F.md5(payload(rows))).alias("row_digest")
+        rows = new_rows(rows.select("*", digest), known.select(digest), ["row_digest"]).drop("row_digest")
+    wh.append("landing", name, rows)
+    return wh.read("landing", name).select(*rows.columns)
 
 
 # Grain of the tables stored as row versions. The month is part of a fact's
@@ -318,7 +321,9 @@ def load_sales_fact(wh: Warehouse, orders: DataFrame, lines: DataFrame, customer
                     locations: DataFrame, currencies: DataFrame, calendar: DataFrame, now: datetime) -> int:
     """Store the sales fact; rows without a date in the calendar become dead
     letters. A rerun adds neither twice. Returns the number of rows written."""
-    record_rejects(wh, to_dead_letters(gold.sales_fact_rejects(orders, lines, calendar), "gold", "FactSalesOrder",
+    # stored, so that Spark knows how few they are and leaves the lines of all other orders where they are
+    undated = wh.spark.read.parquet(wh.publish("etl", "undated_orders", gold.undated_orders(orders, calendar)))
+    record_rejects(wh, to_dead_letters(gold.sales_fact_rejects(undated, lines, calendar), "gold", "FactSalesOrder",
                                        "OrderDate is null or outside the calendar", now))
     return _merge_fact(wh, "FactSalesOrder", gold.fact_sales_order(
         orders, lines, customers, products, locations, currencies, calendar), "SalesOrderKey")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.operators.dedup import latest_per_key
 from ledgerhouse.operators.keys import rank_within
 from ledgerhouse.operators.versions import changed_rows, current_rows
-from ledgerhouse.plans import lookback, parking, pipeline, repair
+from ledgerhouse.plans import lookback, parking, pipeline, repair, silver
 from ledgerhouse.sources.feeds import Feeds
 from ledgerhouse.sources.schemas import FEED_SCHEMAS
 from ledgerhouse.sources.sinks import Warehouse
@@ -77,3 +77,29 @@ def test_parked_documents_are_settled_once(spark, sf0001):
 def test_tables_are_compared_as_multisets(spark):
     once, twice = (spark.createDataFrame([(1, None)] * n + [(2, "b")], "k int, v string") for n in (1, 2))
     assert pipeline._same_rows(twice, twice) and not pipeline._same_rows(once, twice) and not pipeline._same_rows(twice, once)
+
+
+def test_whole_order_lines_are_shuffled_once(spark, capsys):
+    line = lambda order, n, sku, day: ("sage", order, n, sku, None, None, None, None, datetime(2024, 1, day), NOW)
+    lines = spark.createDataFrame([line("1", 7, "old", 1), line("1", 7, "new", 2), line("1", 3000, "far", 1), line("2", 1, "lost", 1),
+                                   line(None, 1, "none", 1)], FEED_SCHEMAS["order_lines"])
+    orders = spark.createDataFrame([("sage", "1"), ("sap", "2")], "source_system string, order_number string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send around
+    try:
+        kept = silver.silver_order_lines(lines, orders)
+        kept.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+        assert len([columns for columns in shuffled if re.search("product_sku|max#", columns)]) == 1
+        assert sorted((r.line_number, r.source_line_number, r.product_sku) for r in kept.collect()) == [(1, 7, "new"), (2, 3000, "far")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_landed_rows_are_stored_as_they_came(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="landing-test-"))
+    site = lambda code: (code, None, None, None, "Oslo", None, None, None, None, NOW)
+    for codes in (["A"], ["A", None], ["A", None, "B"]):
+        feed = spark.createDataFrame([site(c) for c in codes], FEED_SCHEMAS["sites"])
+        assert sorted(map(str, (r[0] for r in pipeline._landed(wh, lambda _: feed, "sites").collect()))) == sorted(map(str, codes))
+    assert wh.read("landing", "sites").columns == feed.columns
